@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +28,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+STOP_MESSAGE = "stopped by the test"
+
 Rows = Iterable[tuple | dict]
 
 
@@ -43,10 +46,11 @@ def frame(spark: SparkSession, table: InputTable, rows: Rows) -> DataFrame:
 
 
 def add_file(folder: Path | str, table: InputTable, rows: Rows) -> None:
-    """Let one more file arrive in the table's folder."""
+    """Let one more file arrive in the table's folder, all at once."""
     path = Path(table.path(str(folder)))
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table, rows), path / "_arriving")
+    (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **rows_by_table: Rows) -> str:
@@ -105,11 +109,40 @@ def final_plan(result: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in values}
+    earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_before(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the enclosed job to die just before it calls the function with arguments that fit ``when``."""
+    function = getattr(owner, name)
+
+    def stop_or_call(*arguments):
+        if when(*arguments):
+            raise RuntimeError(STOP_MESSAGE)
+        return function(*arguments)
+
+    with mock.patch.object(owner, name, stop_or_call), pytest.raises(Exception, match=STOP_MESSAGE):
+        yield
+
+
+@contextmanager
+def stopping_after(owner: object, name: str) -> Iterator[None]:
+    """Expect the enclosed job to die just after its first call of the function."""
+    function = getattr(owner, name)
+
+    def call_and_stop(*arguments):
+        function(*arguments)
+        raise RuntimeError(STOP_MESSAGE)
+
+    with mock.patch.object(owner, name, call_and_stop), pytest.raises(Exception, match=STOP_MESSAGE):
+        yield
