@@ -13,6 +13,8 @@ from fleetwright.functions.arithmetic import any_of
 # Space, no-break space and underscore: the ways in which people separate the words of a name.
 NAME_SEPARATORS = " \N{NO-BREAK SPACE}_"
 
+LONGEST_FOLDER_LABEL = 64
+
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     return any_of(text.contains(fragment) for fragment in fragments)
@@ -42,3 +44,9 @@ def parse_cell(cell: Column, pattern: str, data_type: str) -> Column:
     """The cell's value if, without surrounding spaces, it has exactly the form ``pattern``; else null."""
     trimmed = F.trim(cell)
     return F.when(trimmed.rlike(whole_text(pattern)), trimmed.try_cast(data_type))
+
+
+def folder_label(name: Column) -> Column:
+    """The name itself if any file system can hold it, otherwise a simplified form with its digest."""
+    simplified = F.substring(F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_"), 1, LONGEST_FOLDER_LABEL)
+    return F.when((name == simplified) & (name != ""), name).otherwise(F.concat_ws("-", simplified, F.md5(name)))

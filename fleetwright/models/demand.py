@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.operators.forecast.riders import SLOT, sound_forecast
+from fleetwright.operators.forecast.riders import DAY, SLOT, per_hour, sound_forecast
 from fleetwright.shifts import HOURS_PER_DAY
 
 # A weekday's factor is pulled towards 1 as if this many more orders had been exactly as usual.
@@ -20,36 +20,42 @@ def predict_demand(forecast: DataFrame, learn_through: date, days_ahead: int = 7
     A prediction is the warehouse's usual orders at that hour, times its factor for that weekday: the
     weekday's orders over the usual orders of the same hours. Missing hours therefore distort neither.
     """
-    values = sound_forecast(forecast).groupBy(*SLOT).agg(F.avg("forecasted_orders").alias("orders"))
-    patterns = _learn_patterns(values.where(F.col("forecast_date") <= learn_through))
+    days = sound_forecast(forecast).groupBy(*DAY).agg(per_hour(F.avg, F.col("forecasted_orders")).alias("orders"))
+    patterns = _learn_patterns(days.where(F.col("forecast_date") <= learn_through))
     dates = [learn_through + timedelta(days=ahead) for ahead in range(1, days_ahead + 1)]
-    usual = F.zeroifnull(F.try_element_at("usual", F.col("forecast_hour")))
+    held_out = days.where(F.col("forecast_date").between(dates[0], dates[-1]))
     factor = F.coalesce(F.try_element_at("factors", F.weekday("forecast_date")), F.lit(1.0))
-    predictions = (
+    return (
         patterns.withColumn("forecast_date", F.explode(F.lit(dates)))
-        .withColumn("forecast_hour", F.explode(F.lit(list(range(HOURS_PER_DAY)))))
-        .select(*SLOT, (usual * factor).alias("predicted_orders"))
-    )
-    held_out = values.where(F.col("forecast_date").between(dates[0], dates[-1]))
-    return predictions.join(held_out, list(SLOT), "left").select(
-        *SLOT, F.col("orders").alias("held_out_orders"), "predicted_orders"
+        .withColumn("factor", factor)
+        .join(held_out, list(DAY), "left")
+        .select(*DAY, "orders", "factor", F.posexplode("usual").alias("forecast_hour", "usual"))
+        .select(
+            *SLOT,
+            F.get("orders", "forecast_hour").alias("held_out_orders"),
+            (F.col("usual") * F.col("factor")).alias("predicted_orders"),
+        )
     )
 
 
-def _learn_patterns(values: DataFrame) -> DataFrame:
-    """Per warehouse: ``usual``, a map from hour to orders, and ``factors``, one from weekday to factor."""
-    week_hours = values.groupBy("warehouse", F.weekday("forecast_date").alias("weekday"), "forecast_hour").agg(
-        F.sum("orders").alias("orders"), F.count("*").alias("days")
-    )
-    hours = week_hours.repartition("warehouse").groupBy("warehouse", "forecast_hour").agg(
-        (F.sum("orders") / F.sum("days")).alias("usual"),
-        F.collect_list(F.struct("weekday", "orders", "days")).alias("weekdays"),
+def _learn_patterns(days: DataFrame) -> DataFrame:
+    """Per warehouse: ``usual``, its orders at each hour, and ``factors``, a map from weekday to factor.
+
+    The window sees one row per date, so the calendar bounds its size.
+    """
+    orders, warehouse = F.col("orders"), Window.partitionBy("warehouse")
+    usual = F.array(*(F.zeroifnull(F.avg(orders[hour]).over(warehouse)) for hour in range(HOURS_PER_DAY)))
+    expected = F.zip_with(orders, "usual", lambda stated, typical: F.when(stated.isNotNull(), typical))
+    factor = (_total_orders(orders) + PRIOR_ORDERS) / (_total_orders(expected) + PRIOR_ORDERS)
+    return (
+        days.withColumn("usual", usual)
+        .groupBy("warehouse", F.weekday("forecast_date").alias("weekday"), "usual")
+        .agg(factor.alias("factor"))
+        .groupBy("warehouse", "usual")
+        .agg(F.map_from_entries(F.collect_list(F.struct("weekday", "factor"))).alias("factors"))
     )
-    factor = (F.sum("orders") + PRIOR_ORDERS) / (F.sum(F.col("usual") * F.col("days")) + PRIOR_ORDERS)
-    weekdays = hours.select("warehouse", "usual", F.inline("weekdays")).groupBy("warehouse", "weekday")
-    factors = weekdays.agg(factor.alias("factors")).groupBy("warehouse").agg(_as_map("weekday", "factors"))
-    return hours.groupBy("warehouse").agg(_as_map("forecast_hour", "usual")).join(factors, "warehouse")
 
 
-def _as_map(key: str, value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(key, value))).alias(value)
+def _total_orders(hours: Column) -> Column:
+    """Aggregate: the sum over all days and their hours that have a value."""
+    return F.sum(F.aggregate(hours, F.lit(0.0), lambda so_far, orders: F.coalesce(so_far + orders, so_far)))

@@ -11,8 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.arithmetic import sum_if
-from fleetwright.operators.forecast.riders import sound_forecast
+from fleetwright.operators.forecast.riders import per_hour, sound_forecast
 from fleetwright.shifts import HOURS_PER_DAY
 from fleetwright.sources.scratch import materialize
 
@@ -24,18 +23,17 @@ CONVERGED_GAIN = 1e-3
 
 def day_profiles(forecast: DataFrame) -> DataFrame:
     """Per warehouse: ``profile``, each hour's share of all its orders, and its earliest ``peak_hour``."""
-    orders, hour = F.col("forecasted_orders"), F.col("forecast_hour")
-    by_hour = F.array(*(sum_if(hour == value, orders) for value in range(HOURS_PER_DAY)))
+    orders = F.col("forecasted_orders")
     warehouses = (
         sound_forecast(forecast)
         .where(orders > 0)
         .groupBy("warehouse")
-        .agg(by_hour.alias("by_hour"), F.sum(orders).alias("total"))
+        .agg(per_hour(F.sum, orders).alias("by_hour"), F.sum(orders).alias("total"))
     )
     return warehouses.select(
         "warehouse",
         (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
-        F.transform("by_hour", lambda count: count / F.col("total")).alias("profile"),
+        F.transform("by_hour", lambda count: F.coalesce(count, F.lit(0)) / F.col("total")).alias("profile"),
     )
 
 

@@ -19,10 +19,12 @@ def exact_percentiles(
     ``weight`` times and null keys form groups. Equal values are counted first. Running totals are then
     taken over a group's bands of neighbouring values, and within each band.
     """
+    # A band is never null. Otherwise the join would filter its sides differently and read ``rows`` twice.
+    band = F.zeroifnull(F.floor(F.col("value") / BAND_WIDTH))
     counts = (
         rows.groupBy(F.struct(*keys).alias("group"), value.alias("value"))
         .agg(F.sum(F.lit(weight)).alias("count"))
-        .withColumn("band", F.floor(F.col("value") / BAND_WIDTH))
+        .withColumn("band", band)
     )
     group = Window.partitionBy("group")
     bands = counts.groupBy("group", "band").agg(F.sum("count").alias("in_band"))

@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.arithmetic import sum_if
 from fleetwright.functions.rules import fails, first_match
-from fleetwright.operators.forecast.riders import DAY, has_usable_productivity
+from fleetwright.operators.forecast.riders import DAY, has_usable_productivity, per_hour
 from fleetwright.shifts import HOURS_PER_DAY, LAST_HOUR
+from fleetwright.sources.scratch import materialize
 
 
 def planning_grid(forecast: DataFrame) -> DataFrame:
     """Every warehouse on every forecast date, with its missing, repeated and bad hours.
 
-    The dates reach each warehouse as one array, which the calendar bounds.
+    The forecast is read once. The dates reach each warehouse as one array, which the calendar bounds.
     """
     rows = forecast.dropna(subset=list(DAY))
     hour = F.col("forecast_hour")
     days = rows.groupBy(*DAY).agg(
         F.count("*").alias("row_count"),
-        F.array(*(F.count_if(hour == value) for value in range(HOURS_PER_DAY))).alias("per_hour"),
+        per_hour(F.count, hour).alias("per_hour"),
         F.count_if(fails(hour.between(0, LAST_HOUR) & (F.col("forecasted_orders") >= 0))).alias("bad_rows"),
     )
     faults = days.select(
@@ -34,8 +35,9 @@ def planning_grid(forecast: DataFrame) -> DataFrame:
         F.size(F.filter("per_hour", lambda count: count > 1)).cast("long").alias("repeated_hours"),
         "bad_rows",
     )
-    dates = rows.select("forecast_date").distinct().agg(F.collect_list("forecast_date")).scalar()
-    grid = rows.select("warehouse").distinct().withColumn("dates", dates)
+    faults = materialize(faults, "forecast-faults")
+    dates = faults.select("forecast_date").distinct().agg(F.collect_list("forecast_date")).scalar()
+    grid = faults.select("warehouse").distinct().withColumn("dates", dates)
     return (
         grid.select("warehouse", F.explode("dates").alias("forecast_date"))
         .join(faults, list(DAY), "left")
@@ -46,10 +48,9 @@ def planning_grid(forecast: DataFrame) -> DataFrame:
 
 def densify(forecast: DataFrame) -> DataFrame:
     """Exactly one row per hour of each warehouse day: repeats added up, skipped hours as 0 orders."""
-    hour, orders = F.col("forecast_hour"), F.col("forecasted_orders")
+    orders = F.col("forecasted_orders")
     usable = F.when(orders >= 0, orders)
-    per_hour = F.array(*(F.sum(F.when(hour == value, usable)) for value in range(HOURS_PER_DAY)))
-    days = forecast.dropna(subset=list(DAY)).groupBy(*DAY).agg(per_hour.alias("per_hour"))
+    days = forecast.dropna(subset=list(DAY)).groupBy(*DAY).agg(per_hour(F.sum, usable).alias("per_hour"))
     return days.select(*DAY, F.posexplode("per_hour").alias("forecast_hour", "stated")).select(
         *DAY,
         "forecast_hour",

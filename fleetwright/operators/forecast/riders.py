@@ -7,12 +7,13 @@ either side count again, so a day pasted twice doubles its demand; ``checks`` re
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.common.joins import lookup_join
-from fleetwright.shifts import LAST_HOUR
+from fleetwright.shifts import HOURS_PER_DAY, LAST_HOUR
 
 DAY = ("warehouse", "forecast_date")
 SLOT = (*DAY, "forecast_hour")
@@ -27,6 +28,15 @@ def has_slot() -> Column:
     )
 
 
+def per_hour(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """Aggregate: an array with the ``aggregate`` of ``value`` over the rows of each hour from 0 to 23.
+
+    Grouping by day into such arrays shuffles a fraction of the rows that grouping by hour would.
+    """
+    hour_of_row = F.col("forecast_hour")
+    return F.array(*(aggregate(F.when(hour_of_row == hour, value)) for hour in range(HOURS_PER_DAY)))
+
+
 def has_usable_productivity() -> Column:
     """Whether the productivity is finite and positive. NaN sorts above infinity and fails too."""
     productivity = F.col("potenial_utilization")

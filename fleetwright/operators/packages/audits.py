@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import statuses
 from fleetwright.functions.arithmetic import any_of, sum_if
-from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, second_number, wall_clock
+from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, hour_start, hours_between, second_number, wall_clock
 from fleetwright.functions.rules import fails
 from fleetwright.functions.text import whole_text
 from fleetwright.operators.common.joins import lookup_join
-from fleetwright.operators.packages.histories import CURRENT, LEGACY, complete_events
+from fleetwright.operators.packages.histories import CURRENT, LEGACY, complete_events, dump_name, dump_time, event_log
 from fleetwright.weeks import ReportingWeek
 
 
@@ -94,6 +94,36 @@ def migration_gaps(events: DataFrame) -> DataFrame:
     )
 
 
+def late_events(events: DataFrame) -> DataFrame:
+    """Per system and dump after its first: the events that are new, those of them that are late, and the voided.
+
+    A new event is late if it happened before the previous dump was taken; ``longest_delay_hours`` is by
+    how much at most. An event is voided if the previous dump was the last to hold it.
+    """
+    previous = F.lag("dump").over(Window.partitionBy("source").orderBy("dump"))
+    dumps = events.select("source", "ds", "hh").distinct().select("source", dump_name().alias("dump"))
+    dumps = dumps.withColumn("previous", previous).where(F.col("previous").isNotNull())
+    # Dumps are taken on the hour, so the events of one hour are either all late or all in time.
+    hours = event_log(events).groupBy("source", "first_dump", "last_dump", hour_start(F.col("event_at"))).agg(
+        F.count("*").alias("events"), F.min("event_at").alias("earliest")
+    )
+    # A dump is matched with the events that it was the first to hold, and its previous one the last.
+    ends = hours.select("*", F.posexplode(F.array("first_dump", "last_dump")).alias("end", "held_by"))
+    wanted = dumps.select("*", F.posexplode(F.array("dump", "previous")).alias("end", "held_by"))
+    is_new, count = F.col("end") == 0, F.col("events")
+    delay = hours_between(F.col("earliest"), dump_time(F.col("previous")))
+    return (
+        wanted.join(ends, ["source", "end", "held_by"], "left")
+        .groupBy("source", "dump")
+        .agg(
+            sum_if(is_new, count).alias("new_events"),
+            sum_if(is_new & (delay > 0), count).alias("late_events"),
+            F.max(F.when(is_new & (delay > 0), delay)).alias("longest_delay_hours"),
+            sum_if(~is_new, count).alias("voided_events"),
+        )
+    )
+
+
 def status_mismatches(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """The snapshot statuses that equal none of their package's latest events, ignoring case and spaces."""
     last_times = (
@@ -109,6 +139,8 @@ def status_mismatches(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     )
     claimed = statuses.cleaned(F.col("lvl1_current_status")).alias("snapshot_status")
     claims = lookup_join(snapshot.select("package_id", claimed).distinct(), latest, ["package_id"])
-    confirmations = last_times.withColumnRenamed("last_action", "snapshot_status")
-    unconfirmed = claims.join(confirmations, confirmations.columns, "left_anti")
+    # Matching whole structs adds no null filters, so both uses of ``last_times`` share one scan.
+    confirmations = last_times.select(F.struct("last_event_at", "package_id", "last_action").alias("event"))
+    claimed_event = F.struct("last_event_at", "package_id", F.col("snapshot_status").alias("last_action"))
+    unconfirmed = lookup_join(claims.withColumn("event", claimed_event), confirmations, ["event"], "left_anti")
     return unconfirmed.select("package_id", "snapshot_status", "last_action", "last_event_at")

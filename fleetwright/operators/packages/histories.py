@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions import statuses
+from fleetwright.functions.arithmetic import all_of
 from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, local_time, wall_clock
 from fleetwright.functions.rules import first_match
 from fleetwright.weeks import Dump
@@ -70,19 +71,37 @@ def closing_times(events: DataFrame, minutes_behind: Mapping[str, int] = MINUTES
 
 
 def complete_events(events: DataFrame) -> DataFrame:
-    return events.dropna(subset=list(EVENT))
+    """The rows that have a package, an action and a time."""
+    return events.where(_is_complete())
 
 
 def incomplete_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("package_id").isNull() | F.col("action").isNull() | F.col("event_at").isNull())
+    """The rows that lack a package, an action or a time."""
+    return events.where(~_is_complete())
 
 
-def merge_into_log(log: DataFrame, events: DataFrame) -> DataFrame:
-    """Each event of the log and of the new dumps once, with the first and last dump that held it."""
-    dump_name = F.concat("ds", "hh")
-    arrived = complete_events(events).select(*EVENT, dump_name.alias("first_dump"), dump_name.alias("last_dump"))
+def dump_name() -> Column:
+    """The day and hour of a row's dump, as in ``2024012203``."""
+    return F.concat("ds", "hh")
+
+
+def dump_time(name: Column) -> Column:
+    """When the dump of that name was taken, on the server's clock. Null if the name is no time."""
+    return F.regexp_replace(name, "^(....)(..)(..)(..)$", "$1-$2-$3 $4:00").try_cast("timestamp_ntz")
+
+
+def event_log(events: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
+    """Each event of the dumps and of an earlier log once, with the first and last dump that held it."""
+    sightings = complete_events(events).select(*EVENT, dump_name().alias("first_dump"), dump_name().alias("last_dump"))
+    if earlier_log is not None:
+        sightings = earlier_log.unionByName(sightings)
+    # Spark aggregates text by sorting, which is fastest with the most varied key first.
     return (
-        log.unionByName(arrived)
-        .groupBy(*EVENT)
+        sightings.groupBy("event_at", "package_id", "action", "source")
         .agg(F.min("first_dump").alias("first_dump"), F.max("last_dump").alias("last_dump"))
+        .select(sightings.columns)
     )
+
+
+def _is_complete() -> Column:
+    return all_of(F.col(name).isNotNull() for name in EVENT)

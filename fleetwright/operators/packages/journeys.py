@@ -1,17 +1,18 @@
 """How units (packages and bags) move through the current tracking system.
 
-A test label that stations scan all day can hold much of the history, so nothing here gathers a unit's
-events in one place.
+A test label that stations scan all day can hold much of the history, so nothing here gathers such a
+unit's events in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions import labels, statuses
 from fleetwright.functions.clock import exact_seconds_between
 from fleetwright.functions.rules import fails
+from fleetwright.operators.common.hot_keys import HOT_KEY_ROWS, split_hot_keys
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.common.sequences import with_next_event
 
@@ -19,18 +20,39 @@ from fleetwright.operators.common.sequences import with_next_event
 SKETCH_BITS = 14
 
 
-def status_transitions(history: DataFrame) -> DataFrame:
-    """Per pair of consecutive actions: how often it occurs, for how many units, and how long it takes."""
-    events = (
-        history.dropna(subset=["unit_code", "action", "create_at"])
-        .select("unit_code", statuses.cleaned(F.col("action")).alias("action"), "create_at")
-        .distinct()
+def status_transitions(history: DataFrame, hot_above: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per pair of consecutive actions: how often it occurs, for how many units, and how long it takes.
+
+    Ordinary units are ordered and counted after one shuffle. Those with more than ``hot_above`` rows
+    are ordered in slices of time. A repeated event counts once.
+    """
+    # Codes all begin alike, so their hash sorts faster.
+    unit = ["unit_hash", "unit_code"]
+    events = history.dropna(subset=["unit_code", "action", "create_at"]).select(
+        F.xxhash64("unit_code").alias("unit_hash"),
+        "unit_code",
+        "create_at",
+        statuses.cleaned(F.col("action")).alias("action"),
+    )
+    event = F.struct("create_at", "action")
+    seconds = exact_seconds_between(F.col("create_at"), F.col("next.create_at"))
+
+    def steps_per_unit(linked: DataFrame) -> DataFrame:
+        return (
+            linked.where(F.col("next") != event)
+            .groupBy(*unit, F.col("action").alias("from_action"), F.col("next.action").alias("to_action"))
+            .agg(F.count("*").alias("steps"), F.sum(seconds).alias("seconds"))
+        )
+
+    ordinary, hot = split_hot_keys(events, "unit_code", hot_above)
+    in_order = Window.partitionBy(unit).orderBy("create_at", "action")
+    steps = steps_per_unit(ordinary.withColumn("next", F.lead(event).over(in_order))).unionByName(
+        steps_per_unit(with_next_event(hot.distinct(), "unit_code", "create_at", ["action"]))
     )
-    steps = with_next_event(events, "unit_code", "create_at", ["action"]).where(F.col("next").isNotNull())
-    return steps.groupBy(F.col("action").alias("from_action"), F.col("next.action").alias("to_action")).agg(
-        F.count("*").alias("transitions"),
-        F.count_distinct("unit_code").alias("units"),
-        F.avg(exact_seconds_between(F.col("create_at"), F.col("next.create_at"))).alias("mean_seconds"),
+    return steps.groupBy("from_action", "to_action").agg(
+        F.sum("steps").alias("transitions"),
+        F.count("*").alias("units"),
+        (F.sum("seconds") / F.sum("steps")).alias("mean_seconds"),
     )
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.clock import seconds_between
+from fleetwright.functions import labels
+from fleetwright.functions.clock import seconds_between, wall_clock
 from fleetwright.operators.common.percentiles import exact_percentiles
 
 # A quantile sketch's position is off by at most one part in this many.
@@ -88,6 +92,34 @@ def estimate_lead_times(snapshot: DataFrame) -> DataFrame:
     return groups.select("level", "carrier", "packages", *estimates)
 
 
+def promise_rates(snapshot: DataFrame, known_until: date, promised_days: Iterable[int]) -> DataFrame:
+    """Per venture, provider and promised number of days: the share of packages delivered within them.
+
+    Lead times leave out what never arrived or hasn't yet, and so look too good. Here a package is ``due``
+    once its promise has run out by the start of ``known_until`` on the server's clock, whatever became
+    of it. A package with several rows counts once, with its earliest times.
+    """
+    provider = labels.shipping_provider(F.col("venture"), F.col("lm_3pl_name"), F.col("lm_node_name"))
+    packages = snapshot.groupBy("package_id", "venture", provider.alias("provider")).agg(
+        F.min("order_creation_ts").alias("ordered"), F.min("lvl1_delivered_updated_ts").alias("delivered")
+    )
+
+    def counts(days: int) -> Column:
+        deadline = F.col("ordered") + timedelta(days=days)
+        is_due = deadline <= wall_clock(known_until)
+        in_time = is_due & F.col("delivered").between(F.col("ordered"), deadline)
+        fields = {"promised_days": F.lit(days), "due": F.count_if(is_due), "kept": F.count_if(in_time)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return (
+        packages.groupBy("venture", "provider")
+        .agg(F.array(*map(counts, promised_days)).alias("promises"))
+        .select("venture", "provider", F.inline("promises"))
+        .where(F.col("due") > 0)
+        .withColumn("kept_rate", F.col("kept") / F.col("due"))
+    )
+
+
 def failure_heavy_sellers(snapshot: DataFrame, share: float) -> DataFrame:
     """The sellers with more than ``share`` of all failed deliveries.
 

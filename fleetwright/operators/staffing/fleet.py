@@ -22,7 +22,7 @@ from fleetwright.operators.staffing.demand import needs_during, rows_per_shift
 from fleetwright.shifts import Shift, Skeleton
 
 POOL = ("city", "forecast_date", "start_hour")
-LANES = 256
+LANE_BITS = 10
 
 
 def share_fleet(needs: DataFrame, cities: DataFrame, skeleton: Skeleton, fleet_percent: int) -> DataFrame:
@@ -44,10 +44,8 @@ def share_fleet(needs: DataFrame, cities: DataFrame, skeleton: Skeleton, fleet_p
         }
 
     located = lookup_join(needs, cities.where(F.col("city").isNotNull()), ["warehouse"])
-    claims = (
-        rows_per_shift(located, skeleton, claim, keep=[*DAY, "city"])
-        .withColumn("lane", F.pmod(F.xxhash64("warehouse"), F.lit(LANES)))
-    )
+    lane = F.shiftrightunsigned(F.xxhash64("warehouse"), 64 - LANE_BITS)
+    claims = rows_per_shift(located, skeleton, claim, keep=[*DAY, "city"]).withColumn("lane", lane)
     in_lane = Window.partitionBy(*POOL, "lane").orderBy("warehouse")
     return (
         claims.join(_lane_shares(claims, tiers, fleet_percent), [*POOL, "lane"])

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.arithmetic import total
+from fleetwright.functions.arithmetic import total, weighted_total
 from fleetwright.operators.forecast.riders import DAY
 from fleetwright.operators.staffing.coverage import ordinary_capacity
 from fleetwright.operators.staffing.covering import Covering, duty_matrix, solve
@@ -51,6 +51,16 @@ def staff_fewest_riders(needs: DataFrame, skeleton: Skeleton) -> DataFrame:
     return days.select(*DAY, *skeleton.capacity_columns, headcount.alias("headcount"))
 
 
+def staff_fewest_paid_hours(needs: DataFrame, skeleton: Skeleton) -> DataFrame:
+    """Each day with one capacity column per shift and the least possible ``paid_hours``."""
+    capacities = [F.col("plan")[position] for position in range(len(skeleton))]
+    return needs.withColumn("plan", fewest_paid_hours(skeleton)).select(
+        *DAY,
+        *(capacity.alias(name) for capacity, name in zip(capacities, skeleton.capacity_columns)),
+        weighted_total([shift.length for shift in skeleton], capacities).alias("paid_hours"),
+    )
+
+
 def fewest_paid_hours(skeleton: Skeleton) -> Column:
     """The capacities, in skeleton order, that cover every shift hour with the fewest rider-hours."""
     problems = [

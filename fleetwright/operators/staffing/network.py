@@ -17,22 +17,15 @@ from fleetwright.operators.staffing.skeletons import NamedSkeleton
 PLANS = "array<struct<skeleton: string, shift_no: array<int>, weight: array<int>, capacity: array<bigint>>>"
 
 
-def totals_for_all(load: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
-    """The shift totals of every shift that one of the skeletons has."""
-    return shift_totals(load, sorted({shift for named in skeletons for shift in named.skeleton}))
-
-
-def allocate_under_each(totals: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
+def allocate_under_each(load: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
     """One row per day, skeleton and shift, with ``capacity`` and the plan's ``objective``."""
-    return _plan_rows(totals, skeletons, lambda name: F.lit(True), DAY)
+    return _plan_rows(_totals(load, skeletons), skeletons, lambda name: F.lit(True), DAY)
 
 
-def allocate_as_assigned(
-    totals: DataFrame, assignments: DataFrame, skeletons: Sequence[NamedSkeleton]
-) -> DataFrame:
+def allocate_as_assigned(load: DataFrame, assignments: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
     """One row per day and shift, under the skeleton that ``assign_skeletons`` gave the warehouse."""
-    planned = assignments.where(F.col("problem").isNull())
-    days = lookup_join(totals, planned.withColumnRenamed("skeleton", "assigned"), ["warehouse"])
+    planned = assignments.where(F.col("problem").isNull()).withColumnRenamed("skeleton", "assigned")
+    days = lookup_join(_totals(load, skeletons), planned, ["warehouse"])
     return _plan_rows(days, skeletons, lambda name: F.col("assigned") == name, (*DAY, "city"))
 
 
@@ -52,9 +45,16 @@ def assign_skeletons(utilization: DataFrame, city_skeletons: DataFrame, validate
     return assigned.select("warehouse", "city", "skeleton", problem.alias("problem"))
 
 
+def _totals(load: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
+    """The shift totals of every shift that one of the skeletons has."""
+    return shift_totals(load, sorted({shift for named in skeletons for shift in named.skeleton}))
+
+
 def _plan_rows(
     days: DataFrame, skeletons: Sequence[NamedSkeleton], applies: Callable[[str], Column], keep: Sequence[str]
 ) -> DataFrame:
+    """One row per day and shift of each skeleton that ``applies`` to the day."""
+
     def plan(named: NamedSkeleton) -> Column:
         capacities = cheapest_capacities(named.skeleton, only_if=applies(named.name))
         fields = F.lit(named.name), F.lit(named.shift_numbers), F.lit(named.skeleton.weights), capacities

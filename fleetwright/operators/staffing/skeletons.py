@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,9 @@ from fleetwright.functions.arithmetic import excess
 from fleetwright.functions.rules import first_match
 from fleetwright.functions.text import whole_text
 from fleetwright.shifts import LAST_HOUR, TYPED_HOURS, Skeleton
+from fleetwright.sources.scratch import materialize
+
+SKELETONS_PER_PASS = 12
 
 
 class NamedSkeleton(NamedTuple):
@@ -59,6 +63,21 @@ def accepted_skeletons(validated: DataFrame) -> Iterator[NamedSkeleton]:
         yield NamedSkeleton(name, [row.shift_no for row in rows], hours)
 
 
+def under_accepted_skeletons(
+    validated: DataFrame, plan: Callable[[Sequence[NamedSkeleton]], DataFrame]
+) -> DataFrame:
+    """The rows of ``plan`` for all accepted skeletons, however many there are.
+
+    Each skeleton adds expressions to the query, so only ``SKELETONS_PER_PASS`` are held and planned at
+    a time. Further passes are saved as they finish.
+    """
+    passes = batched(accepted_skeletons(validated), SKELETONS_PER_PASS)
+    rows = plan(next(passes, ()))
+    for skeletons in passes:
+        rows = rows.unionByName(materialize(plan(skeletons), "skeleton-pass"))
+    return rows
+
+
 def shift_overlap(validated: DataFrame) -> DataFrame:
     """The overlap matrix of each accepted skeleton, at most 300 by 300 rows.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.common.joins import lookup_join
-from fleetwright.operators.forecast.riders import DAY, SLOT
+from fleetwright.operators.forecast.riders import DAY, productivity_targets, riders_at, sound_forecast
 from fleetwright.operators.staffing.demand import in_shift, rows_per_shift
 from fleetwright.shifts import Skeleton
 
@@ -18,6 +18,14 @@ def shift_view(plan: DataFrame, skeleton: Skeleton, day_figure: str) -> DataFram
     )
 
 
+def capacity_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The shifts whose ``capacity`` differs between two plans; it is null where a plan lacks the day."""
+    shift = [*DAY, "start_hour"]
+    old = old.select(*shift, F.col("capacity").alias("old_capacity"))
+    new = new.select(*shift, F.col("capacity").alias("new_capacity"))
+    return old.join(new, shift, "full").where(~F.col("old_capacity").eqNullSafe(F.col("new_capacity")))
+
+
 def summary_view(plan: DataFrame, skeleton: Skeleton) -> DataFrame:
     """One row per warehouse (``EW``) and ``Date``, with one capacity column per shift."""
     return plan.select(
@@ -28,14 +36,18 @@ def summary_view(plan: DataFrame, skeleton: Skeleton) -> DataFrame:
     )
 
 
-def detail_view(pairs: DataFrame, plan: DataFrame, skeleton: Skeleton) -> DataFrame:
+def detail_view(
+    forecast: DataFrame, utilization: DataFrame, plan: DataFrame, skeleton: Skeleton, buffer: float = 1.0
+) -> DataFrame:
     """Each pair's orders and riders beside the capacities of the shifts that cover its hour.
 
     A shift hour without a pair gets a row with null orders and riders. The plan knows which hours
-    those are, which spares a full outer join. Rows are sorted by date, warehouse and hour.
+    those are, which spares a full outer join. Productivity is added to the plan, so that the much
+    larger forecast is joined only once. Rows are sorted by date, warehouse and hour.
     """
     capacities = plan.select(*DAY, *skeleton.capacity_columns, "hours_seen")
-    forecast_hours = lookup_join(pairs.select(*SLOT, "forecasted_orders", "riders"), capacities, DAY)
+    targets = lookup_join(capacities, productivity_targets(utilization), ["warehouse"])
+    forecast_hours = lookup_join(sound_forecast(forecast), targets, DAY).withColumn("riders", riders_at(buffer))
     empty_hours = capacities.withColumn("forecast_hour", F.explode(F.lit(skeleton.hours))).where(
         F.bit_get("hours_seen", "forecast_hour") == 0
     )

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.operators.forecast.riders import DAY, rider_load, rider_pairs, sound_forecast
+from fleetwright.functions.text import folder_label
+from fleetwright.operators.forecast.riders import DAY, rider_load, sound_forecast
 from fleetwright.operators.staffing import network
 from fleetwright.operators.staffing.allocation import allocate, audit_plan
-from fleetwright.operators.staffing.skeletons import accepted_skeletons, validate_skeletons
+from fleetwright.operators.staffing.skeletons import under_accepted_skeletons, validate_skeletons
 from fleetwright.operators.staffing.views import detail_view, summary_view
 from fleetwright.shifts import ShiftLike, Skeleton
 from fleetwright.sources import files
@@ -22,6 +25,8 @@ from fleetwright.sources.partitioned_table import PartitionedTable, ResumableTab
 from fleetwright.sources.planning_inputs import read_forecast, read_utilization
 from fleetwright.sources.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 DATES_PER_STEP = 14
 
 
@@ -59,8 +64,8 @@ def plan_capacity(
     forecast, utilization = read_forecast(spark, forecast_path), read_utilization(spark, utilization_path)
     with cached(allocate(rider_load(forecast, utilization, buffer), skeleton)) as plan:
         summary = summary_view(plan, skeleton).orderBy("Date", "EW")
-        details = detail_view(rider_pairs(forecast, utilization, buffer), plan, skeleton)
-        unreachable = audit_plan(plan, skeleton).where(~F.col("reachable"))
+        details = detail_view(forecast, utilization, plan, skeleton, buffer)
+        unreachable = audit_plan(plan.where(F.col("objective").isNull()), skeleton).where(~F.col("reachable"))
         return SavedPlan(
             replace_parquet(summary, output_dir, "summary"),
             replace_parquet(details, output_dir, "details", partition_by="Date"),
@@ -73,7 +78,7 @@ def refresh_details(
 ) -> DataFrame:
     """Replace the ``details`` of the dates that ``forecast`` has pairs for, and return all saved details."""
     with cached(allocate(rider_load(forecast, utilization, buffer), skeleton)) as plan:
-        details = detail_view(rider_pairs(forecast, utilization, buffer), plan, skeleton)
+        details = detail_view(forecast, utilization, plan, skeleton, buffer)
         table = PartitionedTable(forecast.sparkSession, files.child(output_dir, "details"), details.schema, "Date")
         table.replace_partitions(details)
     return table.read()
@@ -102,19 +107,25 @@ def plan_remaining_dates(
     remaining = sorted(day for day in dates - table.finished_dates() if day <= through)
     for step in batched(remaining, dates_per_step):
         table.save_dates(summary_of(forecast.where(F.col("forecast_date").isin(*step))), step)
+        logger.info("saved the dates from %s to %s in %s", step[0], step[-1], path)
     return table.read()
 
 
 def plan_every_skeleton(
     forecast: DataFrame, utilization: DataFrame, typed_skeletons: DataFrame, output_dir: str, buffer: float = 1.0
 ) -> SavedSkeletonPlans:
-    """Plan under each accepted skeleton, into its own folder of ``plans``, and list the rejected shifts."""
+    """Plan under each accepted skeleton, into its own folder of ``plans``, and list the rejected shifts.
+
+    Planners' names are free text and may not fit a folder, so the files keep them in ``skeleton_name``.
+    """
     validated = validate_skeletons(typed_skeletons)
-    skeletons = list(accepted_skeletons(validated))
-    totals = network.totals_for_all(rider_load(forecast, utilization, buffer), skeletons)
+    load = rider_load(forecast, utilization, buffer)
+    plans = under_accepted_skeletons(validated, partial(network.allocate_under_each, load))
+    labelled = plans.withColumns({"skeleton": folder_label(F.col("skeleton")), "skeleton_name": F.col("skeleton")})
+    saved = replace_parquet(labelled, output_dir, "plans", partition_by="skeleton")
     rejected = validated.where(F.col("problem").isNotNull()).select("skeleton", "shift_no", "problem")
     return SavedSkeletonPlans(
-        replace_parquet(network.allocate_under_each(totals, skeletons), output_dir, "plans", "skeleton"),
+        saved.withColumn("skeleton", F.col("skeleton_name")).select(plans.columns),
         replace_parquet(rejected, output_dir, "rejected_skeletons"),
     )
 
@@ -129,12 +140,13 @@ def plan_by_city(
 ) -> SavedCityPlan:
     """Plan each warehouse under its city's skeleton, and list those that have demand but no valid one."""
     validated = validate_skeletons(typed_skeletons)
-    skeletons = list(accepted_skeletons(validated.join(city_skeletons, "skeleton", "left_semi")))
-    totals = network.totals_for_all(rider_load(forecast, utilization, buffer), skeletons)
+    in_use = validated.join(city_skeletons, "skeleton", "left_semi")
+    load = rider_load(forecast, utilization, buffer)
     with cached(network.assign_skeletons(utilization, city_skeletons, validated)) as assignments:
+        plan = under_accepted_skeletons(in_use, partial(network.allocate_as_assigned, load, assignments))
         with_demand = sound_forecast(forecast).select("warehouse").distinct()
         unplanned = assignments.where(F.col("problem").isNotNull()).join(with_demand, "warehouse", "left_semi")
         return SavedCityPlan(
-            replace_parquet(network.allocate_as_assigned(totals, assignments, skeletons), output_dir, "city_plan"),
+            replace_parquet(plan, output_dir, "city_plan"),
             replace_parquet(unplanned, output_dir, "unplanned_warehouses"),
         )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwright.functions.arithmetic import any_of
-from fleetwright.operators.packages.histories import EVENT, in_dump, incomplete_events, merge_into_log
+from fleetwright.operators.packages.histories import EVENT, event_log, incomplete_events
 from fleetwright.operators.packages.snapshots import PACKAGE_STATE, advance_state
 from fleetwright.sources import files, schemas
 from fleetwright.sources.keyed_table import KeyedTable
@@ -17,6 +20,11 @@ from fleetwright.sources.partitioned_table import PartitionedTable
 from fleetwright.sources.tables import SNAPSHOTS
 from fleetwright.weeks import Dump
 
+logger = logging.getLogger(__name__)
+
+# A step's dumps are recorded in one file name, which limits their number.
+MOST_DUMPS_PER_STEP = 4
+
 EVENT_LOG = """
     source string, package_id string, action string, event_at timestamp_ntz,
     first_dump string, last_dump string
@@ -39,26 +47,27 @@ def store_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
     return table.read()
 
 
-def merge_new_dumps(events: DataFrame, output_dir: str) -> EventLog:
+def merge_new_dumps(events: DataFrame, output_dir: str, dumps_per_step: int = 1) -> EventLog:
     """Merge the dumps that ``event_log`` lacks into it, oldest first, so that it holds each event once.
 
     Each dump is recorded in the same step that merges it, so a restart goes on with the next. A system's
     dump that comes in after the other's is merged on its own. Dumps are full copies and touch every
-    event, which is why the log is rewritten rather than upserted.
+    event, so each step rewrites the log; a backlog goes faster with several ``dumps_per_step``.
     """
+    if not 1 <= dumps_per_step <= MOST_DUMPS_PER_STEP:
+        raise ValueError(f"a step merges 1 to {MOST_DUMPS_PER_STEP} dumps, not {dumps_per_step}")
     spark = events.sparkSession
     log = KeyedTable(spark, files.child(output_dir, "event_log"), StructType.fromDDL(EVENT_LOG), EVENT)
     dump_key = ["source", "ds", "hh"]
     quarantine = KeyedTable(spark, files.child(output_dir, "event_quarantine"), events.schema, dump_key)
     dumps = events.select(dump_key).distinct().groupBy("ds", "hh").agg(F.sort_array(F.collect_list("source")))
-    batches = {Dump(ds, hh): " ".join([ds, hh, *sources]) for ds, hh, sources in dumps.collect()}
-    merged = log.applied_batches()
-    new_dumps = sorted(dump for dump, batch in batches.items() if batch not in merged)
-    if new_dumps:
-        is_new = any_of((F.col("ds") == dump.ds) & (F.col("hh") == dump.hh) for dump in new_dumps)
-        quarantine.upsert(incomplete_events(events.where(is_new)))
-    for dump in new_dumps:
-        log.replace(merge_into_log(log.read(), in_dump(events, dump)), batches[dump])
+    names = {Dump(ds, hh): " ".join([ds, hh, *sources]) for ds, hh, sources in dumps.collect()}
+    merged = {name for batch in log.applied_batches() for name in batch.split(",")}
+    for step in batched(sorted(dump for dump, name in names.items() if name not in merged), dumps_per_step):
+        arrived, batch = _in_dumps(events, step), ",".join(names[dump] for dump in step)
+        quarantine.upsert(incomplete_events(arrived))
+        log.replace(event_log(arrived, log.read()), batch)
+        logger.info("merged dumps %s into %s", batch, log.path)
     return EventLog(log.read(), quarantine.read())
 
 
@@ -75,4 +84,9 @@ def apply_new_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
         raise ValueError(f"snapshot {new_days[0]} is older than {max(applied)}: rebuild into a new folder")
     for ds in new_days:
         state.replace(advance_state(state.read(), snapshots, ds), ds)
+        logger.info("applied snapshot %s to %s", ds, path)
     return state.read()
+
+
+def _in_dumps(events: DataFrame, dumps: Sequence[Dump]) -> DataFrame:
+    return events.where(any_of((F.col("ds") == dump.ds) & (F.col("hh") == dump.hh) for dump in dumps))

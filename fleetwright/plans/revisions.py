@@ -10,11 +10,12 @@ from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.forecast.revisions import invalid_revisions, is_valid_revision, winning_revisions
 from fleetwright.operators.forecast.riders import DAY, SLOT, rider_load, sound_forecast
 from fleetwright.operators.staffing.allocation import allocate_separately
+from fleetwright.operators.staffing.views import capacity_changes
 from fleetwright.shifts import Skeleton
 from fleetwright.sources import files, schemas
 from fleetwright.sources.keyed_table import KeyedTable
+from fleetwright.sources.scratch import materialize
 
-SHIFT = (*DAY, "start_hour")
 SHIFT_PLAN = "warehouse string, forecast_date date, start_hour int, capacity bigint"
 
 
@@ -69,15 +70,10 @@ class StoredPlan:
 
         Returns the shifts whose capacity changed; it is null where a day has no plan.
         """
-        days = revisions.where(is_valid_revision()).select(*DAY).distinct()
-
-        def saved_capacities(name: str) -> DataFrame:
-            return self.read().join(days, list(DAY), "left_semi").withColumnRenamed("capacity", name)
-
-        old = saved_capacities("old_capacity")
+        days = materialize(revisions.where(is_valid_revision()).select(*DAY).distinct(), "revised-days")
+        old = lookup_join(self.read(), days, DAY, "left_semi")
         self._days.upsert(self._allocate(lookup_join(forecast, days, DAY, "left_semi")), clear=days)
-        compared = old.join(saved_capacities("new_capacity"), list(SHIFT), "full")
-        return compared.where(~F.col("old_capacity").eqNullSafe(F.col("new_capacity")))
+        return capacity_changes(old, lookup_join(self.read(), days, DAY, "left_semi"))
 
     def read(self) -> DataFrame:
         return self._days.read()

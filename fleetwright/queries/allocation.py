@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwright.operators.forecast.repairs import repair_inputs
 from fleetwright.operators.forecast.riders import DAY, rider_load
 from fleetwright.operators.staffing import demand, skeletons
 from fleetwright.operators.staffing.allocation import allocate, allocate_separately, audit_plan
-from fleetwright.operators.staffing.views import shift_view
-from fleetwright.queries.defaults import RELAY
+from fleetwright.operators.staffing.roster import weekly_roster
+from fleetwright.operators.staffing.views import capacity_changes, shift_view
+from fleetwright.queries.defaults import BACK_TO_BACK, RELAY
 from fleetwright.shifts import Skeleton
 from fleetwright.sources.tables import SKELETONS, planning_inputs
 
@@ -63,3 +65,15 @@ def allocate_near_optimal(spark: SparkSession, data_dir: str, skeleton: Skeleton
     """A quick plan for many staggered shifts, at most one rider per shift dearer than the cheapest."""
     plan = allocate(rider_load(*planning_inputs(spark, data_dir)), skeleton, exact=False)
     return shift_view(plan, skeleton, "objective")
+
+
+def rider_roster(spark: SparkSession, data_dir: str, skeleton: Skeleton = RELAY, working_days: int = 6) -> DataFrame:
+    """The smallest weekly crew that fills each warehouse's cheapest plan with days off, and who works when."""
+    return weekly_roster(allocate(rider_load(*planning_inputs(spark, data_dir)), skeleton), skeleton, working_days)
+
+
+def input_repair_impact(spark: SparkSession, data_dir: str, skeleton: Skeleton = BACK_TO_BACK) -> DataFrame:
+    """The shifts whose staffing changes once repeated rows and variant spellings in the inputs are repaired."""
+    given = planning_inputs(spark, data_dir)
+    old, new = (allocate_separately(rider_load(*inputs), skeleton) for inputs in (given, repair_inputs(*given)))
+    return capacity_changes(old, new)

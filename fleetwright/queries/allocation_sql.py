@@ -1,9 +1,11 @@
 """The results of ``allocation`` in DuckDB SQL. Overlapping shifts are solved by brute force."""
 
-from fleetwright.queries.forecasts_sql import PAIRS, RIDERS_REQUIRED
+from fleetwright.queries.forecasts_sql import PAIRS, RIDERS_REQUIRED, SOUND_FORECAST, USABLE_TARGETS, pairs_of
 
 Shifts = list[tuple[int, int]]
 
+BACK_TO_BACK = [(8, 15), (16, 23)]
+
 
 def shift_totals_of(shifts: Shifts, pairs: str = PAIRS) -> str:
     """One row per warehouse day and shift, with the ordinary capacity: demand over length, rounded up."""
@@ -22,6 +24,16 @@ def shift_totals_of(shifts: Shifts, pairs: str = PAIRS) -> str:
     """
 
 
+def capacity_changes_to(pairs: str) -> str:
+    """The two back-to-back shifts whose ordinary capacity under ``pairs`` differs from that of the inputs."""
+    return f"""
+        SELECT warehouse, forecast_date, start_hour, standing.capacity AS old_capacity, other.capacity AS new_capacity
+        FROM ({shift_totals_of(BACK_TO_BACK)}) standing
+        FULL JOIN ({shift_totals_of(BACK_TO_BACK, pairs)}) other USING (warehouse, forecast_date, start_hour)
+        WHERE old_capacity IS DISTINCT FROM new_capacity
+    """
+
+
 def cheapest_plans_of(shifts: Shifts, pairs: str = PAIRS) -> str:
     """Try every capacity of all shifts but the last, which gets the least that the others leave to it."""
     names = [f"capacity_shift_{start}_{end}" for start, end in shifts]
@@ -129,3 +141,19 @@ ALLOCATION_CHECK = f"""
     FROM shifts a JOIN shifts b USING (warehouse, forecast_date)
     GROUP BY warehouse, forecast_date, a.start_hour, a.end_hour, a.demand
 """
+
+_NAME = "translate(warehouse, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ _' || chr(160), 'abcdefghijklmnopqrstuvwxyz')"
+
+_REPAIRED_TARGETS = f"""
+    SELECT {_NAME} AS name, min(warehouse) AS warehouse, min(city) AS city, min(productivity) AS productivity
+    FROM ({USABLE_TARGETS}) GROUP BY name
+"""
+
+_REPAIRED_FORECAST = f"""
+    SELECT warehouse, forecast_date, forecast_hour, max(forecasted_orders) AS forecasted_orders
+    FROM (SELECT {_NAME} AS name, * EXCLUDE (warehouse) FROM ({SOUND_FORECAST}))
+    JOIN ({_REPAIRED_TARGETS}) USING (name)
+    GROUP BY ALL
+"""
+
+REPAIRED_SHIFTS = capacity_changes_to(pairs_of(_REPAIRED_FORECAST, _REPAIRED_TARGETS))

@@ -48,6 +48,11 @@ def history_migration_audit(spark: SparkSession, data_dir: str, week: ReportingW
     return audits.migration_gaps(week_events(spark, data_dir, week))
 
 
+def history_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each dump brings late or voids, which shows how far a reported week can still move."""
+    return audits.late_events(read_events(spark, data_dir))
+
+
 def snapshot_history_mismatch(spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK) -> DataFrame:
     """The packages whose snapshot status disagrees with their latest tracking event."""
     events = current_events(week_history(spark, data_dir, week))
@@ -59,9 +64,12 @@ def snapshot_status_changes(spark: SparkSession, data_dir: str, week: ReportingW
     return status_changes(SNAPSHOTS.read(spark, data_dir), week.previous.snapshot_ds, week.snapshot_ds)
 
 
-def history_dump_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def history_dump_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dumps_per_step: int = 2
+) -> DataFrame:
     """The overlapping dumps of both tracking systems, merged into a stored log with each event once."""
-    return merge_new_dumps(read_events(spark, data_dir), output_dir or new_folder(spark, "event-log")).events
+    output_dir = output_dir or new_folder(spark, "event-log")
+    return merge_new_dumps(read_events(spark, data_dir), output_dir, dumps_per_step).events
 
 
 def package_state_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -138,3 +138,22 @@ PACKAGE_STATES = f"""
     )
     GROUP BY package_id
 """
+
+LATE_EVENTS = f"""
+    WITH dumps AS (
+        SELECT source, dump, lag(dump) OVER (PARTITION BY source ORDER BY dump) AS previous
+        FROM (
+            SELECT 'current' AS source, ds || hh AS dump FROM status_history
+            UNION SELECT 'legacy', ds || hh FROM legacy_status_history
+        )
+    )
+    SELECT source, dump, count(*) FILTER (first_dump = dump) AS new_events,
+           count(*) FILTER (first_dump = dump AND delay > 0) AS late_events,
+           max(delay) FILTER (first_dump = dump AND delay > 0) AS longest_delay_hours,
+           count(*) FILTER (last_dump = previous) AS voided_events
+    FROM (
+        SELECT *, (epoch_us(strptime(previous, '%Y%m%d%H')) - epoch_us(event_at)) / 3.6e9 AS delay
+        FROM dumps LEFT JOIN ({EVENT_LOG}) USING (source) WHERE previous IS NOT NULL
+    )
+    GROUP BY ALL
+"""

@@ -1,7 +1,12 @@
 """The results of ``capacity_plans`` in DuckDB SQL."""
 
-from fleetwright.queries.allocation_sql import Shifts, cheapest_plans_of, shift_totals_of
-from fleetwright.queries.coverage_sql import BACK_TO_BACK
+from fleetwright.queries.allocation_sql import (
+    BACK_TO_BACK,
+    Shifts,
+    capacity_changes_to,
+    cheapest_plans_of,
+    shift_totals_of,
+)
 from fleetwright.queries.forecasts_sql import (
     FORECAST_SHEET_LINES,
     LATEST_SHEET_PRODUCTIVITY,
@@ -49,10 +54,4 @@ SHEET_SUMMARY = _summary_of(
     cheapest_plans_of([(8, 15), (12, 19)], pairs_of(_SHEET_FORECAST, LATEST_SHEET_PRODUCTIVITY))
 )
 
-REPLANNED_SHIFTS = f"""
-    SELECT warehouse, forecast_date, start_hour, standing.capacity AS old_capacity, revised.capacity AS new_capacity
-    FROM ({shift_totals_of(BACK_TO_BACK)}) standing
-    FULL JOIN ({shift_totals_of(BACK_TO_BACK, pairs_of(REVISED_FORECAST))}) revised
-        USING (warehouse, forecast_date, start_hour)
-    WHERE old_capacity IS DISTINCT FROM new_capacity
-"""
+REPLANNED_SHIFTS = capacity_changes_to(pairs_of(REVISED_FORECAST))

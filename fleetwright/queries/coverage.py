@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from fleetwright.operators.staffing import buffers, coverage, design, hourly
 from fleetwright.operators.staffing.demand import hourly_needs, shift_totals
 from fleetwright.operators.staffing.fleet import share_fleet
 from fleetwright.operators.staffing.overnight import staff_across_midnight
-from fleetwright.operators.staffing.skeletons import accepted_skeletons, validate_skeletons
+from fleetwright.operators.staffing.skeletons import under_accepted_skeletons, validate_skeletons
 from fleetwright.operators.staffing.views import shift_view
 from fleetwright.queries.defaults import ALL_DAY, BACK_TO_BACK
 from fleetwright.shifts import HOURS_PER_DAY, Shift, Skeleton
@@ -64,6 +65,12 @@ def allocate_hourly_overlap(spark: SparkSession, data_dir: str, skeleton: Skelet
     return shift_view(plan, skeleton, "headcount")
 
 
+def allocate_fewest_paid_hours(spark: SparkSession, data_dir: str, skeleton: Skeleton = SIX_WAVES) -> DataFrame:
+    """The plan with the fewest paid hours that leaves no working hour short, for riders paid by the hour."""
+    plan = hourly.staff_fewest_paid_hours(_needs(spark, data_dir, skeleton.hours), skeleton)
+    return shift_view(plan, skeleton, "paid_hours")
+
+
 def allocate_overnight(spark: SparkSession, data_dir: str, shifts: Sequence[Shift] = DAY_AND_NIGHT) -> DataFrame:
     """The fewest riders for service day and night, with shifts that cross midnight."""
     return staff_across_midnight(_needs(spark, data_dir), shifts)
@@ -79,8 +86,9 @@ def fleet_limited_allocation(
 
 def skeleton_choice(spark: SparkSession, data_dir: str, uncovered_percent: int = 10) -> DataFrame:
     """What each valid skeleton would cost each warehouse, and the cheapest that covers enough demand."""
-    skeletons = list(accepted_skeletons(validate_skeletons(SKELETONS.read(spark, data_dir))))
-    return design.choose_skeletons(design.skeleton_costs(_needs(spark, data_dir), skeletons), uncovered_percent)
+    validated = validate_skeletons(SKELETONS.read(spark, data_dir))
+    costs = under_accepted_skeletons(validated, partial(design.skeleton_costs, _needs(spark, data_dir)))
+    return design.choose_skeletons(costs, uncovered_percent)
 
 
 def shift_design_search(

@@ -1,10 +1,8 @@
 """The results of ``coverage`` in DuckDB SQL."""
 
-from fleetwright.queries.allocation_sql import Shifts, shift_totals_of
+from fleetwright.queries.allocation_sql import BACK_TO_BACK, Shifts, shift_totals_of
 from fleetwright.queries.forecasts_sql import PAIRS
 
-BACK_TO_BACK = [(8, 15), (16, 23)]
-
 HOURLY_NEEDS = f"""
     SELECT warehouse, forecast_date, forecast_hour, coalesce(sum(riders), 0)::BIGINT AS need
     FROM (

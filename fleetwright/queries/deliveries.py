@@ -18,6 +18,8 @@ from fleetwright.shifts import Skeleton
 from fleetwright.sources.tables import HISTORY, SNAPSHOTS
 from fleetwright.weeks import ReportingWeek
 
+PROMISED_DAYS = (1, 2, 3, 5, 7, 10, 14)
+
 
 def success_rate_rollup(spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK) -> DataFrame:
     """The week's delivery success rate by country, provider and shipping category, with subtotals."""
@@ -50,6 +52,13 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, week: Reporti
     return reports.estimate_lead_times(week_snapshot(spark, data_dir, week))
 
 
+def delivery_promise_rates(
+    spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK, promised_days: Sequence[int] = PROMISED_DAYS
+) -> DataFrame:
+    """Which delivery promise each country and provider could keep, counting undelivered packages too."""
+    return reports.promise_rates(week_snapshot(spark, data_dir, week), week.end, promised_days)
+
+
 def approx_failure_heavy_sellers(
     spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK, share: float = 0.004
 ) -> DataFrame:

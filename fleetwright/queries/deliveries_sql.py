@@ -133,3 +133,17 @@ STATION_CAPACITY = f"""
     )
     GROUP BY venture, node, local_date, start_hour
 """
+
+PROMISE_RATES = f"""
+    WITH packages AS (
+        SELECT package_id, venture, shipping_provider_name AS provider,
+               min(order_creation_ts) AS ordered, min(lvl1_delivered_updated_ts) AS delivered
+        FROM ({ENDED_PACKAGES}) GROUP BY ALL
+    )
+    SELECT venture, provider, promised_days, count(*) AS due,
+           count(*) FILTER (delivered BETWEEN ordered AND ordered + to_days(promised_days)) AS kept,
+           kept / due AS kept_rate
+    FROM (SELECT *, unnest([1, 2, 3, 5, 7, 10, 14]) AS promised_days FROM packages)
+    WHERE ordered + to_days(promised_days) <= '2024-01-22'
+    GROUP BY venture, provider, promised_days
+"""

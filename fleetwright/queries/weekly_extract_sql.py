@@ -36,14 +36,12 @@ def _described(ds: str) -> str:
                ) AS destination_city,
                if(regexp_matches(seller_name, '{"|".join(IN_HOUSE_SELLER_NAMES)}'), 'DFresh/Sourceco', 'Normal')
                    AS seller_type,
-               ['DEX', 'DEX', 'DEX', 'LMP', 'LMP', '3PL'][list_position([
-                   NOT has_partners AND regexp_matches(carrier, 'DEX|MM-ShopEX'),
-                   has_partners AND contains(carrier, 'DEX') AND NOT at_partner,
-                   regexp_matches(carrier, 'Forree|For-WH'),
-                   contains(carrier, 'LMP'),
-                   has_partners AND contains(carrier, 'DEX') AND at_partner,
-                   true
-               ], true)] AS shipping_provider_name
+               CASE WHEN NOT has_partners AND regexp_matches(carrier, 'DEX|MM-ShopEX')
+                      OR has_partners AND contains(carrier, 'DEX') AND NOT at_partner
+                      OR regexp_matches(carrier, 'Forree|For-WH') THEN 'DEX'
+                    WHEN contains(carrier, 'LMP')
+                      OR has_partners AND contains(carrier, 'DEX') AND at_partner THEN 'LMP'
+                    ELSE '3PL' END AS shipping_provider_name
         FROM (
             SELECT *, lm_3pl_name AS carrier, lvl3_destination_address_name AS address,
                    venture = 'LK' AS has_partners, lm_node_name IN {PARTNER_NODES} AS at_partner
@@ -91,16 +89,19 @@ def _ended(snapshot_ds: str, dump_ds: str) -> str:
     """One described snapshot with each row's terminal time."""
     return f"""
         SELECT *,
-               list_position([
-                   state = 'delivered', state = 'package_cancelled', state = 'delivery_failed',
-                   is_closed AND delivered_date < closed_updated, is_closed AND failed < closed_updated, is_closed,
-                   turned_back < '2022-01-01', true
-               ], true) AS rule_no,
-               [
-                   delivered_date, cancelled_updated, failed,
-                   delivered_date, failed, closed_updated,
-                   failed, turned_back
-               ][rule_no] AS terminal_status
+               CASE WHEN state = 'delivered' THEN 1
+                    WHEN state = 'package_cancelled' THEN 2
+                    WHEN state = 'delivery_failed' THEN 3
+                    WHEN is_closed AND delivered_date < closed_updated THEN 4
+                    WHEN is_closed AND failed < closed_updated THEN 5
+                    WHEN is_closed THEN 6
+                    WHEN turned_back < '2022-01-01' THEN 7
+                    ELSE 8 END AS rule_no,
+               CASE WHEN rule_no IN (1, 4) THEN delivered_date
+                    WHEN rule_no = 2 THEN cancelled_updated
+                    WHEN rule_no IN (3, 5, 7) THEN failed
+                    WHEN rule_no = 6 THEN closed_updated
+                    ELSE turned_back END AS terminal_status
         FROM (
             SELECT *, lvl1_current_status AS state, state IN ({CLOSINGS}) AS is_closed,
                    delivery_failed_updated AS failed,

@@ -74,7 +74,7 @@ def hourly_outcomes(history: DataFrame, output_dir: str) -> StreamJob:
         totals = (
             increments.unionByName(counts.read(), allowMissingColumns=True)
             .groupBy(hour)
-            .agg(F.sum("delivered").alias("delivered"), F.sum("failed").alias("failed"), F.bool_or("changed").alias("changed"))
+            .agg(*(F.sum(name).alias(name) for name in ("delivered", "failed")), F.bool_or("changed").alias("changed"))
             .withColumn("success_rate", F.col("delivered") / (F.col("delivered") + F.col("failed")))
         )
         counts.upsert(totals.where("changed"), batch)

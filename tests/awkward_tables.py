@@ -47,7 +47,9 @@ SKELETONS = {
 }
 CITY_SKELETONS = [("Alba", "chain"), ("ALBA", "007"), ("Brix", "pair"), ("Cove", "night"), ("Dune", None)]
 
-TEXTS = ["plain", "", " padded ", 'say "hi", then go', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "#1", "ঢাকা 🛍", None]
+QUOTED_TEXTS = ['say "hi", then go', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r"]
+TEXTS = ["plain", "", " padded ", *QUOTED_TEXTS, "#1", "ঢাকা 🛍", None]
+ADDRESSES = ["Lalitpur-Colombo", "X-Kathmandu", "Landikotal", "A-B-C", "-A", "A–B", None]
 VENTURES = ["BD", "LK", "LK", "MM", "NP", "PK", "PK", "pk", "LK ", "", None]
 STATUSES = [*statuses.ALL, *statuses.CLOSING, *["delivered", "shipped"] * 3, "Delivered", "package_lost ", "", None]
 PACKAGES = [f"P{number}" for number in range(400)]
@@ -128,7 +130,7 @@ def _snapshot_row(random: Random) -> dict:
         "lm_3pl_name": ["X-DEX", "DEX-LMP", "MM-ShopEX", "Forree-LMP", "For-WH DEX", "LMP", "dex", None],
         "lm_node_name": ["APR", "LK-LMP-KES", "apr", None],
         "current_lm_node_name": ["Hub", "", None],
-        "lvl3_destination_address_name": ["Lalitpur-Colombo", "X-Kathmandu", "Landikotal", "A-B-C", "-A", "A–B", None],
+        "lvl3_destination_address_name": ADDRESSES,
         "courier_name": TEXTS,
         "tracking_number": TEXTS,
         "fm_3pl_name": TEXTS,

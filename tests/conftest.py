@@ -13,6 +13,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        # On small tables nearly all time goes into building and compiling plans, which these two shorten.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -90,6 +90,22 @@ def hour_prices(shifts: tuple[tuple[int, int], ...]) -> tuple[list[list[int]], n
     return [[hour for hour in crews if crews[hour] == crew] for crew in distinct], prices
 
 
+def test_every_hour_is_covered_with_the_fewest_paid_hours(spark, data_dir):
+    shifts = ((6, 9), (8, 13), (10, 12), (12, 16), (19, 21), (20, 23))
+    hour_groups, prices = hour_prices(shifts)
+    result = coverage.allocate_fewest_paid_hours(spark, data_dir, Skeleton(shifts))
+    plans = grouped(result, "warehouse", "forecast_date")
+    assert plans.keys() == needs_by_day(data_dir).keys()
+    for day, rows in plans.items():
+        needs, on_duty = np.array(needs_by_day(data_dir)[day]), np.zeros(24, dtype=int)
+        for row in rows:
+            assert row["capacity"] >= 0
+            on_duty[row["start_hour"] : dict(shifts)[row["start_hour"]] + 1] += row["capacity"]
+        assert all((on_duty[hours] >= needs[hours]).all() for hours in hour_groups)
+        fewest = (prices @ [needs[hours].max() for hours in hour_groups]).max()
+        assert {row["paid_hours"] for row in rows} == {on_duty.sum()} == {fewest}
+
+
 def test_each_warehouse_gets_the_cheapest_skeleton_that_covers_enough(spark, data_dir):
     skeletons, expected = accepted_shifts(data_dir), []
     for warehouse in {name for name, _ in needs_by_day(data_dir)}:

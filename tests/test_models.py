@@ -126,7 +126,9 @@ def test_delivery_times_beat_the_median_even_if_old_packages_lost_theirs(spark,
     assert error <= 0.8 * baseline
 
 
-@pytest.mark.parametrize(("model", "column"), [(score_failure_risk, "risk"), (predict_delivery_hours, "predicted_hours")])
+@pytest.mark.parametrize(
+    ("model", "column"), [(score_failure_risk, "risk"), (predict_delivery_hours, "predicted_hours")]
+)
 def test_package_models_ignore_later_snapshots(spark, sample_dir, model, column):
     snapshots = SNAPSHOTS.read(spark, sample_dir)
     earlier = snapshots.where(F.col("ds") <= "20240114")
@@ -134,7 +136,8 @@ def test_package_models_ignore_later_snapshots(spark, sample_dir, model, column)
 
 
 def expected_probabilities(data_dir: str, iterations: int) -> dict[str, float]:
-    steps = [(source, target, units) for source, target, _, units, _ in sorted_rows(run_sql(data_dir, STATUS_TRANSITIONS))]
+    transitions = sorted_rows(run_sql(data_dir, STATUS_TRANSITIONS))
+    steps = [(source, target, units) for source, target, _, units, _ in transitions]
     values = {action: float(action == "delivered") for step in steps for action in step[:2]}
     for _ in range(iterations):
         earlier = dict(values)

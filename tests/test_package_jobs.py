@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwright.operators.packages.extract import EXTRACT_COLUMNS, weekly_extract
 from fleetwright.plans import weekly
@@ -117,6 +118,14 @@ def test_dumps_merge_once_each_in_any_order_and_across_a_stop(spark, awkward_dir
     assert file_listing(output_dir) == finished
 
 
+def test_a_backlog_merged_in_larger_steps_goes_on_after_the_last_finished_one(spark, awkward_dir, output_dir):
+    events = weekly.read_events(spark, awkward_dir)
+    with stopping_before(files, "create_marker", lambda _, path: "20240122" in path):
+        merge_new_dumps(events, output_dir, dumps_per_step=2)
+    altered = events.withColumn("package_id", F.when(F.col("ds") == "20240122", F.col("package_id")).otherwise("gone"))
+    assert_matches_sql(merge_new_dumps(altered, output_dir, dumps_per_step=4).events, awkward_dir, EVENT_LOG)
+
+
 def test_snapshots_are_applied_once_each_across_a_stop(spark, awkward_dir, output_dir):
     snapshots = SNAPSHOTS.read(spark, awkward_dir)
     with stopping_before(files, "create_marker", lambda _, path: "20240121" in path):

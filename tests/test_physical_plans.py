@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from fleetwright.operators.common.joins import stream_lookup_join
 from fleetwright.operators.common.sequences import with_next_event
 from fleetwright.operators.forecast.riders import rider_load
+from fleetwright.operators.packages.journeys import status_transitions
 from fleetwright.operators.packages.trade import origin_conflicts
 from fleetwright.operators.staffing.allocation import allocate
-from fleetwright.queries import allocation, coverage, deliveries, forecasts
-from fleetwright.queries.defaults import RELAY
-from fleetwright.queries.deliveries_sql import SUCCESS_RATE_ROLLUP
+from fleetwright.queries import allocation, audits, coverage, deliveries, forecasts
+from fleetwright.queries.defaults import RELAY, WEEK
+from fleetwright.queries.deliveries_sql import STATUS_TRANSITIONS, SUCCESS_RATE_ROLLUP
+from fleetwright.queries.inputs import week_history
 from fleetwright.sources.tables import HISTORY, LEGACY_HISTORY, SNAPSHOTS, planning_inputs
 from tests.support import assert_matches_sql, final_plan, settings, sorted_rows
 
@@ -90,6 +92,25 @@ def test_successors_are_found_within_and_across_time_slices(spark, skewed):
     assert [row[2] for row in rows] == [b[1] if a[0] == b[0] else None for a, b in zip(rows, [*rows[1:], (None,)])]
 
 
+def test_hot_units_are_set_apart_to_the_same_transitions(spark, awkward_dir):
+    transitions = status_transitions(week_history(spark, awkward_dir, WEEK), hot_above=5)
+    assert_matches_sql(transitions, awkward_dir, STATUS_TRANSITIONS)
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (forecasts.approx_rider_need_quantiles, "forecasted_orders"),
+        (coverage.fleet_limited_allocation, "forecasted_orders"),
+        (deliveries.lead_time_percentiles, "order_creation_ts"),
+        (audits.snapshot_history_mismatch, "unit_code"),
+    ],
+)
+def test_a_large_table_is_read_once_although_it_is_used_twice(spark, awkward_dir, query, column):
+    scans = re.findall(r"FileScan parquet \[(.*?)]", final_plan(query(spark, awkward_dir)))
+    assert sum(column in columns for columns in scans) == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

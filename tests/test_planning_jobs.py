@@ -1,6 +1,7 @@
 """What the planning jobs save, and how they behave when run again, stopped or given bad input."""
 
 from datetime import date, datetime
+from math import ceil
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetwright.operators.forecast.revisions import revised_forecast
+from fleetwright.operators.staffing.skeletons import SKELETONS_PER_PASS
 from fleetwright.plans import capacity
 from fleetwright.plans.revisions import StoredForecast, StoredPlan
 from fleetwright.plans.sheets import load_forecast_sheets, load_utilization_sheets, plan_from_sheets
@@ -130,6 +132,22 @@ def test_rejected_skeletons_are_listed_and_the_others_saved_apart(spark, output_
     assert {path.name for path in Path(output_dir, "plans").glob("skeleton=*")} == {"skeleton=early", "skeleton=late"}
 
 
+def test_many_skeletons_with_any_names_are_all_planned(spark, output_dir):
+    names = ["", "Early", "early", "../up", "ঢাকা", "long " * 100, *map(str, range(SKELETONS_PER_PASS))]
+    typed = frame(spark, SKELETONS, [(name, 1, f"0,{last_hour}") for last_hour, name in enumerate(names)])
+    forecast = frame(spark, FORECAST, [(name, MONDAY, 0, 100) for name in names])
+    utilization = frame(spark, UTILIZATION, [(name, name, 1.0) for name in names])
+    expected = sorted((name, ceil(100 / length)) for length, name in enumerate(names, start=1))
+
+    every = capacity.plan_every_skeleton(forecast.where("warehouse = 'early'"), utilization, typed, output_dir)
+    assert sorted_rows(every.plans.select("skeleton", "capacity")) == expected
+    assert len(list(Path(output_dir, "plans").glob("skeleton=*"))) == len(names)
+
+    assigned = frame(spark, CITY_SKELETONS, zip(names, names))
+    own = capacity.plan_by_city(forecast, utilization, typed, assigned, output_dir)
+    assert sorted_rows(own.plan.select("warehouse", "capacity")) == expected
+
+
 def test_warehouses_without_a_valid_skeleton_are_listed(spark, output_dir):
     cities = {"A": "Alba", "B": "Brix", "C": "Cove", "D": "Dune", "E": None}
     saved = capacity.plan_by_city(

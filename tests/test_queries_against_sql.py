@@ -37,6 +37,7 @@ EXPECTED = {
     allocation.allocate_disjoint: allocation_sql.DISJOINT_ALLOCATION,
     allocation.allocate_fewest_riders: allocation_sql.FEWEST_RIDERS_ALLOCATION,
     allocation.allocation_check: allocation_sql.ALLOCATION_CHECK,
+    allocation.input_repair_impact: allocation_sql.REPAIRED_SHIFTS,
     coverage.hourly_coverage: coverage_sql.HOURLY_COVERAGE,
     coverage.undersupply_spells: coverage_sql.UNDERSUPPLY_SPELLS,
     coverage.city_capacity_rollup: coverage_sql.CITY_CAPACITY_ROLLUP,
@@ -66,6 +67,7 @@ EXPECTED = {
     deliveries.success_rate_trend: deliveries_sql.SUCCESS_RATE_TREND,
     deliveries.courier_failure_ranking: deliveries_sql.WORST_COURIERS,
     deliveries.lead_time_percentiles: deliveries_sql.LEAD_TIME_PERCENTILES,
+    deliveries.delivery_promise_rates: deliveries_sql.PROMISE_RATES,
     deliveries.approx_failure_heavy_sellers: deliveries_sql.FAILURE_HEAVY_SELLERS,
     deliveries.status_transitions: deliveries_sql.STATUS_TRANSITIONS,
     deliveries.delivery_attempts: deliveries_sql.DELIVERY_ATTEMPTS,
@@ -77,6 +79,7 @@ EXPECTED = {
     audits.extract_restatements: audits_sql.RESTATEMENTS,
     audits.snapshot_quality_audit: audits_sql.SNAPSHOT_QUALITY,
     audits.history_migration_audit: audits_sql.MIGRATION_GAPS,
+    audits.history_late_events: audits_sql.LATE_EVENTS,
     audits.snapshot_history_mismatch: audits_sql.STATUS_MISMATCHES,
     audits.snapshot_status_changes: audits_sql.STATUS_CHANGES,
     audits.history_dump_merge: audits_sql.EVENT_LOG,
