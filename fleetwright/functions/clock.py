@@ -43,12 +43,14 @@ def second_number(moment: Column) -> Column:
     return seconds_between(wall_clock(date.min), moment)
 
 
-def local_time(
-    server_time: Column, venture: Column, minutes_behind: Mapping[str, int] = MINUTES_BEHIND_SERVER
-) -> Column:
-    """The venture's local time, cut to whole seconds. Null for a venture that isn't listed."""
-    seconds_behind = first_match((venture == code, minutes * 60) for code, minutes in minutes_behind.items())
-    return wall_clock(date.min) + F.lit(timedelta(seconds=1)) * (second_number(server_time) - seconds_behind)
+def clock_offset(venture: Column, minutes_behind: Mapping[str, int] = MINUTES_BEHIND_SERVER) -> Column:
+    """The seconds by which the venture's clock is behind the server's. Null for one that isn't listed."""
+    return first_match((venture == code, minutes * 60) for code, minutes in minutes_behind.items())
+
+
+def local_time(server_time: Column, offset: Column) -> Column:
+    """The time on a clock with that ``clock_offset``, cut to whole seconds."""
+    return wall_clock(date.min) + F.lit(timedelta(seconds=1)) * (second_number(server_time) - offset)
 
 
 def hour_start(moment: Column) -> Column:

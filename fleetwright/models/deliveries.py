@@ -30,6 +30,9 @@ DURATION_FEATURE_SLOTS = 2**9
 FAILURE_PENALTY = 4.0
 DURATION_PENALTY = 3.0
 
+# Each pass reads all cases once. Held-out accuracy stops improving well before the fit converges.
+FAILURE_PASSES = 15
+
 # A record that hasn't moved for this long has missed its ending rather than being still under way.
 STALE_AFTER_DAYS = 30
 
@@ -54,7 +57,7 @@ def score_failure_risk(snapshots: DataFrame, week: ReportingWeek) -> DataFrame:
                 weightCol="count",
                 regParam=FAILURE_PENALTY / packages,
                 standardization=False,
-                tol=1e-4,
+                maxIter=FAILURE_PASSES,
             )
             scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(scored))
             risk = vector_to_array(F.col("probability"))[1]

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import statuses
 from fleetwright.functions.arithmetic import any_of, sum_if
-from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, hour_start, hours_between, second_number, wall_clock
+from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, hours_between, second_number, wall_clock
 from fleetwright.functions.rules import fails
 from fleetwright.functions.text import whole_text
 from fleetwright.operators.common.joins import lookup_join
-from fleetwright.operators.packages.histories import CURRENT, LEGACY, complete_events, dump_name, dump_time, event_log
+from fleetwright.operators.packages.histories import CURRENT, EVENT, LEGACY, complete_events
+from fleetwright.sources.scratch import materialize
 from fleetwright.weeks import ReportingWeek
 
 
@@ -100,26 +101,31 @@ def late_events(events: DataFrame) -> DataFrame:
     A new event is late if it happened before the previous dump was taken; ``longest_delay_hours`` is by
     how much at most. An event is voided if the previous dump was the last to hold it.
     """
-    previous = F.lag("dump").over(Window.partitionBy("source").orderBy("dump"))
-    dumps = events.select("source", "ds", "hh").distinct().select("source", dump_name().alias("dump"))
-    dumps = dumps.withColumn("previous", previous).where(F.col("previous").isNotNull())
-    # Dumps are taken on the hour, so the events of one hour are either all late or all in time.
-    hours = event_log(events).groupBy("source", "first_dump", "last_dump", hour_start(F.col("event_at"))).agg(
-        F.count("*").alias("events"), F.min("event_at").alias("earliest")
+    dump_key, in_order = ["source", "ds", "hh"], Window.partitionBy("source").orderBy("dump")
+    taken_at = F.regexp_replace("dump", "^(....)(..)(..)(..)$", "$1-$2-$3 $4:00").try_cast("timestamp_ntz")
+    dumps = events.select(dump_key).distinct().withColumn("dump", F.concat("ds", "hh"))
+    dumps = dumps.withColumns({"dump_no": F.row_number().over(in_order), "due_by": F.lag(taken_at).over(in_order)})
+    dumps = materialize(dumps, "dumps")
+
+    delay = F.when(F.col("event_at") < F.col("due_by"), hours_between(F.col("event_at"), F.col("due_by")))
+    lifetimes = (
+        lookup_join(complete_events(events), dumps, dump_key)
+        .groupBy(*EVENT)
+        .agg(F.min("dump_no").alias("new_in"), (F.max("dump_no") + 1).alias("gone_in"), F.min("due_by").alias("due_by"))
+        .groupBy("source", "new_in", "gone_in")
+        .agg(F.count("*").alias("events"), F.count(delay).alias("late"), F.max(delay).alias("delay"))
     )
-    # A dump is matched with the events that it was the first to hold, and its previous one the last.
-    ends = hours.select("*", F.posexplode(F.array("first_dump", "last_dump")).alias("end", "held_by"))
-    wanted = dumps.select("*", F.posexplode(F.array("dump", "previous")).alias("end", "held_by"))
-    is_new, count = F.col("end") == 0, F.col("events")
-    delay = hours_between(F.col("earliest"), dump_time(F.col("previous")))
+    changes = lifetimes.select("*", F.posexplode(F.array("new_in", "gone_in")).alias("change", "dump_no"))
+    is_new = F.col("change") == 0
     return (
-        wanted.join(ends, ["source", "end", "held_by"], "left")
+        dumps.where(F.col("dump_no") > 1)
+        .join(changes, ["source", "dump_no"], "left")
         .groupBy("source", "dump")
         .agg(
-            sum_if(is_new, count).alias("new_events"),
-            sum_if(is_new & (delay > 0), count).alias("late_events"),
-            F.max(F.when(is_new & (delay > 0), delay)).alias("longest_delay_hours"),
-            sum_if(~is_new, count).alias("voided_events"),
+            sum_if(is_new, F.col("events")).alias("new_events"),
+            sum_if(is_new, F.col("late")).alias("late_events"),
+            F.max(F.when(is_new, F.col("delay"))).alias("longest_delay_hours"),
+            sum_if(~is_new, F.col("events")).alias("voided_events"),
         )
     )
 

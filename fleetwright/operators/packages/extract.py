@@ -76,14 +76,11 @@ def weekly_extract(
     """
     sources = known_after or week
     admitted = admitted_packages(snapshot_of(snapshots, sources.snapshot_ds))
-    candidates = admitted.where(_may_end_in(week, minutes_behind))
+    # Labels are shorter than the texts that they come from, so they are added before the join.
+    candidates = with_labels(admitted.where(_may_end_in(week, minutes_behind)))
     ended = with_terminal_time(candidates, in_dump(events, sources.dump), minutes_behind).where(ends_in(week))
     is_delivered = (F.col("lvl1_current_status") == statuses.DELIVERED).cast("int")
-    return (
-        with_labels(ended)
-        .withColumn("is_delivered", is_delivered)
-        .select(*(F.col(source).alias(name) for name, source in EXTRACT_COLUMNS.items()))
-    )
+    return ended.withColumn("is_delivered", is_delivered).select(*EXTRACT_COLUMNS.values()).toDF(*EXTRACT_COLUMNS)
 
 
 def dated_extract(snapshots: DataFrame, events: DataFrame, week: ReportingWeek) -> DataFrame:

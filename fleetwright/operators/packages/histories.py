@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions import statuses
-from fleetwright.functions.arithmetic import all_of
-from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, local_time, wall_clock
+from fleetwright.functions.arithmetic import all_of, any_of
+from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, clock_offset, local_time, wall_clock
 from fleetwright.functions.rules import first_match
 from fleetwright.weeks import Dump
 
 CURRENT, LEGACY = "current", "legacy"
-EVENT = ("source", "package_id", "action", "event_at")
+
+# What identifies an event. Joins sort fastest with the most varied column first.
+EVENT = ("event_at", "package_id", "action", "source")
 
 # From this local date on, scrapping, damage and loss close a package; earlier, only closing did.
 WRITE_OFFS_CLOSE_FROM = date(2021, 4, 1)
@@ -23,7 +25,12 @@ WRITE_OFFS_CLOSE_FROM = date(2021, 4, 1)
 
 def in_dump(history: DataFrame, dump: Dump) -> DataFrame:
     """One dump's rows. On a table with folders per ``ds`` and ``hh``, only that folder is read."""
-    return history.where((F.col("ds") == dump.ds) & (F.col("hh") == dump.hh))
+    return in_dumps(history, [dump])
+
+
+def in_dumps(history: DataFrame, dumps: Sequence[Dump]) -> DataFrame:
+    """The rows of a few dumps."""
+    return history.where(any_of((F.col("ds") == dump.ds) & (F.col("hh") == dump.hh) for dump in dumps))
 
 
 def current_events(history: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def closing_times(events: DataFrame, minutes_behind: Mapping[str, int] = MINUTES
     )
     return (
         events.where(action.isin(statuses.CLOSED, statuses.CANCELLED) | is_write_off)
-        .withColumn("local_time", local_time(F.col("event_at"), F.col("venture"), minutes_behind))
+        .withColumn("local_time", local_time(F.col("event_at"), clock_offset(F.col("venture"), minutes_behind)))
         .groupBy("package_id")
         .agg(
             F.coalesce(*closed.values()).alias("closed_updated"),
@@ -80,27 +87,21 @@ def incomplete_events(events: DataFrame) -> DataFrame:
     return events.where(~_is_complete())
 
 
-def dump_name() -> Column:
-    """The day and hour of a row's dump, as in ``2024012203``."""
-    return F.concat("ds", "hh")
-
+def merge_into_log(log: DataFrame, events: DataFrame, dumps: Sequence[Dump]) -> DataFrame:
+    """Each event of the log and of a few new ``dumps`` once, with the first and last dump that held it.
 
-def dump_time(name: Column) -> Column:
-    """When the dump of that name was taken, on the server's clock. Null if the name is no time."""
-    return F.regexp_replace(name, "^(....)(..)(..)(..)$", "$1-$2-$3 $4:00").try_cast("timestamp_ntz")
-
-
-def event_log(events: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
-    """Each event of the dumps and of an earlier log once, with the first and last dump that held it."""
-    sightings = complete_events(events).select(*EVENT, dump_name().alias("first_dump"), dump_name().alias("last_dump"))
-    if earlier_log is not None:
-        sightings = earlier_log.unionByName(sightings)
-    # Spark aggregates text by sorting, which is fastest with the most varied key first.
-    return (
-        sightings.groupBy("event_at", "package_id", "action", "source")
-        .agg(F.min("first_dump").alias("first_dump"), F.max("last_dump").alias("last_dump"))
-        .select(sightings.columns)
+    A dump is named by its day and hour, as in ``2024012203``.
+    """
+    names = F.lit(sorted(dump.ds + dump.hh for dump in dumps))
+    # Spark sorts all rows to find the least text, but hashes them to find the least number.
+    position = F.array_position(names, F.concat("ds", "hh")).cast("int") - 1
+    arrived = (
+        complete_events(in_dumps(events, dumps))
+        .groupBy(*EVENT)
+        .agg(F.get(names, F.min(position)).alias("first_new"), F.get(names, F.max(position)).alias("last_new"))
     )
+    spans = {"first_dump": F.least("first_dump", "first_new"), "last_dump": F.greatest("last_dump", "last_new")}
+    return log.join(arrived, list(EVENT), "full").withColumns(spans).select(log.columns)
 
 
 def _is_complete() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions import labels, statuses
-from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, local_time
+from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, clock_offset, local_time
 from fleetwright.functions.rules import first_match
 
 # Each local time and the server time that it comes from.
@@ -44,10 +44,8 @@ def finished_packages(snapshot: DataFrame) -> DataFrame:
 
 def with_local_times(snapshot: DataFrame, minutes_behind: Mapping[str, int] = MINUTES_BEHIND_SERVER) -> DataFrame:
     """Add the seven ``LOCAL_TIMES``. Spark computes only those that are used."""
-    venture = F.col("venture")
-    return snapshot.withColumns(
-        {local: local_time(F.col(server), venture, minutes_behind) for local, server in LOCAL_TIMES.items()}
-    )
+    offset = clock_offset(F.col("venture"), minutes_behind)
+    return snapshot.withColumns({local: local_time(F.col(server), offset) for local, server in LOCAL_TIMES.items()})
 
 
 def with_labels(snapshot: DataFrame) -> DataFrame:

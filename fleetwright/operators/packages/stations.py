@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import statuses
 from fleetwright.functions.arithmetic import ceil_div, sum_if
-from fleetwright.functions.clock import local_time
+from fleetwright.functions.clock import clock_offset, local_time
 from fleetwright.functions.rules import fails
 from fleetwright.operators.staffing.demand import rows_per_shift
 from fleetwright.shifts import Shift, Skeleton
@@ -89,7 +89,7 @@ def daily_backlog(packages: DataFrame, first_day: date, last_day: date, overdue_
 
 def _deliveries(snapshot: DataFrame) -> DataFrame:
     """The rows with a station and a local delivery time, whatever their status."""
-    delivered = local_time(F.col("lvl1_delivered_updated_ts"), F.col("venture"))
+    delivered = local_time(F.col("lvl1_delivered_updated_ts"), clock_offset(F.col("venture")))
     rows = snapshot.where(F.col("lvl1_delivered_updated_ts").isNotNull()).select(
         "venture",
         F.col("current_lm_node_name").alias("node"),

@@ -25,7 +25,12 @@ def allocate(load: DataFrame, skeleton: Skeleton, exact: bool = True) -> DataFra
 
     Unless ``exact``, the objective may exceed the least by the cost of one rider on every shift.
     """
-    days = shift_totals(load, skeleton).withColumn("plan", cheapest_capacities(skeleton, exact=exact))
+    return allocate_totals(shift_totals(load, skeleton), skeleton, exact)
+
+
+def allocate_totals(totals: DataFrame, skeleton: Skeleton, exact: bool = True) -> DataFrame:
+    """``allocate`` for days that are already summed up. It needs no shuffle."""
+    days = totals.withColumn("plan", cheapest_capacities(skeleton, exact))
     capacities = [F.col("plan")[position] for position in range(len(skeleton))]
     return days.withColumns(
         {
@@ -36,7 +41,7 @@ def allocate(load: DataFrame, skeleton: Skeleton, exact: bool = True) -> DataFra
     ).drop("plan")
 
 
-def cheapest_capacities(skeleton: Skeleton, only_if: Column | None = None, exact: bool = True) -> Column:
+def cheapest_capacities(skeleton: Skeleton, exact: bool = True) -> Column:
     """On a row of shift totals: the capacities in skeleton order, null if no plan fits."""
     problems = [
         Covering(
@@ -49,7 +54,7 @@ def cheapest_capacities(skeleton: Skeleton, only_if: Column | None = None, exact
         for group in skeleton.linked_groups()
     ]
     feasible = all_of(_is_reachable(shift, skeleton) for shift in skeleton)
-    return solve(skeleton, problems, feasible if only_if is None else only_if & feasible, exact)
+    return solve(skeleton, problems, feasible, exact)
 
 
 def audit_plan(plan: DataFrame, skeleton: Skeleton) -> DataFrame:

@@ -35,21 +35,20 @@ def duty_matrix(shifts: Skeleton) -> np.ndarray:
     return np.array([[int(stretch.start in shift.hours) for shift in shifts] for stretch in shifts.stretches()])
 
 
-def solve(skeleton: Skeleton, problems: Sequence[Covering], wanted: Column, exact: bool = True) -> Column:
-    """The capacities of all groups as one array in skeleton order, null where not ``wanted``.
+def solve(skeleton: Skeleton, problems: Sequence[Covering], feasible: Column, exact: bool = True) -> Column:
+    """The capacities of all groups as one array in skeleton order, null on days that aren't ``feasible``.
 
-    ``wanted`` must leave out the days that have no plan. Unless ``exact``, a plan may cost up to one
-    rider per shift more than the cheapest.
+    Unless ``exact``, a plan may cost up to one rider per shift more than the cheapest.
     """
-    plan = F.concat(*(_solve_group(problem, wanted, exact) for problem in problems))
+    plan = F.concat(*(_solve_group(problem, feasible, exact) for problem in problems))
     solved_order = [skeleton.shifts.index(shift) for problem in problems for shift in problem.shifts]
     if solved_order != sorted(solved_order):
         placed = F.arrays_zip(F.lit(solved_order).alias("position"), plan.alias("capacity"))
         plan = F.sort_array(placed)["capacity"]
-    return F.when(wanted, plan)
+    return F.when(feasible, plan)
 
 
-def _solve_group(problem: Covering, wanted: Column, exact: bool) -> Column:
+def _solve_group(problem: Covering, feasible: Column, exact: bool) -> Column:
     """Use the simplest method that is exact for the group's shape."""
     # Supply comes in multiples of each row's common divisor. Dividing it out tightens all bounds.
     divisors = np.gcd.reduce(problem.supply, axis=1)
@@ -60,5 +59,5 @@ def _solve_group(problem: Covering, wanted: Column, exact: bool) -> Column:
     if enumeration.is_narrow(supply, problem.cost):
         return enumeration.cheapest_plan(supply, problem.cost, demand, problem.limit)
     search = branching.plan_udf(supply, problem.cost, duty_matrix(problem.shifts), exact)
-    # Spark calls a UDF for all rows, whatever condition surrounds it, so unwanted days go in as null.
-    return search(F.when(wanted, F.array(*demand, *problem.limit)))
+    # Spark calls a UDF for all rows, whatever condition surrounds it, so the other days go in as null.
+    return search(F.when(feasible, F.array(*demand, *problem.limit)))

@@ -8,34 +8,27 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.arithmetic import total, weighted_total
+from fleetwright.functions.arithmetic import total
 from fleetwright.operators.staffing.demand import greatest_need, summed_need
-from fleetwright.operators.staffing.hourly import fewest_paid_hours
-from fleetwright.operators.staffing.skeletons import NamedSkeleton
+from fleetwright.operators.staffing.hourly import staff_fewest_paid_hours
+from fleetwright.operators.staffing.skeletons import NamedSkeleton, for_each_skeleton
 from fleetwright.shifts import HOURS_PER_DAY, InvalidSkeleton, Shift
+from fleetwright.sources.scratch import materialize
 
-COSTS = "array<struct<skeleton: string, paid_hours: bigint, uncovered_need: bigint>>"
 
+def skeleton_costs(needs: DataFrame, validated: DataFrame) -> DataFrame:
+    """Per warehouse and accepted skeleton: the fewest paid hours with no shift hour short, and the need left out."""
+    all_hours = range(HOURS_PER_DAY)
+    days = materialize(needs.select("warehouse", "needs", summed_need(all_hours).alias("total_need")), "hourly-needs")
 
-def skeleton_costs(needs: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
-    """Per warehouse and skeleton: the fewest paid hours with no shift hour short, and the need left out."""
-    plans = {f"plan_{number}": named for number, named in enumerate(skeletons)}
-    days = needs.select(
-        "warehouse",
-        "needs",
-        summed_need(range(HOURS_PER_DAY)).alias("total_need"),
-        *(fewest_paid_hours(named.skeleton).alias(plan) for plan, named in plans.items()),
-    )
-
-    def cost(plan: str, named: NamedSkeleton) -> Column:
-        lengths = [shift.length for shift in named.skeleton]
-        paid = weighted_total(lengths, [F.col(plan)[position] for position in range(len(lengths))])
-        uncovered = summed_need(sorted(set(range(HOURS_PER_DAY)) - set(named.skeleton.hours)))
-        return F.struct(F.lit(named.name), paid, uncovered)
+    def daily_costs(named: NamedSkeleton) -> DataFrame:
+        uncovered = summed_need(hour for hour in all_hours if hour not in named.skeleton.hours)
+        planned = staff_fewest_paid_hours(days, named.skeleton)
+        costs = "paid_hours", uncovered.alias("uncovered_need"), "total_need"
+        return planned.select("warehouse", F.lit(named.name).alias("skeleton"), *costs)
 
-    costs = F.array(*(cost(plan, named) for plan, named in plans.items())).cast(COSTS)
     return (
-        days.select("warehouse", "total_need", F.inline(costs))
+        for_each_skeleton(validated, daily_costs)
         .groupBy("warehouse", "skeleton")
         .agg(*(F.sum(name).alias(name) for name in ("paid_hours", "uncovered_need", "total_need")))
     )

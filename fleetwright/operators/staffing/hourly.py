@@ -52,16 +52,17 @@ def staff_fewest_riders(needs: DataFrame, skeleton: Skeleton) -> DataFrame:
 
 
 def staff_fewest_paid_hours(needs: DataFrame, skeleton: Skeleton) -> DataFrame:
-    """Each day with one capacity column per shift and the least possible ``paid_hours``."""
+    """Add one capacity column per shift and the least possible ``paid_hours``."""
     capacities = [F.col("plan")[position] for position in range(len(skeleton))]
-    return needs.withColumn("plan", fewest_paid_hours(skeleton)).select(
-        *DAY,
-        *(capacity.alias(name) for capacity, name in zip(capacities, skeleton.capacity_columns)),
-        weighted_total([shift.length for shift in skeleton], capacities).alias("paid_hours"),
+    paid_hours = weighted_total([shift.length for shift in skeleton], capacities)
+    return (
+        needs.withColumn("plan", _fewest_paid_hours(skeleton))
+        .withColumns({**dict(zip(skeleton.capacity_columns, capacities)), "paid_hours": paid_hours})
+        .drop("plan")
     )
 
 
-def fewest_paid_hours(skeleton: Skeleton) -> Column:
+def _fewest_paid_hours(skeleton: Skeleton) -> Column:
     """The capacities, in skeleton order, that cover every shift hour with the fewest rider-hours."""
     problems = [
         Covering(

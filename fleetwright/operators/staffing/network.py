@@ -1,32 +1,37 @@
-"""Allocate under several skeletons in one pass over the forecast."""
+"""Allocate under the skeletons that planners entered. The forecast is summed up once for all of them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.rules import first_match
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.forecast.riders import DAY, warehouse_cities
-from fleetwright.operators.staffing.allocation import cheapest_capacities
+from fleetwright.operators.staffing.allocation import allocate_totals
 from fleetwright.operators.staffing.demand import shift_totals
-from fleetwright.operators.staffing.skeletons import NamedSkeleton
+from fleetwright.operators.staffing.skeletons import NamedSkeleton, accepted_shifts, for_each_skeleton
+from fleetwright.sources.scratch import materialize
 
-PLANS = "array<struct<skeleton: string, shift_no: array<int>, weight: array<int>, capacity: array<bigint>>>"
 
+def allocate_under_each(load: DataFrame, validated: DataFrame) -> DataFrame:
+    """One row per day, accepted skeleton and shift, with ``capacity`` and the plan's ``objective``."""
+    totals = materialize(shift_totals(load, accepted_shifts(validated)), "shift-totals")
+    return for_each_skeleton(validated, lambda named: _plan_rows(totals, named, DAY))
 
-def allocate_under_each(load: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
-    """One row per day, skeleton and shift, with ``capacity`` and the plan's ``objective``."""
-    return _plan_rows(_totals(load, skeletons), skeletons, lambda name: F.lit(True), DAY)
 
-
-def allocate_as_assigned(load: DataFrame, assignments: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
+def allocate_as_assigned(load: DataFrame, validated: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row per day and shift, under the skeleton that ``assign_skeletons`` gave the warehouse."""
-    planned = assignments.where(F.col("problem").isNull()).withColumnRenamed("skeleton", "assigned")
-    days = lookup_join(_totals(load, skeletons), planned, ["warehouse"])
-    return _plan_rows(days, skeletons, lambda name: F.col("assigned") == name, (*DAY, "city"))
+    planned = assignments.where(F.col("problem").isNull())
+    totals = lookup_join(shift_totals(load, accepted_shifts(validated)), planned, ["warehouse"])
+    totals = materialize(totals, "shift-totals")
+
+    def plan(named: NamedSkeleton) -> DataFrame:
+        return _plan_rows(totals.where(F.col("skeleton") == named.name), named, (*DAY, "city"))
+
+    return for_each_skeleton(validated, plan)
 
 
 def assign_skeletons(utilization: DataFrame, city_skeletons: DataFrame, validated: DataFrame) -> DataFrame:
@@ -45,28 +50,10 @@ def assign_skeletons(utilization: DataFrame, city_skeletons: DataFrame, validate
     return assigned.select("warehouse", "city", "skeleton", problem.alias("problem"))
 
 
-def _totals(load: DataFrame, skeletons: Sequence[NamedSkeleton]) -> DataFrame:
-    """The shift totals of every shift that one of the skeletons has."""
-    return shift_totals(load, sorted({shift for named in skeletons for shift in named.skeleton}))
-
-
-def _plan_rows(
-    days: DataFrame, skeletons: Sequence[NamedSkeleton], applies: Callable[[str], Column], keep: Sequence[str]
-) -> DataFrame:
-    """One row per day and shift of each skeleton that ``applies`` to the day."""
-
-    def plan(named: NamedSkeleton) -> Column:
-        capacities = cheapest_capacities(named.skeleton, only_if=applies(named.name))
-        fields = F.lit(named.name), F.lit(named.shift_numbers), F.lit(named.skeleton.weights), capacities
-        return F.when(applies(named.name), F.struct(*fields))
-
-    plans = F.array_compact(F.array(*map(plan, skeletons)).cast(PLANS))
-    costs = F.zip_with("weight", "capacity", lambda weight, capacity: weight * capacity)
-    objective = F.aggregate(costs, F.lit(0).cast("long"), lambda so_far, cost: so_far + cost)
-    return (
-        days.select(*keep, plans.alias("plans"))
-        .select(*keep, F.inline_outer("plans"))
-        .withColumn("objective", objective)
-        .select(*keep, "skeleton", "capacity", "objective", F.posexplode("shift_no").alias("at", "shift_no"))
-        .select(*keep, "skeleton", "shift_no", F.get("capacity", "at").alias("capacity"), "objective")
+def _plan_rows(totals: DataFrame, named: NamedSkeleton, keep: Sequence[str]) -> DataFrame:
+    shifts = (
+        F.struct(F.lit(number).alias("shift_no"), F.col(column).alias("capacity"))
+        for number, column in zip(named.shift_numbers, named.skeleton.capacity_columns)
     )
+    plan = allocate_totals(totals, named.skeleton)
+    return plan.select(*keep, F.lit(named.name).alias("skeleton"), F.inline(F.array(*shifts)), "objective")

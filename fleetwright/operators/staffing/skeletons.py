@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.arithmetic import excess
 from fleetwright.functions.rules import first_match
 from fleetwright.functions.text import whole_text
-from fleetwright.shifts import LAST_HOUR, TYPED_HOURS, Skeleton
+from fleetwright.shifts import LAST_HOUR, TYPED_HOURS, Shift, Skeleton
 from fleetwright.sources.scratch import materialize
 
 SKELETONS_PER_PASS = 12
@@ -24,6 +25,10 @@ class NamedSkeleton(NamedTuple):
     skeleton: Skeleton
 
 
+# Gives a result its columns when there is no accepted skeleton to plan.
+_STAND_IN = NamedSkeleton("", [1], Skeleton([(0, LAST_HOUR)]))
+
+
 def validate_skeletons(typed: DataFrame) -> DataFrame:
     """Each typed shift with its hours, its ``problem`` if any, and whether its skeleton is ``accepted``."""
     start, end = F.col("start_hour"), F.col("end_hour")
@@ -54,6 +59,12 @@ def validate_skeletons(typed: DataFrame) -> DataFrame:
     )
 
 
+def accepted_shifts(validated: DataFrame) -> list[Shift]:
+    """The different shifts of all accepted skeletons, of which there can be 300."""
+    hours = validated.where("accepted").select("start_hour", "end_hour").distinct()
+    return sorted(Shift(start, end) for start, end in hours.collect())
+
+
 def accepted_skeletons(validated: DataFrame) -> Iterator[NamedSkeleton]:
     """The accepted skeletons as planning parameters, by name. Each has at most 300 shifts."""
     shifts = F.sort_array(F.collect_list(F.struct("shift_no", "start_hour", "end_hour")))
@@ -63,19 +74,20 @@ def accepted_skeletons(validated: DataFrame) -> Iterator[NamedSkeleton]:
         yield NamedSkeleton(name, [row.shift_no for row in rows], hours)
 
 
-def under_accepted_skeletons(
-    validated: DataFrame, plan: Callable[[Sequence[NamedSkeleton]], DataFrame]
-) -> DataFrame:
-    """The rows of ``plan`` for all accepted skeletons, however many there are.
+def for_each_skeleton(validated: DataFrame, plan: Callable[[NamedSkeleton], DataFrame]) -> DataFrame:
+    """The rows that ``plan`` gives for each accepted skeleton, however many there are.
 
-    Each skeleton adds expressions to the query, so only ``SKELETONS_PER_PASS`` are held and planned at
-    a time. Further passes are saved as they finish.
+    Each skeleton adds a branch to the query, so only ``SKELETONS_PER_PASS`` are held and planned at a
+    time. Further passes are saved as they finish.
     """
-    passes = batched(accepted_skeletons(validated), SKELETONS_PER_PASS)
-    rows = plan(next(passes, ()))
-    for skeletons in passes:
-        rows = rows.unionByName(materialize(plan(skeletons), "skeleton-pass"))
-    return rows
+    passes = (
+        reduce(DataFrame.unionByName, map(plan, skeletons))
+        for skeletons in batched(accepted_skeletons(validated), SKELETONS_PER_PASS)
+    )
+    first = next(passes, None)
+    if first is None:
+        return plan(_STAND_IN).limit(0)
+    return reduce(DataFrame.unionByName, (materialize(rows, "skeleton-pass") for rows in passes), first)
 
 
 def shift_overlap(validated: DataFrame) -> DataFrame:

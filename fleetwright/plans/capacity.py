@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -16,14 +15,14 @@ from fleetwright.functions.text import folder_label
 from fleetwright.operators.forecast.riders import DAY, rider_load, sound_forecast
 from fleetwright.operators.staffing import network
 from fleetwright.operators.staffing.allocation import allocate, audit_plan
-from fleetwright.operators.staffing.skeletons import under_accepted_skeletons, validate_skeletons
+from fleetwright.operators.staffing.skeletons import validate_skeletons
 from fleetwright.operators.staffing.views import detail_view, summary_view
 from fleetwright.shifts import ShiftLike, Skeleton
 from fleetwright.sources import files
 from fleetwright.sources.outputs import replace_parquet
 from fleetwright.sources.partitioned_table import PartitionedTable, ResumableTable
 from fleetwright.sources.planning_inputs import read_forecast, read_utilization
-from fleetwright.sources.scratch import cached
+from fleetwright.sources.scratch import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -119,8 +118,7 @@ def plan_every_skeleton(
     Planners' names are free text and may not fit a folder, so the files keep them in ``skeleton_name``.
     """
     validated = validate_skeletons(typed_skeletons)
-    load = rider_load(forecast, utilization, buffer)
-    plans = under_accepted_skeletons(validated, partial(network.allocate_under_each, load))
+    plans = network.allocate_under_each(rider_load(forecast, utilization, buffer), validated)
     labelled = plans.withColumns({"skeleton": folder_label(F.col("skeleton")), "skeleton_name": F.col("skeleton")})
     saved = replace_parquet(labelled, output_dir, "plans", partition_by="skeleton")
     rejected = validated.where(F.col("problem").isNotNull()).select("skeleton", "shift_no", "problem")
@@ -139,14 +137,13 @@ def plan_by_city(
     buffer: float = 1.0,
 ) -> SavedCityPlan:
     """Plan each warehouse under its city's skeleton, and list those that have demand but no valid one."""
-    validated = validate_skeletons(typed_skeletons)
-    in_use = validated.join(city_skeletons, "skeleton", "left_semi")
-    load = rider_load(forecast, utilization, buffer)
-    with cached(network.assign_skeletons(utilization, city_skeletons, validated)) as assignments:
-        plan = under_accepted_skeletons(in_use, partial(network.allocate_as_assigned, load, assignments))
-        with_demand = sound_forecast(forecast).select("warehouse").distinct()
-        unplanned = assignments.where(F.col("problem").isNotNull()).join(with_demand, "warehouse", "left_semi")
-        return SavedCityPlan(
-            replace_parquet(plan, output_dir, "city_plan"),
-            replace_parquet(unplanned, output_dir, "unplanned_warehouses"),
-        )
+    in_use = typed_skeletons.join(city_skeletons, "skeleton", "left_semi")
+    validated = materialize(validate_skeletons(in_use), "skeletons")
+    assignments = materialize(network.assign_skeletons(utilization, city_skeletons, validated), "assignments")
+    plan = network.allocate_as_assigned(rider_load(forecast, utilization, buffer), validated, assignments)
+    with_demand = sound_forecast(forecast).select("warehouse").distinct()
+    unplanned = assignments.where(F.col("problem").isNotNull()).join(with_demand, "warehouse", "left_semi")
+    return SavedCityPlan(
+        replace_parquet(plan, output_dir, "city_plan"),
+        replace_parquet(unplanned, output_dir, "unplanned_warehouses"),
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -11,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwright.functions.arithmetic import any_of
-from fleetwright.operators.packages.histories import EVENT, event_log, incomplete_events
+from fleetwright.operators.packages.histories import EVENT, in_dumps, incomplete_events, merge_into_log
 from fleetwright.operators.packages.snapshots import PACKAGE_STATE, advance_state
 from fleetwright.sources import files, schemas
 from fleetwright.sources.keyed_table import KeyedTable
@@ -64,9 +62,9 @@ def merge_new_dumps(events: DataFrame, output_dir: str, dumps_per_step: int = 1)
     names = {Dump(ds, hh): " ".join([ds, hh, *sources]) for ds, hh, sources in dumps.collect()}
     merged = {name for batch in log.applied_batches() for name in batch.split(",")}
     for step in batched(sorted(dump for dump, name in names.items() if name not in merged), dumps_per_step):
-        arrived, batch = _in_dumps(events, step), ",".join(names[dump] for dump in step)
-        quarantine.upsert(incomplete_events(arrived))
-        log.replace(event_log(arrived, log.read()), batch)
+        batch = ",".join(names[dump] for dump in step)
+        quarantine.upsert(incomplete_events(in_dumps(events, step)))
+        log.replace(merge_into_log(log.read(), events, step), batch)
         logger.info("merged dumps %s into %s", batch, log.path)
     return EventLog(log.read(), quarantine.read())
 
@@ -86,7 +84,3 @@ def apply_new_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
         state.replace(advance_state(state.read(), snapshots, ds), ds)
         logger.info("applied snapshot %s to %s", ds, path)
     return state.read()
-
-
-def _in_dumps(events: DataFrame, dumps: Sequence[Dump]) -> DataFrame:
-    return events.where(any_of((F.col("ds") == dump.ds) & (F.col("hh") == dump.hh) for dump in dumps))

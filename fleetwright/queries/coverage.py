@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from fleetwright.operators.staffing import buffers, coverage, design, hourly
 from fleetwright.operators.staffing.demand import hourly_needs, shift_totals
 from fleetwright.operators.staffing.fleet import share_fleet
 from fleetwright.operators.staffing.overnight import staff_across_midnight
-from fleetwright.operators.staffing.skeletons import under_accepted_skeletons, validate_skeletons
+from fleetwright.operators.staffing.skeletons import validate_skeletons
 from fleetwright.operators.staffing.views import shift_view
 from fleetwright.queries.defaults import ALL_DAY, BACK_TO_BACK
 from fleetwright.shifts import HOURS_PER_DAY, Shift, Skeleton
@@ -86,8 +85,7 @@ def fleet_limited_allocation(
 
 def skeleton_choice(spark: SparkSession, data_dir: str, uncovered_percent: int = 10) -> DataFrame:
     """What each valid skeleton would cost each warehouse, and the cheapest that covers enough demand."""
-    validated = validate_skeletons(SKELETONS.read(spark, data_dir))
-    costs = under_accepted_skeletons(validated, partial(design.skeleton_costs, _needs(spark, data_dir)))
+    costs = design.skeleton_costs(_needs(spark, data_dir), validate_skeletons(SKELETONS.read(spark, data_dir)))
     return design.choose_skeletons(costs, uncovered_percent)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwright.functions import statuses
-from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, hour_start, local_time
+from fleetwright.functions.clock import MINUTES_BEHIND_SERVER, clock_offset, hour_start, local_time
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.packages import transit
 from fleetwright.operators.packages.extract import admitted_packages, ends_in
@@ -66,7 +66,7 @@ def hourly_outcomes(history: DataFrame, output_dir: str) -> StreamJob:
             return
         increments = new_events.select(
             "venture",
-            hour_start(local_time(F.col("create_at"), F.col("venture"))).alias("hour_start"),
+            hour_start(local_time(F.col("create_at"), clock_offset(F.col("venture")))).alias("hour_start"),
             (F.col("action") == statuses.DELIVERED).cast("long").alias("delivered"),
             (F.col("action") == statuses.DELIVERY_FAILED).cast("long").alias("failed"),
             F.lit(True).alias("changed"),
