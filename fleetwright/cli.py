@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from fleetwright.plans import capacity, weekly
@@ -38,17 +40,28 @@ QUERY_MODULES = (
     predictions,
 )
 
+# How ``--set`` reads a value, by the type of the default that it replaces.
+SETTING_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Unusable arguments and missing inputs end with a message and exit status 2."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("fleetwright").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
     except ValueError as refusal:
         parser.error(str(refusal))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"no input at {error.getMessageParameters()['path']}")
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules, by name."""
     return {
         name: function
         for module in QUERY_MODULES
@@ -61,7 +74,9 @@ def _plan(arguments: Namespace) -> None:
     """Find the cheapest riders per shift for every warehouse and date."""
     skeleton = Skeleton(arguments.shift)
     inputs = arguments.forecast, arguments.utilization
-    saved = capacity.plan_capacity(build_session(), *inputs, arguments.output, skeleton, arguments.buffer)
+    saved = capacity.plan_capacity(
+        build_session(), *inputs, arguments.output, skeleton, arguments.buffer, arguments.every_hour
+    )
     if arguments.csv:
         replace_csv(saved.summary.orderBy("Date", "EW"), arguments.output, "summary_csv")
     unplanned = saved.summary.where("objective IS NULL").count()
@@ -89,20 +104,7 @@ def _backfill(arguments: Namespace) -> None:
 def _query(arguments: Namespace) -> None:
     """Run a ready-made query. With an output folder its result is saved there, otherwise shown."""
     query = available_queries()[arguments.name]
-    parameters = inspect.signature(query).parameters
-    options = {"output_dir": arguments.output} if "output_dir" in parameters else {}
-    as_of, shifts = arguments.as_of, arguments.shift
-    settings = {
-        "--as-of": as_of and {"as_of": as_of, "as_of_dates": [as_of], "week": ReportingWeek.as_of(as_of)},
-        "--shift": shifts and {"skeleton": Skeleton(shifts)},
-        "--buffer": arguments.buffer is not None and {"buffer": arguments.buffer},
-    }
-    for flag, forms in settings.items():
-        if forms:
-            accepted = {name: value for name, value in forms.items() if name in parameters}
-            if not accepted:
-                raise ValueError(f"{arguments.name} takes no {flag}")
-            options |= accepted
+    options = _query_options(query, arguments)
     result = query(build_session(), arguments.data, **options)
     if arguments.output:
         print(f"{replace_parquet(result, arguments.output, arguments.name).count()} rows saved")
@@ -110,6 +112,32 @@ def _query(arguments: Namespace) -> None:
         result.show()
 
 
+def _query_options(query: Callable[..., DataFrame], arguments: Namespace) -> dict[str, object]:
+    """The flags as keyword arguments of ``query``. A flag that it has no use for is refused."""
+    parameters = inspect.signature(query).parameters
+    options = {"output_dir": arguments.output} if "output_dir" in parameters else {}
+
+    def offer(flag: str, **forms: object) -> None:
+        accepted = {name: value for name, value in forms.items() if name in parameters}
+        if not accepted:
+            raise ValueError(f"{query.__name__} takes no {flag}")
+        options.update(accepted)
+
+    if day := arguments.as_of:
+        offer("--as-of", as_of=day, as_of_dates=[day], week=ReportingWeek.as_of(day))
+    if arguments.shift:
+        offer("--shift", skeleton=Skeleton(arguments.shift))
+    if arguments.buffer is not None:
+        offer("--buffer", buffer=arguments.buffer)
+    for setting in arguments.set:
+        name, _, text = setting.partition("=")
+        settable = [known for known, parameter in parameters.items() if type(parameter.default) in SETTING_READERS]
+        if name not in settable:
+            raise ValueError(f"{query.__name__} has no setting {name}; it has: {', '.join(settable) or 'none'}")
+        options[name] = SETTING_READERS[type(parameters[name].default)](text)
+    return options
+
+
 def _list(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in available_queries().items():
@@ -122,6 +150,7 @@ def _parser() -> ArgumentParser:
     data = {"required": True, "help": "folder with the input tables"}
     output = {"required": True, "help": "folder for the results"}
     shift = {"action": "append", "metavar": "FIRST,LAST", "help": "a shift's hours, both worked; repeatable"}
+    buffer = {"type": float, "help": "0.9 keeps a tenth of productivity in reserve"}
     as_of = {"type": date.fromisoformat, "metavar": "DATE", "help": "a day of the week after the reported one"}
 
     def command(name: str, run: Callable[[Namespace], None]) -> ArgumentParser:
@@ -134,7 +163,8 @@ def _parser() -> ArgumentParser:
     plan.add_argument("--utilization", required=True, help="orders per rider-hour: Parquet, .csv or .tsv")
     plan.add_argument("--output", **output)
     plan.add_argument("--shift", required=True, **shift)
-    plan.add_argument("--buffer", type=float, default=1.0, help="0.9 keeps a tenth of productivity in reserve")
+    plan.add_argument("--buffer", default=1.0, **buffer)
+    plan.add_argument("--every-hour", action="store_true", help="cover each hour, not just each shift's total")
     plan.add_argument("--csv", action="store_true", help="also export the summary as CSV")
 
     extract = command("extract", _extract)
@@ -156,7 +186,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help=output["help"])
     query.add_argument("--as-of", **as_of)
     query.add_argument("--shift", **shift)
-    query.add_argument("--buffer", type=float)
+    query.add_argument("--buffer", **buffer)
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a number or date; repeatable")
 
     command("list", _list)
     return parser

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.functions.arithmetic import excess
 from fleetwright.functions.rules import fails
 from fleetwright.operators.common.joins import lookup_join
-from fleetwright.operators.forecast.riders import SLOT, has_slot, sound_forecast
+from fleetwright.operators.forecast.riders import DAY, SLOT, has_slot, per_hour, sound_forecast
 
 
 def is_valid_revision() -> Column:
@@ -16,6 +17,7 @@ def is_valid_revision() -> Column:
 
 
 def invalid_revisions(revisions: DataFrame) -> DataFrame:
+    """The revisions to quarantine, each once."""
     return revisions.where(fails(is_valid_revision())).distinct()
 
 
@@ -34,6 +36,29 @@ def revised_forecast(forecast: DataFrame, revisions: DataFrame) -> DataFrame:
     return untouched.unionByName(replacements, allowMissingColumns=True)
 
 
+def revision_sizes(forecast: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How much the winning revisions change their hours, by the days of notice with which they were issued.
+
+    ``added_share`` is the added orders over those first forecast for the same hours. Where the notice is
+    too short to plan again, a buffer has to absorb it.
+    """
+    days = sound_forecast(forecast).groupBy(*DAY).agg(per_hour(F.sum, F.col("forecasted_orders")).alias("stated"))
+    before, after = F.zeroifnull(F.get("stated", "forecast_hour")), F.zeroifnull("forecasted_orders")
+    return (
+        winning_revisions(revisions)
+        .join(days, list(DAY), "left")
+        .groupBy(F.datediff("forecast_date", F.col("issued_at").cast("date")).alias("notice_days"))
+        .agg(
+            F.count("*").alias("revised_hours"),
+            F.count_if(F.col("forecasted_orders").isNull()).alias("withdrawn_hours"),
+            F.sum(before).alias("orders_before"),
+            F.sum(excess(after, before)).alias("orders_added"),
+            F.sum(excess(before, after)).alias("orders_removed"),
+        )
+        .withColumn("added_share", F.try_divide("orders_added", "orders_before"))
+    )
+
+
 def arrival_batches(revisions: DataFrame, count: int) -> list[DataFrame]:
     """All revisions in ``count`` consecutive ranges of ``revision_id``, which rises with arrival."""
     least, greatest = revisions.agg(F.min("revision_id"), F.max("revision_id")).first()

@@ -67,6 +67,7 @@ def parse_utilization_sheets(sheets: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The lines to load: their typed values, sheet and line number."""
     return lines.where("accepted").drop("raw_text", "unfit_column", "accepted")
 
 

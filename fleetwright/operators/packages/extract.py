@@ -55,6 +55,7 @@ def admission_tests() -> dict[str, Column]:
 
 
 def admitted_packages(snapshot: DataFrame) -> DataFrame:
+    """The rows that pass all ``admission_tests``."""
     return snapshot.where(all_of(admission_tests().values()))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import labels
 from fleetwright.functions.clock import seconds_between, wall_clock
+from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.common.percentiles import exact_percentiles
 
 # A quantile sketch's position is off by at most one part in this many.
@@ -49,6 +50,32 @@ def success_trend(dated_extracts: DataFrame) -> DataFrame:
     ).drop("delivered")
 
 
+def excess_failures(extract: DataFrame) -> DataFrame:
+    """Per station: its undelivered packages beside the number ``expected`` for the kinds that it handles.
+
+    Raw rates blame small stations for chance, and others for a hard mix. So each package is expected to
+    fail as often as those of its venture, provider and category do, and ``z_score`` gives the excess in
+    standard deviations. Above about 3, chance no longer explains it.
+    """
+    kind = F.struct("venture", "LMSP", "Shipping_Catgegory").alias("kind")
+    packages, rate = F.col("packages"), F.col("rate")
+    handled = extract.groupBy(kind, F.col("current_lm_node_name").alias("node")).agg(
+        F.count("*").alias("packages"), F.count_if(F.col("Delivered_Packages") == 0).alias("undelivered")
+    )
+    rates = handled.groupBy("kind").agg((F.sum("undelivered") / F.sum(packages)).alias("rate"))
+    expected, variance = F.sum(packages * rate), F.sum(packages * rate * (1 - rate))
+    return (
+        lookup_join(handled, rates, ["kind"])
+        .groupBy("kind.venture", "node")
+        .agg(
+            F.sum(packages).alias("packages"),
+            F.sum("undelivered").alias("undelivered"),
+            expected.alias("expected"),
+            F.try_divide(F.sum("undelivered") - expected, F.sqrt(variance)).alias("z_score"),
+        )
+    )
+
+
 def worst_couriers(extract: DataFrame, places: int) -> DataFrame:
     """Per station, the couriers with the most undelivered packages. Spark cuts to ``places`` before the shuffle."""
     couriers = (

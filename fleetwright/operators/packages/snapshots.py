@@ -34,6 +34,7 @@ def snapshot_of(daily_copies: DataFrame, ds: str) -> DataFrame:
 
 
 def is_after_migration() -> Column:
+    """Whether the package was created after the system change."""
     return F.col("is_pre_apollo") == 0
 
 

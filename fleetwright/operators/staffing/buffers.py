@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.arithmetic import all_of, ceil_div, excess, sum_if, total
+from fleetwright.functions.arithmetic import all_of, ceil_div, sum_if, total
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.forecast.riders import DAY, riders_at
+from fleetwright.operators.staffing.coverage import hourly_shortfalls
 from fleetwright.operators.staffing.demand import greatest_need, in_shift, need_by_hour
 from fleetwright.shifts import Skeleton
 
@@ -17,9 +18,7 @@ from fleetwright.shifts import Skeleton
 def buffer_scenarios(load: DataFrame, skeleton: Skeleton, percents: Iterable[int]) -> DataFrame:
     """Per warehouse and buffer: the riders booked, and the short hours and shortfall that remain."""
     days = load.groupBy(*DAY).agg(need_by_hour(skeleton.hours), _plans(skeleton, map(F.lit, percents)))
-    shortfalls = [
-        excess(F.col("needs")[hour], F.col(shift.capacity_column)) for shift in skeleton for hour in shift.hours
-    ]
+    shortfalls = hourly_shortfalls(skeleton)
     return (
         days.select("warehouse", "needs", F.inline("plans"))
         .groupBy("warehouse", "buffer_percent")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.arithmetic import ceil_div, excess, total
 from fleetwright.functions.rules import first_match
 from fleetwright.operators.common.joins import lookup_join
-from fleetwright.operators.forecast.riders import SLOT
+from fleetwright.operators.forecast.riders import DAY, SLOT
 from fleetwright.operators.staffing.demand import in_shift, summed_need
 from fleetwright.shifts import HOURS_PER_DAY, Shift, Skeleton
 
@@ -22,6 +22,12 @@ def ordinary_capacity(shift: Shift) -> Column:
     return ceil_div(summed_need(shift.hours), shift.length)
 
 
+def hourly_shortfalls(skeleton: Skeleton) -> list[Column]:
+    """On a row of hourly needs and capacities: the riders that each shift hour lacks."""
+    needs = F.col("needs")
+    return [excess(needs[hour], F.col(shift.capacity_column)) for shift in skeleton for hour in shift.hours]
+
+
 def hourly_coverage(needs: DataFrame, skeleton: Skeleton) -> DataFrame:
     """All 24 hours of each day, with need and supply, and the riders that are short or idle."""
     skeleton.require_disjoint()
@@ -61,6 +67,21 @@ def undersupply_spells(coverage: DataFrame) -> DataFrame:
     )
 
 
+def backtest(expected_needs: DataFrame, needs: DataFrame, skeleton: Skeleton) -> DataFrame:
+    """Per warehouse: how the plan made from ``expected_needs`` meets ``needs``, and how one made in hindsight does.
+
+    Only days that both have are compared.
+    """
+    skeleton.require_disjoint()
+    capacities = {shift.capacity_column: ordinary_capacity(shift) for shift in skeleton}
+    outcome = {"rider_shifts": total(map(F.col, capacities)), "shortfall": total(hourly_shortfalls(skeleton))}
+    hindsight = {f"hindsight_{name}": figure for name, figure in outcome.items()}
+    plans = expected_needs.withColumns(capacities).drop("needs")
+    days = needs.join(plans, list(DAY)).withColumns(outcome).withColumns(capacities).withColumns(hindsight)
+    sums = (F.sum(name).alias(name) for name in [*outcome, *hindsight])
+    return days.groupBy("warehouse").agg(F.count("*").alias("days"), *sums)
+
+
 def city_rollup(totals: DataFrame, cities: DataFrame, skeleton: Skeleton) -> DataFrame:
     """The ordinary plan's riders and utilization by city and date, by city, by date and overall."""
     skeleton.require_disjoint()

@@ -17,6 +17,7 @@ from fleetwright.shifts import HOURS_PER_DAY, Shift
 
 
 def in_shift(shift: Shift) -> Column:
+    """Whether the row's hour is one of the shift's."""
     return F.col("forecast_hour").between(shift.start, shift.end)
 
 
@@ -30,9 +31,9 @@ def hours_seen() -> Column:
     return F.expr("bit_or(shiftleft(1, forecast_hour))")
 
 
-def shift_totals(load: DataFrame, shifts: Iterable[Shift]) -> DataFrame:
+def shift_totals(load: DataFrame, shifts: Iterable[Shift], *other_aggregates: Column) -> DataFrame:
     """Per day: each shift's summed riders (demand), its most riders of one pair (peak), and ``hours_seen``."""
-    measures = [hours_seen().alias("hours_seen")]
+    measures = [hours_seen().alias("hours_seen"), *other_aggregates]
     riders = all_riders()
     for shift in shifts:
         inside = in_shift(shift)
@@ -74,12 +75,14 @@ def summed_need(hours: Iterable[int]) -> Column:
     return total(needs[hour] for hour in hours)
 
 
-def needs_during(shift: Shift, needs: Column | str = "needs") -> Column:
-    return F.slice(needs, shift.start + 1, shift.length)
+def needs_during(shift: Shift) -> Column:
+    """The part of ``needs`` that lies in the shift."""
+    return F.slice("needs", shift.start + 1, shift.length)
 
 
-def greatest_need(shift: Shift, needs: Column | str = "needs") -> Column:
-    return F.array_max(needs_during(shift, needs))
+def greatest_need(shift: Shift) -> Column:
+    """The need of the shift's busiest hour."""
+    return F.array_max(needs_during(shift))
 
 
 def rows_per_shift(

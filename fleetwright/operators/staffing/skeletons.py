@@ -20,6 +20,8 @@ SKELETONS_PER_PASS = 12
 
 
 class NamedSkeleton(NamedTuple):
+    """An accepted skeleton, with the name and shift numbers that its planner gave it."""
+
     name: str
     shift_numbers: list[int]
     skeleton: Skeleton

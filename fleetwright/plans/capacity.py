@@ -15,6 +15,8 @@ from fleetwright.functions.text import folder_label
 from fleetwright.operators.forecast.riders import DAY, rider_load, sound_forecast
 from fleetwright.operators.staffing import network
 from fleetwright.operators.staffing.allocation import allocate, audit_plan
+from fleetwright.operators.staffing.demand import need_by_hour, shift_totals
+from fleetwright.operators.staffing.hourly import staff_fewest_paid_hours
 from fleetwright.operators.staffing.skeletons import validate_skeletons
 from fleetwright.operators.staffing.views import detail_view, summary_view
 from fleetwright.shifts import ShiftLike, Skeleton
@@ -30,17 +32,23 @@ DATES_PER_STEP = 14
 
 
 class SavedPlan(NamedTuple):
+    """The results of a planning run, as saved."""
+
     summary: DataFrame
     details: DataFrame
     infeasible: DataFrame
 
 
 class SavedSkeletonPlans(NamedTuple):
+    """The plans under all accepted skeletons, and the shifts that got the others rejected."""
+
     plans: DataFrame
     rejected_skeletons: DataFrame
 
 
 class SavedCityPlan(NamedTuple):
+    """The network's plan, and the warehouses that it leaves out."""
+
     plan: DataFrame
     unplanned_warehouses: DataFrame
 
@@ -52,16 +60,20 @@ def plan_capacity(
     output_dir: str,
     shifts: Iterable[ShiftLike],
     buffer: float = 1.0,
+    every_hour: bool = False,
 ) -> SavedPlan:
     """Find the cheapest riders per shift for every warehouse day, and replace three results.
 
     ``summary`` has one row per day. ``details`` has the hours, in one folder per date. ``infeasible``
     lists the shifts that leave a day without a plan. Invalid shifts, an invalid buffer and missing
     input columns raise an error before anything is written.
+
+    With ``every_hour``, no single shift hour may be short either, and the objective is the paid hours.
     """
     skeleton = Skeleton(shifts)
     forecast, utilization = read_forecast(spark, forecast_path), read_utilization(spark, utilization_path)
-    with cached(allocate(rider_load(forecast, utilization, buffer), skeleton)) as plan:
+    staff = _cover_every_hour if every_hour else allocate
+    with cached(staff(rider_load(forecast, utilization, buffer), skeleton)) as plan:
         summary = summary_view(plan, skeleton).orderBy("Date", "EW")
         details = detail_view(forecast, utilization, plan, skeleton, buffer)
         unreachable = audit_plan(plan.where(F.col("objective").isNull()), skeleton).where(~F.col("reachable"))
@@ -147,3 +159,8 @@ def plan_by_city(
         replace_parquet(plan, output_dir, "city_plan"),
         replace_parquet(unplanned, output_dir, "unplanned_warehouses"),
     )
+
+
+def _cover_every_hour(load: DataFrame, skeleton: Skeleton) -> DataFrame:
+    days = shift_totals(load, skeleton, need_by_hour(skeleton.hours))
+    return staff_fewest_paid_hours(days, skeleton).withColumnRenamed("paid_hours", "objective")

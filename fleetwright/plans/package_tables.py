@@ -30,6 +30,8 @@ EVENT_LOG = """
 
 
 class EventLog(NamedTuple):
+    """The stored events, and the rows that were too incomplete to be one."""
+
     events: DataFrame
     quarantined: DataFrame
 

@@ -22,11 +22,15 @@ LINE = ("sheet_id", "line_no")
 
 
 class LoadedSheets(NamedTuple):
+    """What the typed table and its quarantine hold after a load."""
+
     accepted: DataFrame
     quarantined: DataFrame
 
 
 class SavedSheetPlan(NamedTuple):
+    """The saved summary, and the forecast warehouses that have no productivity."""
+
     summary: DataFrame
     lost_warehouses: DataFrame
 

@@ -35,6 +35,11 @@ def success_rate_trend(
     return reports.success_trend(reduce(DataFrame.unionByName, extracts))
 
 
+def station_excess_failures(spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK) -> DataFrame:
+    """Which stations failed more deliveries in the week than their size and mix of packages explain."""
+    return reports.excess_failures(_extract(spark, data_dir, week))
+
+
 def courier_failure_ranking(
     spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK, places: int = 3
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from fleetwright.queries.weekly_extract_sql import (
 
 
 def cleaned(column: str) -> str:
+    """A status without surrounding spaces and with A-Z in lower case."""
     return f"translate(trim({column}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
@@ -37,6 +38,17 @@ SUCCESS_RATE_TREND = f"""
     GROUP BY ALL
 """
 
+EXCESS_FAILURES = f"""
+    SELECT venture, current_lm_node_name AS node, count(*) AS packages,
+           count(*) FILTER (Delivered_Packages = 0) AS undelivered, fsum(rate) AS expected,
+           (undelivered - expected) / nullif(sqrt(sum(rate * (1 - rate))), 0) AS z_score
+    FROM (
+        SELECT *, avg(1 - Delivered_Packages) OVER (PARTITION BY venture, LMSP, Shipping_Catgegory) AS rate
+        FROM ({WEEKLY_EXTRACT})
+    )
+    GROUP BY venture, node
+"""
+
 WORST_COURIERS = f"""
     SELECT venture, node,
            row_number() OVER (PARTITION BY venture, node ORDER BY undelivered DESC, packages, courier_name)::INT

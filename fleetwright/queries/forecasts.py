@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwright.operators.common.percentiles import exact_percentiles
 from fleetwright.operators.forecast import checks
 from fleetwright.operators.forecast.names import suggest_names
-from fleetwright.operators.forecast.revisions import arrival_batches
+from fleetwright.operators.forecast.revisions import arrival_batches, revision_sizes
 from fleetwright.operators.forecast.riders import rider_load, rider_pairs, riders_at
 from fleetwright.plans.revisions import StoredForecast
 from fleetwright.plans.sheets import load_forecast_sheets, load_utilization_sheets
@@ -74,3 +74,8 @@ def forecast_revision_upsert(
     for batch in arrival_batches(REVISIONS.read(spark, data_dir), batches):
         stored.apply(batch)
     return stored.read()
+
+
+def revision_notice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders revisions add and remove at how short a notice, as evidence for the safety buffer."""
+    return revision_sizes(FORECAST.read(spark, data_dir), REVISIONS.read(spark, data_dir))

@@ -15,6 +15,7 @@ USABLE_TARGETS = """
 
 
 def pairs_of(forecast: str, targets: str = USABLE_TARGETS) -> str:
+    """Each forecast row with each productivity of its warehouse, and the riders that they need."""
     return f"""
         SELECT warehouse, forecast_date, forecast_hour, forecasted_orders, city, productivity,
                ceil(forecasted_orders / productivity)::BIGINT AS riders
@@ -150,7 +151,7 @@ LATEST_SHEET_PRODUCTIVITY = f"""
 """
 
 WINNING_REVISIONS = """
-    SELECT warehouse, forecast_date, forecast_hour, forecasted_orders, revision_id
+    SELECT warehouse, forecast_date, forecast_hour, forecasted_orders, revision_id, issued_at
     FROM forecast_revisions
     WHERE warehouse IS NOT NULL AND forecast_date IS NOT NULL AND forecast_hour BETWEEN 0 AND 23
       AND (forecasted_orders IS NULL OR forecasted_orders >= 0)
@@ -163,5 +164,20 @@ REVISED_FORECAST = f"""
     SELECT *, NULL::BIGINT AS revision_id
     FROM ({SOUND_FORECAST}) ANTI JOIN ({WINNING_REVISIONS}) USING (warehouse, forecast_date, forecast_hour)
     UNION ALL
-    SELECT * FROM ({WINNING_REVISIONS}) WHERE forecasted_orders IS NOT NULL
+    SELECT * EXCLUDE (issued_at) FROM ({WINNING_REVISIONS}) WHERE forecasted_orders IS NOT NULL
+"""
+
+REVISION_SIZES = f"""
+    WITH hours AS (
+        SELECT warehouse, forecast_date, forecast_hour, issued_at, r.forecasted_orders AS revised,
+               coalesce(sum(f.forecasted_orders), 0) AS stated
+        FROM ({WINNING_REVISIONS}) r LEFT JOIN ({SOUND_FORECAST}) f USING (warehouse, forecast_date, forecast_hour)
+        GROUP BY ALL
+    )
+    SELECT (forecast_date - issued_at::DATE)::INT AS notice_days, count(*) AS revised_hours,
+           count(*) - count(revised) AS withdrawn_hours, sum(stated)::BIGINT AS orders_before,
+           sum(greatest(coalesce(revised, 0) - stated, 0))::BIGINT AS orders_added,
+           sum(greatest(stated - coalesce(revised, 0), 0))::BIGINT AS orders_removed,
+           orders_added / nullif(orders_before, 0) AS added_share
+    FROM hours GROUP BY notice_days
 """

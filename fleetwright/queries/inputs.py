@@ -12,6 +12,7 @@ from fleetwright.weeks import ReportingWeek
 
 
 def week_snapshot(spark: SparkSession, data_dir: str, week: ReportingWeek) -> DataFrame:
+    """The packages as they stood at the end of the week."""
     return snapshot_of(SNAPSHOTS.read(spark, data_dir), week.snapshot_ds)
 
 

@@ -5,22 +5,41 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwright.models.deliveries import predict_delivery_hours, score_failure_risk
 from fleetwright.models.demand import predict_demand
 from fleetwright.models.outcomes import delivery_probabilities
 from fleetwright.models.profiles import cluster_profiles, day_profiles
-from fleetwright.queries.defaults import WEEK
+from fleetwright.operators.forecast.riders import SLOT, rider_load
+from fleetwright.operators.staffing.coverage import backtest
+from fleetwright.operators.staffing.demand import hourly_needs
+from fleetwright.queries.defaults import BACK_TO_BACK, WEEK
 from fleetwright.queries.deliveries import status_transitions
-from fleetwright.sources.tables import FORECAST, SNAPSHOTS
+from fleetwright.shifts import Skeleton
+from fleetwright.sources.tables import FORECAST, SNAPSHOTS, planning_inputs
 from fleetwright.weeks import ReportingWeek
 
+LEARN_THROUGH = date(2024, 1, 21)
 
-def demand_forecast_model(spark: SparkSession, data_dir: str, learn_through: date = date(2024, 1, 21)) -> DataFrame:
+
+def demand_forecast_model(spark: SparkSession, data_dir: str, learn_through: date = LEARN_THROUGH) -> DataFrame:
     """Each warehouse's forecast extended by a week from its hourly and weekly pattern."""
     return predict_demand(FORECAST.read(spark, data_dir), learn_through)
 
 
+def demand_model_backtest(
+    spark: SparkSession, data_dir: str, learn_through: date = LEARN_THROUGH, skeleton: Skeleton = BACK_TO_BACK
+) -> DataFrame:
+    """What staffing the next week from the demand model costs in riders and shortage, against hindsight."""
+    forecast, utilization = planning_inputs(spark, data_dir)
+    orders = F.round("predicted_orders").cast("long").alias("forecasted_orders")
+    predicted = predict_demand(forecast, learn_through).select(*SLOT, orders)
+    held_out = forecast.where(F.col("forecast_date") > learn_through)
+    expected, needs = (hourly_needs(rider_load(rows, utilization), skeleton.hours) for rows in (predicted, held_out))
+    return backtest(expected, needs, skeleton)
+
+
 def warehouse_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Warehouses grouped by the shape of their day, so that each group can share one skeleton."""
     return cluster_profiles(day_profiles(FORECAST.read(spark, data_dir)), clusters)

@@ -11,6 +11,7 @@ HISTORY = "SELECT * FROM status_history WHERE ds = '20240122' AND hh = '03'"
 
 
 def local(column: str) -> str:
+    """A server time on the clock of the row's venture."""
     minutes = "MAP {'BD': 120, 'LK': 150, 'MM': 90, 'NP': 135, 'PK': 180}"
     return f"(date_trunc('second', {column}) - to_minutes(({minutes})[venture]))"
 
@@ -112,6 +113,7 @@ def _ended(snapshot_ds: str, dump_ds: str) -> str:
 
 
 def extract_of(week_start: str, snapshot_ds: str, dump_ds: str) -> str:
+    """One week's extract, from the given snapshot and dump."""
     return f"""
         SELECT venture, courier_name, current_lm_node_name, shipping_type, shipping_category AS Shipping_Catgegory,
                fulfillment_type, origin_type, fm_3pl_name AS FMSP, shipping_provider_name AS LMSP,

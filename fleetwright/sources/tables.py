@@ -13,6 +13,8 @@ MICRO_BATCH_BYTES = 64 * 1024**3
 
 @dataclass(frozen=True)
 class InputTable:
+    """A table's name and declared schema."""
+
     name: str
     schema: str
 

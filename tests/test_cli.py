@@ -42,7 +42,11 @@ def test_a_query_takes_other_settings(spark, awkward_dir, output_dir):
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["shift_demand", "--shift", "22,6"], "overnight"), (["planning_grid", "--buffer", "0.9"], "takes no --buffer")],
+    [
+        (["shift_demand", "--shift", "22,6"], "overnight"),
+        (["planning_grid", "--buffer", "0.9"], "takes no --buffer"),
+        (["rider_roster", "--set", "days=5"], "it has: working_days"),
+    ],
 )
 def test_bad_settings_are_explained(awkward_dir, capsys, arguments, message):
     with pytest.raises(SystemExit):
@@ -50,6 +54,17 @@ def test_bad_settings_are_explained(awkward_dir, capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
+def test_numbers_can_be_set_by_name(spark, awkward_dir, output_dir):
+    cli.main(["query", "courier_failure_ranking", "--data", awkward_dir, "--output", output_dir, "--set", "places=1"])
+    assert sorted_rows(spark.read.parquet(f"{output_dir}/courier_failure_ranking").select("place").distinct()) == [(1,)]
+
+
+def test_a_missing_input_is_named(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "planning_grid", "--data", str(tmp_path)])
+    assert f"no input at file:{tmp_path}/order_forecast.parquet" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -1,5 +1,6 @@
 """The models cover the right rows, beat simple baselines on held-out data and never look ahead."""
 
+from collections import defaultdict
 from datetime import date
 from itertools import product
 
@@ -15,9 +16,10 @@ from fleetwright.queries import predictions
 from fleetwright.queries.defaults import WEEK
 from fleetwright.queries.deliveries import status_transitions
 from fleetwright.queries.deliveries_sql import STATUS_TRANSITIONS
-from fleetwright.queries.forecasts_sql import SOUND_FORECAST
+from fleetwright.queries.forecasts_sql import SOUND_FORECAST, USABLE_TARGETS
 from fleetwright.sources.tables import FORECAST, SNAPSHOTS
 from tests.support import assert_matches_sql, frame, grouped, run_sql, sorted_rows
+from tests.test_hourly_staffing import needs_by_day
 
 ENDINGS = {"delivered", "returned_to_shipper"} | {
     f"package_{ending}" for ending in ("closed", "cancelled", "scrapped", "damaged", "lost")
@@ -69,6 +71,21 @@ def test_demand_model_ignores_later_dates(spark, sample_dir):
     )
 
 
+def test_the_backtest_holds_the_models_plan_against_the_later_needs(spark, data_dir):
+    predicted = predictions.demand_forecast_model(spark, data_dir).toArrow().sort_by("forecast_hour")
+    targets = grouped(run_sql(data_dir, USABLE_TARGETS), "warehouse")
+    expected = defaultdict(int)
+    for day, hours in grouped(predicted, "warehouse", "forecast_date").items():
+        if day in needs_by_day(data_dir):
+            orders = np.floor([hour["predicted_orders"] + 0.5 for hour in hours[8:]])
+            foreseen = sum(np.ceil(orders / target["productivity"]) for target in targets[day[:1]]).reshape(2, 8)
+            needs = np.reshape(needs_by_day(data_dir)[day][8:], (2, 8))
+            plans = (np.ceil(basis.mean(axis=1, keepdims=True)) for basis in (foreseen, needs))
+            expected[day[0]] += np.append(1, [(plan.sum(), np.maximum(needs - plan, 0).sum()) for plan in plans])
+    result = sorted_rows(predictions.demand_model_backtest(spark, data_dir))
+    assert result == sorted((warehouse, *figures) for warehouse, figures in expected.items())
+
+
 def test_every_open_package_gets_a_risk(spark, data_dir):
     result = predictions.delivery_failure_model(spark, data_dir)
     assert_matches_sql(

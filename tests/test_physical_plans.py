@@ -103,6 +103,7 @@ def test_hot_units_are_set_apart_to_the_same_transitions(spark, awkward_dir):
         (forecasts.approx_rider_need_quantiles, "forecasted_orders"),
         (coverage.fleet_limited_allocation, "forecasted_orders"),
         (deliveries.lead_time_percentiles, "order_creation_ts"),
+        (deliveries.station_excess_failures, "lm_3pl_name"),
         (audits.snapshot_history_mismatch, "unit_code"),
     ],
 )

@@ -53,6 +53,14 @@ def test_summary_details_and_infeasible_days(spark, tmp_path, output_dir):
     assert sorted_rows(saved.infeasible) == [("B", TUESDAY, 8, 9, 20), ("B", TUESDAY, 9, 10, 20)]
 
 
+def test_covering_every_hour_staffs_for_the_peaks(spark, tmp_path, output_dir):
+    forecast = [("B", MONDAY, 8, 3), ("B", MONDAY, 9, 9), ("B", MONDAY, 11, 2)]
+    saved = run_plan(spark, tmp_path / "data", output_dir, forecast, ["8,9", "9,11"], every_hour=True)
+    assert sorted_rows(saved.summary) == [("B", MONDAY, 7, 2, 20)]
+    assert [row[-3:] for row in sorted_rows(saved.details)] == [(3, 7, None), (9, 7, 2), (None, None, 2), (2, None, 2)]
+    assert saved.infeasible.isEmpty()
+
+
 def test_a_rerun_replaces_all_earlier_outputs(spark, tmp_path, output_dir):
     run_plan(spark, tmp_path / "first", output_dir, [("B", MONDAY, 9, 2)] * 5)
     saved = run_plan(spark, tmp_path / "second", output_dir, [("A", TUESDAY, 8, 4)])

@@ -31,6 +31,7 @@ EXPECTED = {
     forecasts.forecast_sheet_ingest: forecasts_sql.FORECAST_SHEET_LINES,
     forecasts.utilization_sheet_ingest: forecasts_sql.LATEST_SHEET_PRODUCTIVITY,
     forecasts.forecast_revision_upsert: forecasts_sql.REVISED_FORECAST,
+    forecasts.revision_notice_profile: forecasts_sql.REVISION_SIZES,
     allocation.skeleton_validation: allocation_sql.VALIDATED_SKELETONS,
     allocation.shift_overlap: allocation_sql.SHIFT_OVERLAP,
     allocation.shift_demand: allocation_sql.SHIFT_DEMAND,
@@ -65,6 +66,7 @@ EXPECTED = {
     weekly_extract.package_crossborder_join: weekly_extract_sql.ORIGIN_CONFLICTS,
     deliveries.success_rate_rollup: deliveries_sql.SUCCESS_RATE_ROLLUP,
     deliveries.success_rate_trend: deliveries_sql.SUCCESS_RATE_TREND,
+    deliveries.station_excess_failures: deliveries_sql.EXCESS_FAILURES,
     deliveries.courier_failure_ranking: deliveries_sql.WORST_COURIERS,
     deliveries.lead_time_percentiles: deliveries_sql.LEAD_TIME_PERCENTILES,
     deliveries.delivery_promise_rates: deliveries_sql.PROMISE_RATES,
