@@ -62,9 +62,9 @@ def validate_skeletons(typed: DataFrame) -> DataFrame:
 
 
 def accepted_shifts(validated: DataFrame) -> list[Shift]:
-    """The different shifts of all accepted skeletons, of which there can be 300."""
+    """The different shifts that ``for_each_skeleton`` will ask for, of which there can be 300."""
     hours = validated.where("accepted").select("start_hour", "end_hour").distinct()
-    return sorted(Shift(start, end) for start, end in hours.collect())
+    return sorted(Shift(start, end) for start, end in hours.collect()) or list(_STAND_IN.skeleton)
 
 
 def accepted_skeletons(validated: DataFrame) -> Iterator[NamedSkeleton]:
