@@ -1,7 +1,7 @@
 """Predict whether and when the packages that are still under way will be delivered.
 
 Both models learn only from snapshots up to that of the scored ``week``. The following week's snapshot
-supplies nothing but the true outcome beside each prediction, so that the models can be judged.
+supplies nothing but the true outcome beside each prediction, so that accuracy can be measured.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions import labels, statuses
 from fleetwright.functions.clock import hours_between, wall_clock
 from fleetwright.operators.packages.snapshots import snapshot_of
-from fleetwright.sources.scratch import cached
+from fleetwright.sources.scratch import materialize
 from fleetwright.weeks import ReportingWeek
 
 FAILURE_FEATURES = ["stage", "payment", "origin", "carrier", "seller"]
@@ -49,20 +49,20 @@ def score_failure_risk(snapshots: DataFrame, week: ReportingWeek) -> DataFrame:
     finished = current.where(~is_open).drop("stage").join(earlier_stages, "package_id", "left")
     hasher = FeatureHasher(inputCols=FAILURE_FEATURES, outputCol="features", numFeatures=FAILURE_FEATURE_SLOTS)
     scored = current.where(is_open)
-    with cached(finished.groupBy(*FAILURE_FEATURES, "failed").count()) as cases:
-        packages, failures = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("failed"))).first()
-        if packages and 0 < failures < packages:
-            regression = LogisticRegression(
-                labelCol="failed",
-                weightCol="count",
-                regParam=FAILURE_PENALTY / packages,
-                standardization=False,
-                maxIter=FAILURE_PASSES,
-            )
-            scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(scored))
-            risk = vector_to_array(F.col("probability"))[1]
-        else:
-            risk = F.lit(((failures or 0) + 1) / ((packages or 0) + 2))
+    cases = materialize(finished.groupBy(*FAILURE_FEATURES, "failed").count(), "failure-cases")
+    packages, failures = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("failed"))).first()
+    if packages and 0 < failures < packages:
+        regression = LogisticRegression(
+            labelCol="failed",
+            weightCol="count",
+            regParam=FAILURE_PENALTY / packages,
+            standardization=False,
+            maxIter=FAILURE_PASSES,
+        )
+        scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(scored))
+        risk = vector_to_array(F.col("probability"))[1]
+    else:
+        risk = F.lit(((failures or 0) + 1) / ((packages or 0) + 2))
     outcomes = _packages(snapshots, week.next).select("package_id", "failed")
     predictions = scored.select("package_id", risk.alias("risk"))
     return predictions.join(outcomes, "package_id", "left").select("package_id", "failed", "risk")
@@ -103,12 +103,12 @@ def predict_delivery_hours(snapshots: DataFrame, week: ReportingWeek) -> DataFra
 def _with_hours_to_go(packages: DataFrame, examples: DataFrame) -> DataFrame:
     """Add the fitted ``hours_to_go``, or null if there is nothing to learn from."""
     hasher = FeatureHasher(inputCols=DURATION_FEATURES, outputCol="features", numFeatures=DURATION_FEATURE_SLOTS)
-    with cached(examples):
-        count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-        if not spread:
-            return packages.withColumn("hours_to_go", F.lit(None).cast("double"))
-        regression = LinearRegression(regParam=DURATION_PENALTY * spread / count, standardization=False)
-        model = regression.fit(hasher.transform(examples))
+    examples = materialize(examples, "duration-examples")
+    count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
+    if not spread:
+        return packages.withColumn("hours_to_go", F.lit(None).cast("double"))
+    regression = LinearRegression(regParam=DURATION_PENALTY * spread / count, standardization=False)
+    model = regression.fit(hasher.transform(examples))
     fitted = model.transform(hasher.transform(packages))
     return fitted.withColumn("hours_to_go", F.greatest("prediction", F.lit(0.0)) ** 2)
 

@@ -50,7 +50,7 @@ def parse_forecast_sheets(sheets: DataFrame) -> DataFrame:
             "forecasted_orders": parse_cell(F.col("forecasted_orders"), WHOLE_NUMBER, "bigint"),
         }
     )
-    return _judge(typed, required=list(FORECAST_HEADERS))
+    return _accept_complete(typed, required=list(FORECAST_HEADERS))
 
 
 def parse_utilization_sheets(sheets: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def parse_utilization_sheets(sheets: DataFrame) -> DataFrame:
             "productivity": F.nullifzero(parse_cell(F.col("productivity"), DECIMAL_NUMBER, "double")),
         }
     )
-    return _judge(typed, required=["warehouse", "productivity"])
+    return _accept_complete(typed, required=["warehouse", "productivity"])
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -119,6 +119,9 @@ def _leftmost(header: Column, spellings: Sequence[str]) -> Column:
     return F.nullifzero(F.array_position(matches, True)).cast("int")
 
 
-def _judge(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+def _accept_complete(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Add the first ``unfit_column`` and whether the line is ``accepted``. Only others keep their raw text."""
     unfit = first_match((F.col(name).isNull(), name) for name in required)
-    return lines.withColumn("unfit_column", unfit).withColumn("accepted", F.col("unfit_column").isNull())
+    accepted = F.col("unfit_column").isNull()
+    checked = lines.withColumn("unfit_column", unfit)
+    return checked.withColumns({"accepted": accepted, "raw_text": F.when(~accepted, F.col("raw_text"))})

@@ -22,16 +22,19 @@ def allocate_under_each(load: DataFrame, validated: DataFrame) -> DataFrame:
     return for_each_skeleton(validated, lambda named: _plan_rows(totals, named, DAY))
 
 
-def allocate_as_assigned(load: DataFrame, validated: DataFrame, assignments: DataFrame) -> DataFrame:
-    """One row per day and shift, under the skeleton that ``assign_skeletons`` gave the warehouse."""
-    planned = assignments.where(F.col("problem").isNull())
-    totals = lookup_join(shift_totals(load, accepted_shifts(validated)), planned, ["warehouse"])
+def allocate_as_assigned(load: DataFrame, validated: DataFrame, assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Plan each warehouse under the skeleton that ``assign_skeletons`` gave it.
+
+    Returns one row per day and shift, and the assignments whose problem leaves demand unplanned.
+    """
+    totals = lookup_join(shift_totals(load, accepted_shifts(validated)), assignments, ["warehouse"])
     totals = materialize(totals, "shift-totals")
 
     def plan(named: NamedSkeleton) -> DataFrame:
         return _plan_rows(totals.where(F.col("skeleton") == named.name), named, (*DAY, "city"))
 
-    return for_each_skeleton(validated, plan)
+    unplanned = totals.where(F.col("problem").isNotNull()).select(assignments.columns).distinct()
+    return for_each_skeleton(validated, plan), unplanned
 
 
 def assign_skeletons(utilization: DataFrame, city_skeletons: DataFrame, validated: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from fleetwright.sources import files
 from fleetwright.sources.outputs import replace_parquet
 from fleetwright.sources.partitioned_table import PartitionedTable, ResumableTable
 from fleetwright.sources.planning_inputs import read_forecast, read_utilization
-from fleetwright.sources.scratch import cached, materialize
+from fleetwright.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -73,25 +73,25 @@ def plan_capacity(
     skeleton = Skeleton(shifts)
     forecast, utilization = read_forecast(spark, forecast_path), read_utilization(spark, utilization_path)
     staff = _cover_every_hour if every_hour else allocate
-    with cached(staff(rider_load(forecast, utilization, buffer), skeleton)) as plan:
-        summary = summary_view(plan, skeleton).orderBy("Date", "EW")
-        details = detail_view(forecast, utilization, plan, skeleton, buffer)
-        unreachable = audit_plan(plan.where(F.col("objective").isNull()), skeleton).where(~F.col("reachable"))
-        return SavedPlan(
-            replace_parquet(summary, output_dir, "summary"),
-            replace_parquet(details, output_dir, "details", partition_by="Date"),
-            replace_parquet(unreachable.select(*DAY, "start_hour", "end_hour", "demand"), output_dir, "infeasible"),
-        )
+    plan = materialize(staff(rider_load(forecast, utilization, buffer), skeleton), "day-plans")
+    summary = summary_view(plan, skeleton).orderBy("Date", "EW")
+    details = detail_view(forecast, utilization, plan, skeleton, buffer)
+    unreachable = audit_plan(plan.where(F.col("objective").isNull()), skeleton).where(~F.col("reachable"))
+    return SavedPlan(
+        replace_parquet(summary, output_dir, "summary"),
+        replace_parquet(details, output_dir, "details", partition_by="Date"),
+        replace_parquet(unreachable.select(*DAY, "start_hour", "end_hour", "demand"), output_dir, "infeasible"),
+    )
 
 
 def refresh_details(
     forecast: DataFrame, utilization: DataFrame, output_dir: str, skeleton: Skeleton, buffer: float = 1.0
 ) -> DataFrame:
     """Replace the ``details`` of the dates that ``forecast`` has pairs for, and return all saved details."""
-    with cached(allocate(rider_load(forecast, utilization, buffer), skeleton)) as plan:
-        details = detail_view(forecast, utilization, plan, skeleton, buffer)
-        table = PartitionedTable(forecast.sparkSession, files.child(output_dir, "details"), details.schema, "Date")
-        table.replace_partitions(details)
+    plan = materialize(allocate(rider_load(forecast, utilization, buffer), skeleton), "day-plans")
+    details = detail_view(forecast, utilization, plan, skeleton, buffer)
+    table = PartitionedTable(forecast.sparkSession, files.child(output_dir, "details"), details.schema, "Date")
+    table.replace_partitions(details)
     return table.read()
 
 
@@ -151,10 +151,8 @@ def plan_by_city(
     """Plan each warehouse under its city's skeleton, and list those that have demand but no valid one."""
     in_use = typed_skeletons.join(city_skeletons, "skeleton", "left_semi")
     validated = materialize(validate_skeletons(in_use), "skeletons")
-    assignments = materialize(network.assign_skeletons(utilization, city_skeletons, validated), "assignments")
-    plan = network.allocate_as_assigned(rider_load(forecast, utilization, buffer), validated, assignments)
-    with_demand = sound_forecast(forecast).select("warehouse").distinct()
-    unplanned = assignments.where(F.col("problem").isNotNull()).join(with_demand, "warehouse", "left_semi")
+    assignments = network.assign_skeletons(utilization, city_skeletons, validated)
+    plan, unplanned = network.allocate_as_assigned(rider_load(forecast, utilization, buffer), validated, assignments)
     return SavedCityPlan(
         replace_parquet(plan, output_dir, "city_plan"),
         replace_parquet(unplanned, output_dir, "unplanned_warehouses"),

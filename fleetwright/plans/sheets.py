@@ -16,7 +16,7 @@ from fleetwright.shifts import Skeleton
 from fleetwright.sources import files
 from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.sources.outputs import replace_parquet
-from fleetwright.sources.scratch import cached
+from fleetwright.sources.scratch import materialize
 
 LINE = ("sheet_id", "line_no")
 
@@ -37,21 +37,21 @@ class SavedSheetPlan(NamedTuple):
 
 def load_forecast_sheets(sheets: DataFrame, output_dir: str) -> LoadedSheets:
     """Add the sheets' lines to ``sheet_forecast`` or its quarantine. Lines already loaded add nothing."""
-    with cached(parsing.parse_forecast_sheets(sheets)) as lines:
-        return LoadedSheets(
-            _add_lines(parsing.accepted_lines(lines), output_dir, "sheet_forecast"),
-            _add_lines(parsing.rejected_lines(lines), output_dir, "sheet_forecast_quarantine"),
-        )
+    lines = materialize(parsing.parse_forecast_sheets(sheets), "sheet-lines")
+    return LoadedSheets(
+        _add_lines(parsing.accepted_lines(lines), output_dir, "sheet_forecast"),
+        _add_lines(parsing.rejected_lines(lines), output_dir, "sheet_forecast_quarantine"),
+    )
 
 
 def load_utilization_sheets(sheets: DataFrame, output_dir: str) -> LoadedSheets:
     """Keep each warehouse's latest target in ``sheet_productivity``, in whatever order sheets are loaded."""
-    with cached(parsing.parse_utilization_sheets(sheets)) as lines:
-        arrived = parsing.accepted_lines(lines)
-        path = files.child(output_dir, "sheet_productivity")
-        table = KeyedTable(sheets.sparkSession, path, parsing.latest_productivity(arrived).schema, ["warehouse"])
-        table.replace(parsing.latest_productivity(table.read().unionByName(arrived)))
-        quarantined = _add_lines(parsing.rejected_lines(lines), output_dir, "sheet_productivity_quarantine")
+    lines = materialize(parsing.parse_utilization_sheets(sheets), "sheet-lines")
+    arrived = parsing.accepted_lines(lines)
+    path = files.child(output_dir, "sheet_productivity")
+    table = KeyedTable(sheets.sparkSession, path, parsing.latest_productivity(arrived).schema, ["warehouse"])
+    table.replace(parsing.latest_productivity(table.read().unionByName(arrived)))
+    quarantined = _add_lines(parsing.rejected_lines(lines), output_dir, "sheet_productivity_quarantine")
     return LoadedSheets(table.read(), quarantined)
 
 

@@ -76,7 +76,7 @@ VALIDATED_SKELETONS = """
                CASE WHEN well_formed THEN trim(split_part(hours_text, ',', 2))::INT END AS end_hour
         FROM (SELECT *, hours_text SIMILAR TO ' *[0-9][0-9]? *, *[0-9][0-9]? *' AS well_formed FROM shift_skeletons)
     ),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN start_hour IS NULL THEN 'malformed'
                        WHEN start_hour > 23 OR end_hour > 23 THEN 'out_of_range'
                        WHEN start_hour > end_hour THEN 'overnight'
@@ -87,7 +87,7 @@ VALIDATED_SKELETONS = """
     SELECT skeleton, shift_no, start_hour, end_hour,
            CASE WHEN problem IS NULL THEN 'capacity_shift_' || start_hour || '_' || end_hour END AS capacity_column,
            problem, bool_and(problem IS NULL) OVER (PARTITION BY skeleton) AS accepted
-    FROM judged
+    FROM checked
 """
 
 SHIFT_OVERLAP = f"""

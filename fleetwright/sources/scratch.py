@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,19 +33,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and go on from there.
 
-    Unlike ``checkpoint()``, a Parquet table has a known size, so later joins are planned well.
+    Unlike ``checkpoint()``, a Parquet table has a known size, so later joins are planned well. Unlike
+    ``cache()``, it outlives executors and leaves adaptive execution free to size the partitions.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several writes. Their lineage stays, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -138,8 +138,8 @@ def test_delivery_times_beat_the_median_even_if_old_packages_lost_theirs(spark,
     delivered = F.col("lvl1_delivered_updated_ts")
     lost = F.lit(times_lost) & (F.col("ds") == "20240114") & (F.year(delivered) < 2023)
     snapshots = SNAPSHOTS.read(spark, sample_dir).withColumn("lvl1_delivered_updated_ts", F.when(~lost, delivered))
-    judged = predict_delivery_hours(snapshots, WEEK.previous).toArrow().to_pandas().dropna()
-    error, baseline = ((judged.actual_hours - guess).abs().mean() for guess in (judged.predicted_hours, median))
+    scored = predict_delivery_hours(snapshots, WEEK.previous).toArrow().to_pandas().dropna()
+    error, baseline = ((scored.actual_hours - guess).abs().mean() for guess in (scored.predicted_hours, median))
     assert error <= 0.8 * baseline
 
 
