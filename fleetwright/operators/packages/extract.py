@@ -61,7 +61,10 @@ def admitted_packages(snapshot: DataFrame) -> DataFrame:
 
 def ends_in(week: ReportingWeek) -> Column:
     """Both midnights are included, so a package that ends exactly on one is in two weeks."""
-    return F.col("terminal_status").between(wall_clock(week.start), wall_clock(week.end))
+    # Spark copies the terminal rules into each comparison; two copies make the code too long for the JIT.
+    half_week = (week.end - week.start) / 2
+    midweek = wall_clock(week.start) + half_week
+    return F.abs(F.col("terminal_status") - midweek) <= half_week
 
 
 def weekly_extract(
@@ -81,7 +84,9 @@ def weekly_extract(
     candidates = with_labels(admitted.where(_may_end_in(week, minutes_behind)))
     ended = with_terminal_time(candidates, in_dump(events, sources.dump), minutes_behind).where(ends_in(week))
     is_delivered = (F.col("lvl1_current_status") == statuses.DELIVERED).cast("int")
-    return ended.withColumn("is_delivered", is_delivered).select(*EXTRACT_COLUMNS.values()).toDF(*EXTRACT_COLUMNS)
+    # Only normal sellers are admitted, so their names needn't be searched again.
+    reported = ended.withColumns({"is_delivered": is_delivered, "seller_type": F.lit(labels.NORMAL_SELLER)})
+    return reported.select(*EXTRACT_COLUMNS.values()).toDF(*EXTRACT_COLUMNS)
 
 
 def dated_extract(snapshots: DataFrame, events: DataFrame, week: ReportingWeek) -> DataFrame:

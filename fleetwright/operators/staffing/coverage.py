@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.arithmetic import ceil_div, excess, total
+from fleetwright.functions.arithmetic import ceil_div, excess, sum_if, total
 from fleetwright.functions.rules import first_match
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.forecast.riders import DAY, SLOT
@@ -73,13 +73,24 @@ def backtest(expected_needs: DataFrame, needs: DataFrame, skeleton: Skeleton) ->
     Only days that both have are compared.
     """
     skeleton.require_disjoint()
-    capacities = {shift.capacity_column: ordinary_capacity(shift) for shift in skeleton}
-    outcome = {"rider_shifts": total(map(F.col, capacities)), "shortfall": total(hourly_shortfalls(skeleton))}
-    hindsight = {f"hindsight_{name}": figure for name, figure in outcome.items()}
-    plans = expected_needs.withColumns(capacities).drop("needs")
-    days = needs.join(plans, list(DAY)).withColumns(outcome).withColumns(capacities).withColumns(hindsight)
-    sums = (F.sum(name).alias(name) for name in [*outcome, *hindsight])
-    return days.groupBy("warehouse").agg(F.count("*").alias("days"), *sums)
+    capacities = F.struct(*(ordinary_capacity(shift).alias(shift.capacity_column) for shift in skeleton))
+    days = needs.join(expected_needs.select(*DAY, capacities.alias("made")), list(DAY))
+    both_plans = F.posexplode(F.array("made", capacities)).alias("version", "plan")
+    plans = days.select("warehouse", "needs", both_plans).select("*", "plan.*")
+    figures = {
+        "rider_shifts": total(map(F.col, skeleton.capacity_columns)),
+        "shortfall": total(hourly_shortfalls(skeleton)),
+    }
+    in_hindsight = F.col("version") == 1
+    return (
+        plans.withColumns(figures)
+        .groupBy("warehouse")
+        .agg(
+            F.count_if(in_hindsight).alias("days"),
+            *(sum_if(~in_hindsight, F.col(name)).alias(name) for name in figures),
+            *(sum_if(in_hindsight, F.col(name)).alias(f"hindsight_{name}") for name in figures),
+        )
+    )
 
 
 def city_rollup(totals: DataFrame, cities: DataFrame, skeleton: Skeleton) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from fleetwright.operators.common.joins import stream_lookup_join
 from fleetwright.operators.common.sequences import with_next_event
 from fleetwright.operators.forecast.riders import rider_load
+from fleetwright.operators.packages.extract import weekly_extract
 from fleetwright.operators.packages.journeys import status_transitions
 from fleetwright.operators.packages.trade import origin_conflicts
 from fleetwright.operators.staffing.allocation import allocate
+from fleetwright.plans.weekly import read_events
 from fleetwright.queries import allocation, audits, coverage, deliveries, forecasts
 from fleetwright.queries.defaults import RELAY, WEEK
 from fleetwright.queries.deliveries_sql import STATUS_TRANSITIONS, SUCCESS_RATE_ROLLUP
@@ -27,6 +29,9 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "64",
 }
 
+# The JVM only ever interprets methods with more bytecode than this.
+LARGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def skewed(spark):
@@ -52,6 +57,16 @@ def test_the_extract_reads_only_the_weeks_partitions(spark, sample_dir, tmp_path
     assert_matches_sql(deliveries.success_rate_rollup(spark, data), sample_dir, SUCCESS_RATE_ROLLUP)
 
 
+@pytest.mark.parametrize("thresholds", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_the_extracts_generated_code_can_be_compiled(spark, sample_dir, capsys, thresholds):
+    with settings(spark, thresholds):
+        extract = weekly_extract(SNAPSHOTS.read(spark, sample_dir), read_events(spark, sample_dir), WEEK)
+        assert ("BroadcastHashJoin" in final_plan(extract)) == (not thresholds)
+        extract.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
+
+
 def test_reports_read_only_the_columns_they_use(spark, sample_dir):
     plan = final_plan(deliveries.success_rate_rollup(spark, sample_dir))
     assert "lm_3pl_name" in plan and "tracking_number" not in plan
