@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ LARGEST_JOINED_BUCKET = 256
 LARGEST_DISTANCE = 8
 
 _SHARED_BLOCKS = 2
-_BUCKET = ["bits", "mask"]
-_SPLIT_SCHEMA = pa.schema({"mask": pa.int64(), "longer_mask": pa.int64(), "blocks": pa.list_(pa.int64())})
+_BUCKET = ["bits", "table"]
+_TABLE_SCHEMA = pa.schema(
+    {"table": pa.int32(), "parent": pa.int32(), "mask": pa.int64(), "must_differ": pa.list_(pa.int64())}
+)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -77,23 +80,17 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, largest_bucket: int
         raise ValueError(f"the distance must be between 0 and {LARGEST_DISTANCE}")
     # A bucket with no more free bits than blocks can't be split, and is no larger than this.
     largest_bucket = max(largest_bucket, 2 ** (max_distance + _SHARED_BLOCKS))
-    spark = fingerprints.sparkSession
-    unsplit = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask"), F.array().alias("must_differ"))
-    masks, pairs = [0], []
-    while masks:
-        splits = [(mask, *split) for mask in masks for split in _splits(mask, max_distance)]
-        table = pa.table(list(zip(*splits)), schema=_SPLIT_SCHEMA)
-        rows = unsplit.join(spark.createDataFrame(table), "mask").select(
-            "fingerprint",
-            F.col("longer_mask").alias("mask"),
-            F.concat("must_differ", "blocks").alias("must_differ"),
-            F.col("fingerprint").bitwiseAND(F.col("longer_mask")).alias("bits"),
-        )
+    unsplit = fingerprints.select("fingerprint", F.lit(0).alias("parent"))
+    parents, pairs = {0: _Table(mask=0, must_differ=[])}, []
+    while parents:
+        tables = [(number, table) for number, parent in parents.items() for table in parent.splits(max_distance)]
+        rows = _deal_to_tables(unsplit, tables)
         sizes = rows.groupBy(*_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > largest_bucket).select(*_BUCKET), "crowded-blocks")
         pairs.append(_verified_pairs(lookup_join(rows, crowded, _BUCKET, "left_anti"), max_distance))
-        if masks := [mask for (mask,) in crowded.select("mask").distinct().collect()]:
-            unsplit = materialize(lookup_join(rows, crowded, _BUCKET, "left_semi"), "crowded-fingerprints")
+        if parents := {number: tables[number][1] for (number,) in crowded.select("table").distinct().collect()}:
+            members = lookup_join(rows, crowded, _BUCKET, "left_semi")
+            unsplit = materialize(members.select("fingerprint", F.col("table").alias("parent")), "crowded-fingerprints")
     return reduce(DataFrame.union, pairs)
 
 
@@ -115,18 +112,32 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
-def _splits(mask: int, max_distance: int) -> Iterator[tuple[int, list[int]]]:
-    """The masks that take in two more blocks of the bits outside ``mask``, and the blocks that must differ under each.
+class _Table(NamedTuple):
+    """Fingerprints are joined on the bits under ``mask``.
 
-    A close pair agrees under several masks. It belongs to the one that leaves out the blocks in which it
-    differs and, beyond those, only the lowest blocks.
+    A close pair meets in several tables. It belongs to the one that leaves out the blocks in which it differs
+    and, beyond those, only the lowest blocks. So it is reported only where it differs in all of ``must_differ``.
     """
-    free = [bit for bit in range(BITS) if not mask >> bit & 1]
-    count = max_distance + _SHARED_BLOCKS
-    blocks = [np.uint64(sum(1 << bit for bit in free[first::count])).view(np.int64).item() for first in range(count)]
-    for left_out in combinations(range(count), max_distance):
-        longer_mask = mask | sum(block for index, block in enumerate(blocks) if index not in left_out)
-        yield longer_mask, [blocks[index] for place, index in enumerate(left_out) if index != place]
+
+    mask: int
+    must_differ: list[int]
+
+    def splits(self, max_distance: int) -> Iterator[_Table]:
+        """The tables that take in two more blocks of the bits outside the mask."""
+        free = [1 << bit for bit in range(BITS) if not self.mask >> bit & 1]
+        count = max_distance + _SHARED_BLOCKS
+        blocks = [np.uint64(sum(free[first::count])).view(np.int64).item() for first in range(count)]
+        for left_out in combinations(range(count), max_distance):
+            taken = sum(block for index, block in enumerate(blocks) if index not in left_out)
+            beyond_lowest = [blocks[index] for place, index in enumerate(left_out) if index != place]
+            yield _Table(self.mask | taken, self.must_differ + beyond_lowest)
+
+
+def _deal_to_tables(fingerprints: DataFrame, tables: list[tuple[int, _Table]]) -> DataFrame:
+    """Each fingerprint once for every table that splits its ``parent``, with the ``bits`` to join on there."""
+    rows = [{"table": number, "parent": parent, **table._asdict()} for number, (parent, table) in enumerate(tables)]
+    splits = fingerprints.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _TABLE_SCHEMA))
+    return fingerprints.join(splits, "parent").withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _verified_pairs(rows: DataFrame, max_distance: int) -> DataFrame:
