@@ -30,8 +30,9 @@ DURATION_FEATURE_SLOTS = 2**9
 FAILURE_PENALTY = 4.0
 DURATION_PENALTY = 3.0
 
-# Each pass reads all cases once. Held-out accuracy stops improving well before the fit converges.
-FAILURE_PASSES = 15
+# The fit ends when the loss settles to within this share, however many passes that takes.
+FAILURE_TOLERANCE = 1e-4
+UNLIMITED_PASSES = 2**31 - 1
 
 # A record that hasn't moved for this long has missed its ending rather than being still under way.
 STALE_AFTER_DAYS = 30
@@ -57,7 +58,8 @@ def score_failure_risk(snapshots: DataFrame, week: ReportingWeek) -> DataFrame:
             weightCol="count",
             regParam=FAILURE_PENALTY / packages,
             standardization=False,
-            maxIter=FAILURE_PASSES,
+            tol=FAILURE_TOLERANCE,
+            maxIter=UNLIMITED_PASSES,
         )
         scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(scored))
         risk = vector_to_array(F.col("probability"))[1]
@@ -68,24 +70,28 @@ def score_failure_risk(snapshots: DataFrame, week: ReportingWeek) -> DataFrame:
     return predictions.join(outcomes, "package_id", "left").select("package_id", "failed", "risk")
 
 
-def predict_delivery_hours(snapshots: DataFrame, week: ReportingWeek) -> DataFrame:
+def predict_delivery_hours(
+    snapshots: DataFrame, week: ReportingWeek, stale_after_days: int = STALE_AFTER_DAYS
+) -> DataFrame:
     """Per package undelivered at the end of ``week``: the hours from order to door, predicted and actual.
 
     For a package under way, that is its age plus the time still to go. A ridge regression learns the
-    latter from the packages that were under way a week earlier. Others get the median of all deliveries.
+    latter from the packages that were under way a week earlier. Others get the median of all deliveries,
+    and so do those that haven't moved for ``stale_after_days``.
     """
-    current = _packages(snapshots, week)
+    current = _packages(snapshots, week, stale_after_days)
     lead_time = hours_between(F.col("ordered_at"), F.col("delivered_at"))
     valid_lead_time = F.when(lead_time >= 0, lead_time)
     typical = current.agg(F.percentile_approx(valid_lead_time, 0.5)).first()[0] or 0.0
 
-    earlier = _packages(snapshots, week.previous).where(F.col("delivered_at").isNull() & F.col("under_way"))
+    earlier = _packages(snapshots, week.previous, stale_after_days)
+    earlier = earlier.where(F.col("delivered_at").isNull() & F.col("under_way"))
     hours_to_go = hours_between(wall_clock(week.previous.end), F.col("delivered_at"))
     # Waiting times have a long tail. Fitted on their square root, the mean comes close to the median.
     examples = (
         earlier.drop("delivered_at")
         .join(current.select("package_id", "delivered_at"), "package_id")
-        .where(hours_to_go.between(0, STALE_AFTER_DAYS * 24))
+        .where(hours_to_go.between(0, stale_after_days * 24))
         .select(*DURATION_FEATURES, F.sqrt(hours_to_go).alias("label"))
     )
     undelivered = current.where(F.col("always_ordered") & F.col("delivered_at").isNull())
@@ -113,7 +119,7 @@ def _with_hours_to_go(packages: DataFrame, examples: DataFrame) -> DataFrame:
     return fitted.withColumn("hours_to_go", F.greatest("prediction", F.lit(0.0)) ** 2)
 
 
-def _packages(snapshots: DataFrame, week: ReportingWeek) -> DataFrame:
+def _packages(snapshots: DataFrame, week: ReportingWeek, stale_after_days: int = STALE_AFTER_DAYS) -> DataFrame:
     """One row per package of the week's snapshot, with its features and its outcome so far."""
     stage = statuses.cleaned(F.col("lvl1_current_status"))
     attributes = {
@@ -133,7 +139,7 @@ def _packages(snapshots: DataFrame, week: ReportingWeek) -> DataFrame:
         .agg(
             *(F.max(value).alias(name) for name, value in attributes.items()),
             F.log1p(idle_days).alias("log_idle_days"),
-            (~has_ended & (idle_days <= STALE_AFTER_DAYS)).alias("under_way"),
+            (~has_ended & (idle_days <= stale_after_days)).alias("under_way"),
             F.min("order_creation_ts").alias("ordered_at"),
             F.bool_and(F.col("order_creation_ts").isNotNull()).alias("always_ordered"),
             F.min("lvl1_delivered_updated_ts").alias("delivered_at"),

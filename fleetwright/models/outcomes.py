@@ -2,58 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions import statuses
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.sources.scratch import materialize
 
-SMALL_CHAIN_STEPS = 2_000
 ITERATIONS_PER_JOB = 5
 
 
-def delivery_probabilities(
-    transitions: DataFrame, iterations: int = 20, small_chain_steps: int = SMALL_CHAIN_STEPS
-) -> DataFrame:
+def delivery_probabilities(transitions: DataFrame, iterations: int = 20) -> DataFrame:
     """Per action, the probability of reaching ``delivered`` within ``iterations`` steps.
 
     Steps are weighted by their ``units``. Final statuses, and those that no step leaves, are never left.
-    A chain of at most ``small_chain_steps`` is iterated in one expression, a larger one by joins.
     """
     transitions = materialize(transitions.select("from_action", "to_action", "units"), "transitions")
     moves = transitions.where(~F.col("from_action").isin(*statuses.FINAL))
     actions = transitions.select(F.explode(F.array("from_action", "to_action")).alias("action")).distinct()
     stays = actions.join(moves, F.col("action") == F.col("from_action"), "left_anti")
     steps = moves.union(stays.select("action", "action", F.lit(1))).toDF("action", "target", "weight")
-    if transitions.count() <= small_chain_steps:
-        return _iterate_in_one_row(steps, iterations)
-    return _iterate_by_joins(steps, iterations)
-
-
-def _starting_value(action: Column) -> Column:
-    return (action == statuses.DELIVERED).cast("double")
-
-
-def _iterate_in_one_row(steps: DataFrame, iterations: int) -> DataFrame:
-    exits = steps.groupBy("action").agg(F.collect_list(F.struct("target", "weight")).alias("exits"))
-    chain = exits.agg(F.map_from_entries(F.collect_list(F.struct("action", "exits"))).alias("chain"))
-
-    def advance(values: Column, _: Column) -> Column:
-        def weighted_mean(_: Column, exits: Column) -> Column:
-            weighted = F.aggregate(exits, F.lit(0.0), lambda so_far, step: so_far + step.weight * values[step.target])
-            return weighted / F.aggregate(exits, F.lit(0.0), lambda so_far, step: so_far + step.weight)
-
-        return F.transform_values("chain", weighted_mean)
-
-    start = F.transform_values("chain", lambda action, _: _starting_value(action))
-    final = F.aggregate(F.array_repeat(F.lit(0), iterations), start, advance)
-    return chain.select(F.explode(final).alias("action", "delivered_probability"))
-
-
-def _iterate_by_joins(steps: DataFrame, iterations: int) -> DataFrame:
     steps = materialize(steps, "chain-steps")
-    values = steps.select("action", _starting_value(F.col("action")).alias("value")).distinct()
+    values = steps.select("action", (F.col("action") == statuses.DELIVERED).cast("double").alias("value")).distinct()
     for done in range(1, iterations + 1):
         values = (
             lookup_join(steps, values.withColumnRenamed("action", "target"), ["target"])

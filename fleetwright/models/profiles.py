@@ -1,12 +1,13 @@
 """Group warehouses by the shape of their day, with k-means.
 
-K-means easily settles for a poor grouping, and every restart on the whole table costs several passes.
-So the restarts only choose the starting centres, on a small weighted sample (a lightweight coreset:
-Bachem, Lucic and Krause, 2018). Spark then refines these centres on all warehouses.
+K-means easily settles for a poor grouping, so many runs are made and the best is kept. They share their
+passes over the table: every pass seeds or moves the centres of all runs, from all profiles.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from fleetwright.operators.forecast.riders import per_hour, sound_forecast
 from fleetwright.shifts import HOURS_PER_DAY
 from fleetwright.sources.scratch import materialize
 
-SEEDING_SAMPLE = 1_000
 RESTARTS = 40
-MAX_PASSES = 20
+
+# A run has converged when a pass gains less than this share of its total distance.
 CONVERGED_GAIN = 1e-3
 
 
@@ -37,75 +38,65 @@ def day_profiles(forecast: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int, sample_size: int = SEEDING_SAMPLE) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int, restarts: int = RESTARTS) -> DataFrame:
     """Add each warehouse's ``cluster``, and the squared ``distance`` to that cluster's mean profile."""
     profiles = materialize(profiles, "day-profiles")
-    means = _starting_centres(profiles, clusters, sample_size)
-    for _ in range(MAX_PASSES):
-        centres = means
-        sizes, means, scatter = _cluster_moments(profiles, centres)
-        if sizes @ ((means - centres) ** 2).sum(axis=1) <= CONVERGED_GAIN * scatter:
-            break
-    assigned = profiles.withColumn("cluster", _nearest(centres))
+    shapes = materialize(profiles.groupBy("profile").agg(F.count("*").alias("weight")), "day-shapes")
+    centres, means = _best_run(shapes, _seed_runs(shapes, clusters, restarts))
+    assigned = profiles.withColumn("cluster", _nearest(_literal(centres))["cluster"])
     return assigned.withColumn("distance", _distance(F.get(_literal(means), "cluster"))).drop("profile")
 
 
-def _cluster_moments(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """One pass: the size and mean of each centre's cluster, and the summed squared distances to the means."""
-    share = F.col("share")
-    moments = (
-        profiles.withColumn("cluster", _nearest(centres))
-        .select("cluster", F.posexplode("profile").alias("hour", "share"))
-        .groupBy("cluster", "hour")
-        .agg(F.count(share), F.avg(share), F.var_pop(share))
-    )
-    sizes, means, scatter = np.zeros(len(centres)), centres.copy(), 0.0
-    for cluster, hour, size, mean, variance in moments.collect():
-        sizes[cluster], means[cluster, hour] = size, mean
-        scatter += size * variance
-    return sizes, means, scatter
-
-
-def _starting_centres(profiles: DataFrame, clusters: int, sample_size: int) -> np.ndarray:
-    """The best of many k-means runs on a sample that favours unusual profiles and weights them down."""
-    (size,), mean, scatter = _cluster_moments(profiles, np.zeros((1, HOURS_PER_DAY)))
-    if not scatter:
-        return mean
-    importance = (1 / size + _distance(_literal(mean)[0]) / scatter) / 2
-    draw = F.xxhash64("warehouse") / 2.0**64 + 0.5
-    sample = (
-        profiles.select("profile", F.least(importance * sample_size, F.lit(1.0)).alias("chance"), draw.alias("draw"))
-        .where(F.col("draw") <= F.col("chance"))
-        .orderBy("draw")
-        .take(2 * sample_size)
-    )
-    points, weights = np.array([row.profile for row in sample]), np.array([1 / row.chance for row in sample])
-    random = np.random.default_rng(0)
-    runs = (_k_means(points, weights, clusters, random) for _ in range(RESTARTS))
-    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """One weighted run from a k-means++ start."""
-    centres, pull = points[:0], weights
-    while len(centres) < clusters and pull.any():
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * _distances(points, centres).min(axis=1)
-    for _ in range(MAX_PASSES):
-        nearest = _distances(points, centres).argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
+def _seed_runs(shapes: DataFrame, clusters: int, restarts: int) -> np.ndarray:
+    """K-means++ centres, by run, cluster and hour. There are fewer clusters if there are fewer shapes.
+
+    The least of exponential draws, each divided by a weight, picks a row in proportion to its weight.
+    """
+    runs = np.zeros((restarts, 0, HOURS_PER_DAY))
+    for cluster in range(clusters):
+        pull = F.col("weight") * F.coalesce(F.col("nearest.distance"), F.lit(1.0))
+        uniform = (F.shiftrightunsigned(F.xxhash64("profile", "run", F.lit(cluster)), 12) + 0.5) / 2.0**52
+        drawn = F.min_by("profile", -F.log(uniform) / pull)
+        picks = sorted(_under_each_run(shapes, runs).where(pull > 0).groupBy("run").agg(drawn).collect())
+        if not picks:
             break
-    return centres
+        runs = np.concatenate([runs, np.array([centre for _, centre in picks])[:, None]], axis=1)
+    return runs
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+def _best_run(shapes: DataFrame, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move all runs until they converge. Returns the best one's centres and the means of their clusters."""
+    finished = []
+    while len(runs):
+        sizes, means, distances = _cluster_moments(shapes, runs)
+        gains = (sizes * ((means - runs) ** 2).sum(axis=2)).sum(axis=1)
+        converged = gains <= CONVERGED_GAIN * distances + np.finfo(float).eps
+        finished += zip((distances - gains)[converged], runs[converged], means[converged])
+        runs = means[~converged]
+    return min(finished, key=lambda run: run[0])[1:]
 
 
-def _literal(centres: np.ndarray) -> Column:
-    return F.array(*map(F.lit, centres))
+def _cluster_moments(shapes: DataFrame, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass: the size and mean of every cluster, and each run's total distance to its centres."""
+    weight = F.col("weight")
+    mean = F.array(*(F.expr(f"sum(weight * profile[{hour}]) / sum(weight)") for hour in range(HOURS_PER_DAY)))
+    by_cluster = _under_each_run(shapes, runs).groupBy("run", "nearest.cluster")
+    moments = by_cluster.agg(F.sum(weight), mean, F.sum(weight * F.col("nearest.distance")))
+    sizes, means, distances = np.zeros(runs.shape[:2]), runs.copy(), np.zeros(len(runs))
+    for run, cluster, size, centre, distance in sorted(moments.collect()):
+        sizes[run, cluster], means[run, cluster] = size, centre
+        distances[run] += distance
+    return sizes, means, distances
+
+
+def _under_each_run(shapes: DataFrame, runs: np.ndarray) -> DataFrame:
+    with_centres = shapes.select("*", F.posexplode(_literal(runs)).alias("run", "centres"))
+    return with_centres.withColumn("nearest", _nearest(F.col("centres")))
+
+
+def _literal(values: np.ndarray) -> Column:
+    """Nested arrays as a constant. As JSON they reach the JVM in one call, not in one per number."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
 
 
 def _distance(centre: Column) -> Column:
@@ -113,6 +104,8 @@ def _distance(centre: Column) -> Column:
     return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    ranked = F.transform(_literal(centres), lambda centre, at: F.struct(_distance(centre), at.alias("cluster")))
-    return F.array_min(ranked)["cluster"]
+def _nearest(centres: Column) -> Column:
+    def candidate(centre: Column, cluster: Column) -> Column:
+        return F.struct(_distance(centre).alias("distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(centres, candidate))

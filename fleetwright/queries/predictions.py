@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.models.deliveries import predict_delivery_hours, score_failure_risk
+from fleetwright.models.deliveries import STALE_AFTER_DAYS, predict_delivery_hours, score_failure_risk
 from fleetwright.models.demand import predict_demand
 from fleetwright.models.outcomes import delivery_probabilities
 from fleetwright.models.profiles import cluster_profiles, day_profiles
@@ -50,9 +50,11 @@ def delivery_failure_model(spark: SparkSession, data_dir: str, week: ReportingWe
     return score_failure_risk(SNAPSHOTS.read(spark, data_dir), week)
 
 
-def delivery_time_model(spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK.previous) -> DataFrame:
+def delivery_time_model(
+    spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK.previous, stale_after_days: int = STALE_AFTER_DAYS
+) -> DataFrame:
     """The expected order-to-door time of each package that was undelivered at the end of ``week``."""
-    return predict_delivery_hours(SNAPSHOTS.read(spark, data_dir), week)
+    return predict_delivery_hours(SNAPSHOTS.read(spark, data_dir), week, stale_after_days)
 
 
 def status_outcome_probabilities(spark: SparkSession, data_dir: str, week: ReportingWeek = WEEK) -> DataFrame:

@@ -169,8 +169,8 @@ def test_delivery_probabilities(spark, data_dir):
     assert dict(sorted_rows(result)) == pytest.approx(expected_probabilities(data_dir, 20), rel=1e-9)
 
 
-def test_a_large_chain_is_iterated_by_joins_to_the_same_values(spark, awkward_dir):
-    result = delivery_probabilities(status_transitions(spark, awkward_dir), iterations=7, small_chain_steps=0)
+def test_the_number_of_steps_is_a_parameter(spark, awkward_dir):
+    result = delivery_probabilities(status_transitions(spark, awkward_dir), iterations=7)
     assert dict(sorted_rows(result)) == pytest.approx(expected_probabilities(awkward_dir, 7), rel=1e-9)
 
 
@@ -193,9 +193,9 @@ def test_distances_are_those_to_each_clusters_mean(spark, data_dir):
     assert [row[3] for row in result] == pytest.approx(scatter(profiles, clusters).tolist())
 
 
-def cluster_orders(spark, orders: np.ndarray, **options) -> list[tuple]:
+def cluster_orders(spark, orders: np.ndarray) -> list[tuple]:
     rows = [(f"{at:04d}", date(2024, 1, 8), hour, int(count)) for (at, hour), count in np.ndenumerate(orders)]
-    return sorted_rows(cluster_profiles(day_profiles(frame(spark, FORECAST, rows)), 4, **options))
+    return sorted_rows(cluster_profiles(day_profiles(frame(spark, FORECAST, rows)), 4))
 
 
 def test_clusters_are_close_to_the_best_of_all_groupings(spark):
@@ -205,13 +205,21 @@ def test_clusters_are_close_to_the_best_of_all_groupings(spark):
     assert sum(row[3] for row in cluster_orders(spark, orders)) <= 1.05 * best
 
 
-def test_a_small_seeding_sample_still_finds_rare_shapes(spark):
+def test_rare_shapes_are_found_amid_noise(spark):
     peaks = np.repeat([8, 12, 19, 2], [400, 300, 200, 3])
     orders = np.random.default_rng(6).integers(10, 13, (len(peaks), 24)) + 200 * np.eye(24, dtype=int)[peaks]
-    found = {(peak, cluster) for _, peak, cluster, _ in cluster_orders(spark, orders, sample_size=500)}
+    found = {(peak, cluster) for _, peak, cluster, _ in cluster_orders(spark, orders)}
     assert len(found) == len({cluster for _, cluster in found}) == 4
 
 
+def test_three_warehouses_among_thirty_thousand_get_their_own_cluster(spark):
+    peaks = np.repeat([8, 13, 18, 2], [10_000, 10_000, 10_000, 3]).tolist()
+    forecast = frame(spark, FORECAST, [(str(at), date(2024, 1, 8), hour, 5) for at, hour in enumerate(peaks)])
+    found = sorted_rows(cluster_profiles(day_profiles(forecast), 4))
+    assert len({row[2] for row in found}) == 4
+    assert sum(row[3] for row in found) == 0
+
+
 def test_equal_profiles_share_a_cluster(spark):
     result = cluster_orders(spark, np.outer([1, 2, 3], np.arange(24)))
     assert len({row[2] for row in result}) == 1
