@@ -13,6 +13,7 @@ from fleetwright.operators.staffing.allocation import allocate_separately
 from fleetwright.operators.staffing.views import capacity_changes
 from fleetwright.shifts import Skeleton
 from fleetwright.sources import files, schemas
+from fleetwright.sources.job_folder import job_folder
 from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ class StoredPlan:
 
     def __init__(self, utilization: DataFrame, output_dir: str, skeleton: Skeleton, buffer: float = 1.0) -> None:
         self._utilization, self._skeleton, self._buffer = utilization, skeleton, buffer
-        path = files.child(output_dir, "shift_plan")
+        path = job_folder(utilization.sparkSession, output_dir, "shift_plan", shifts=skeleton, buffer=float(buffer))
         self._days = KeyedTable(utilization.sparkSession, path, StructType.fromDDL(SHIFT_PLAN), DAY)
 
     def plan(self, forecast: DataFrame) -> None:

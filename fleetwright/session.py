@@ -4,14 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    # No event is too late for the streams, so their state outgrows the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+DEFAULT_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def build_session(app_name: str = "fleetwright") -> SparkSession:

@@ -91,6 +91,9 @@ class Skeleton:
                 raise InvalidSkeleton(f"shift {shift} is a duplicate")
         object.__setattr__(self, "shifts", parsed)
 
+    def __str__(self) -> str:
+        return ", ".join(map(str, self))
+
     def __iter__(self) -> Iterator[Shift]:
         return iter(self.shifts)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It gets its name only once it is complete."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    file_system.rename(draft, location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can't be left half-written."""
     file_system, location = _locate(spark, path)

@@ -88,8 +88,7 @@ class KeyedTable:
             cleared = clear.select(*self.key, F.lit(True).alias(CLEARED.name))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._commit(changes, CHANGES, batch)
-        if len(self._current_writes()) > self.compact_after:
-            self.replace(self.read(), batch)
+        self._compact(batch)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key the table doesn't have yet."""
@@ -98,14 +97,23 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need. The table removes nothing; a retention job may."""
         current = self._current_writes()
-        return [self._data(write.folder) for write in self._writes() if write.number < current[0].number]
+        return [self._data(write.folder) for write in self._writes() if write not in current]
+
+    def _compact(self, batch: str) -> None:
+        if len(self._current_writes()) > self.compact_after:
+            self.replace(self.read(), batch)
 
     def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
-        write = Write(number, kind, uuid.uuid4().hex, batch)
-        rows.write.parquet(self._data(write.folder))
+        write = Write(number, kind, self._save(rows), batch)
         files.create_marker(self.spark, files.child(self.path, "writes", write.marker))
 
+    def _save(self, rows: DataFrame) -> str:
+        """Write the rows to a new folder and return its name."""
+        folder = uuid.uuid4().hex
+        rows.write.parquet(self._data(folder))
+        return folder
+
     def _writes(self) -> list[Write]:
         markers = files.list_names(self.spark, files.child(self.path, "writes"))
         return [Write.from_marker(name) for name in markers]
@@ -117,12 +125,14 @@ class KeyedTable:
         return [write for write in writes if write.number >= last_whole]
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, CLEARED]))
-        parts = [
-            reader.parquet(self._data(write.folder)).withColumn("_write", F.lit(write.number))
-            for write in writes
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, map(self._rows_of, writes))
+
+    def _rows_of(self, write: Write) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema())
+        return reader.parquet(self._data(write.folder)).withColumn("_write", F.lit(write.number))
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, CLEARED])
 
     def _data(self, folder: str) -> str:
         return files.child(self.path, "data", folder)

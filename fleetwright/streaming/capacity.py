@@ -15,6 +15,7 @@ from fleetwright.operators.staffing.allocation import allocate_separately
 from fleetwright.operators.staffing.demand import all_riders, hours_seen, in_shift
 from fleetwright.shifts import Skeleton
 from fleetwright.sources import files
+from fleetwright.sources.job_folder import job_folder
 from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.streaming.runner import StreamJob
 
@@ -35,8 +36,9 @@ def shift_capacity(forecast: DataFrame, utilization: DataFrame, output_dir: str,
         .agg(F.sum(all_riders()).alias("demand"), F.bit_count(hours_seen()).cast("long").alias("hours_present"))
         .withColumn("capacity", whole_div(F.col("demand") + length - 1, length))
     )
-    path = files.child(output_dir, "shift_capacity")
-    return StreamJob(shifts, KeyedTable(forecast.sparkSession, path, shifts.schema, [*DAY, "start_hour"]), output_dir)
+    folder = job_folder(forecast.sparkSession, output_dir, "shift_capacity", shifts=skeleton)
+    result = KeyedTable(forecast.sparkSession, files.child(folder, "result"), shifts.schema, [*DAY, "start_hour"])
+    return StreamJob(shifts, result, folder)
 
 
 def revision_shortfalls(
@@ -49,9 +51,10 @@ def revision_shortfalls(
     """
     spark = revisions.sparkSession
     plan = allocate_separately(rider_load(forecast, utilization), skeleton).select(*DAY, "start_hour", "capacity")
-    standing_plan = KeyedTable(spark, files.child(output_dir, "standing_plan"), plan.schema, DAY)
+    folder = job_folder(spark, output_dir, "revision_shortfalls", shifts=skeleton)
+    standing_plan = KeyedTable(spark, files.child(folder, "standing_plan"), plan.schema, DAY)
     standing_plan.initialize(plan)
-    alerts = KeyedTable(spark, files.child(output_dir, "open_alerts"), StructType.fromDDL(SHORTFALLS), SLOT)
+    alerts = KeyedTable(spark, files.child(folder, "result"), StructType.fromDDL(SHORTFALLS), SLOT)
 
     def update_alerts(winners: DataFrame, batch: str) -> None:
         needs = rider_load(winners, utilization).groupBy(*SLOT, "revision_id").agg(F.sum(all_riders()).alias("need"))
@@ -60,7 +63,7 @@ def revision_shortfalls(
         alerts.upsert(short, batch, clear=winners)
 
     in_shifts = revisions.where(F.col("forecast_hour").isin(skeleton.hours))
-    return StreamJob(winning_revisions(in_shifts), alerts, output_dir, update_alerts)
+    return StreamJob(winning_revisions(in_shifts), alerts, folder, update_alerts)
 
 
 def _with_start_hour(rows: DataFrame, skeleton: Skeleton) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streams share: a streaming aggregate whose changed rows are applied to a stored table.
 
-No row may be dropped for being late, so there are no watermarks and state is kept for good. Use the
-RocksDB state store, as ``session.build_session`` does. Aggregates, unlike ``dropDuplicates`` and
+No row may be dropped for being late, so there are no watermarks and state is kept for good, in
+RocksDB unless the session names another store. Aggregates, unlike ``dropDuplicates`` and
 per-key state functions, combine rows before the shuffle, so a hot key costs one row per task.
 """
 
@@ -17,10 +17,17 @@ from fleetwright.sources import files
 from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.sources.outputs import replace_parquet
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Keeps ``result`` current. Its checkpoint and tables lie together in ``output_dir``.
+    """Keeps ``result`` current. Its checkpoint and tables lie together in ``folder``, which is the job's alone.
 
     ``apply`` gets the rows of ``aggregate`` that a micro-batch changed, and a name for the batch. After
     a stop, Spark repeats the batch under way with the same rows and name, so ``apply`` must be safe to
@@ -29,19 +36,28 @@ class StreamJob:
 
     aggregate: DataFrame
     result: KeyedTable
-    output_dir: str
+    folder: str
     apply: Callable[[DataFrame, str], None] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new input every ``interval``, such as ``"5 minutes"``; without one, stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.aggregate.writeStream.outputMode("update")
-            .option("checkpointLocation", files.child(self.output_dir, "checkpoint"))
+            .option("checkpointLocation", files.child(self.folder, "checkpoint"))
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings when it starts, so the caller's can be put back at once.
+        conf = self.aggregate.sparkSession.conf
+        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        for name in unset:
+            conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived since the last run, and return the stored result."""
@@ -55,6 +71,6 @@ class StreamJob:
             return
         # Saved first, the changes are computed once and can be joined in the caller's session. The
         # stream's own session has adaptive execution, and with it the handling of skew, turned off.
-        replace_parquet(changes, self.output_dir, "last_changes")
-        saved = self.result.spark.read.schema(changes.schema).parquet(files.child(self.output_dir, "last_changes"))
+        replace_parquet(changes, self.folder, "last_changes")
+        saved = self.result.spark.read.schema(changes.schema).parquet(files.child(self.folder, "last_changes"))
         self.apply(saved, batch)

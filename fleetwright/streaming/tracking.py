@@ -18,6 +18,8 @@ from fleetwright.operators.packages.histories import closing_times, current_even
 from fleetwright.operators.packages.snapshots import LOCAL_TIMES, snapshot_of, with_local_times
 from fleetwright.operators.packages.terminal import resolve_terminal_time
 from fleetwright.sources import files
+from fleetwright.sources.bucketed_table import BUCKETS, BucketedTable
+from fleetwright.sources.job_folder import job_folder
 from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.streaming.runner import StreamJob
 from fleetwright.weeks import ReportingWeek
@@ -31,13 +33,14 @@ def closed_packages(
     """Keep the week's closed, scrapped, damaged and lost packages current while ``history`` streams in.
 
     The list starts from the former system's closing times. A streamed closing time overrides those and
-    can move a package into the week, within it or out of it.
+    can move a package into the week, within it or out of it. Each week has a folder of its own.
     """
     spark = history.sparkSession
+    folder = job_folder(spark, output_dir, f"closed_packages/{week.start}")
     admitted = admitted_packages(snapshot_of(snapshots, week.snapshot_ds))
     closed = with_local_times(admitted.where(F.col("lvl1_current_status").isin(*statuses.CLOSING)))
     closed = closed.select("package_id", "lvl1_current_status", *LOCAL_TIMES)
-    candidates = KeyedTable(spark, files.child(output_dir, "candidates"), closed.schema, ["package_id"])
+    candidates = KeyedTable(spark, files.child(folder, "candidates"), closed.schema, ["package_id"])
     candidates.initialize(closed)
 
     def ending_in_week(closings: DataFrame) -> DataFrame:
@@ -45,21 +48,21 @@ def closed_packages(
         return ended.where(ends_in(week)).select("package_id", "lvl1_current_status", "terminal_status").distinct()
 
     by_legacy_times = ending_in_week(closing_times(legacy_events(in_dump(legacy_history, week.dump))))
-    result = KeyedTable(spark, files.child(output_dir, "closed_packages"), by_legacy_times.schema, ["package_id"])
+    result = KeyedTable(spark, files.child(folder, "result"), by_legacy_times.schema, ["package_id"])
     result.initialize(by_legacy_times)
 
     def move_packages(closings: DataFrame, batch: str) -> None:
         result.upsert(ending_in_week(closings), batch, clear=closings)
 
     streamed = closing_times(current_events(in_dump(history, week.dump)))
-    return StreamJob(streamed.dropna(subset=["package_id", "closed_updated"]), result, output_dir, move_packages)
+    return StreamJob(streamed.dropna(subset=["package_id", "closed_updated"]), result, folder, move_packages)
 
 
 def hourly_outcomes(history: DataFrame, output_dir: str) -> StreamJob:
     """Count deliveries and failures per venture and local hour, each event once however often it is sent."""
     hour = ["venture", "hour_start"]
-    path = files.child(output_dir, "hourly_outcomes")
-    counts = KeyedTable(history.sparkSession, path, StructType.fromDDL(HOURLY_OUTCOMES), hour)
+    folder = job_folder(history.sparkSession, output_dir, "hourly_outcomes")
+    counts = KeyedTable(history.sparkSession, files.child(folder, "result"), StructType.fromDDL(HOURLY_OUTCOMES), hour)
 
     def add_events(new_events: DataFrame, batch: str) -> None:
         if batch in counts.applied_batches():
@@ -84,19 +87,22 @@ def hourly_outcomes(history: DataFrame, output_dir: str) -> StreamJob:
         & F.col("venture").isin(*MINUTES_BEHIND_SERVER)
     )
     events = outcomes.select("unit_code", "venture", "action", "create_at").dropna()
-    return StreamJob(_first_sightings(events), counts, output_dir, add_events)
+    return StreamJob(_first_sightings(events), counts, folder, add_events)
 
 
-def stalled_packages(history: DataFrame, output_dir: str, horizon: datetime, silence: timedelta) -> StreamJob:
+def stalled_packages(
+    history: DataFrame, output_dir: str, horizon: datetime, silence: timedelta, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep the stalls of unfinished units up to ``horizon``. A late event shortens or withdraws a stall."""
     periods = transit.activity_periods(history, horizon, silence)
-    return _per_unit(periods, "period", lambda known: transit.stalls(known, horizon, silence), output_dir, "stalls")
+    folder = job_folder(history.sparkSession, output_dir, "stalls", horizon=horizon, silence=silence, buckets=buckets)
+    return _per_unit(periods, "period", lambda known: transit.stalls(known, horizon, silence), folder, buckets)
 
 
-def transit_times(history: DataFrame, output_dir: str) -> StreamJob:
+def transit_times(history: DataFrame, output_dir: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep one row per shipped unit with its delivery, whichever of the two events arrives first."""
-    milestones = transit.transit_milestones(history)
-    return _per_unit(milestones, "milestone", transit.transit_times, output_dir, "transit_times")
+    folder = job_folder(history.sparkSession, output_dir, "transit_times", buckets=buckets)
+    return _per_unit(transit.transit_milestones(history), "milestone", transit.transit_times, folder, buckets)
 
 
 def _first_sightings(events: DataFrame) -> DataFrame:
@@ -114,16 +120,24 @@ def _first_sightings(events: DataFrame) -> DataFrame:
 
 
 def _per_unit(
-    condensed: DataFrame, part: str, derive: Callable[[DataFrame], DataFrame], output_dir: str, name: str
+    condensed: DataFrame, part: str, derive: Callable[[DataFrame], DataFrame], folder: str, buckets: int
 ) -> StreamJob:
-    """Store a unit's condensed rows, one per ``part``, and ``derive`` its result anew when one changes."""
-    spark = condensed.sparkSession
-    known = KeyedTable(spark, files.child(output_dir, f"{part}s"), condensed.schema, ["unit_code", part])
-    result = KeyedTable(spark, files.child(output_dir, name), derive(known.read()).schema, ["unit_code"])
+    """Store a unit's condensed rows, one per ``part``, and ``derive`` its result anew when one changes.
+
+    A micro-batch reads and compacts only the buckets of the units that it changes.
+    """
+
+    def table(name: str, schema: StructType, *key: str) -> BucketedTable:
+        return BucketedTable(condensed.sparkSession, files.child(folder, name), schema, key, buckets=buckets)
+
+    known = table(f"{part}s", condensed.schema, "unit_code", part)
+    result = table("result", derive(known.only([]).read()).schema, "unit_code")
 
     def update_units(changes: DataFrame, batch: str) -> None:
-        known.upsert(changes, batch)
-        units = changes.select("unit_code").distinct()
-        result.upsert(derive(lookup_join(known.read(), units, ["unit_code"], "left_semi")), batch, clear=units)
+        if touched := known.buckets_of(changes):
+            known.only(touched).upsert(changes, batch)
+            units = changes.select("unit_code").distinct()
+            their_rows = lookup_join(known.only(touched).read(), units, ["unit_code"], "left_semi")
+            result.only(touched).upsert(derive(their_rows), batch, clear=units)
 
-    return StreamJob(condensed, result, output_dir, update_units)
+    return StreamJob(condensed, result, folder, update_units)

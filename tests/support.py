@@ -101,6 +101,14 @@ def file_listing(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def spoil(paths: Iterable[Path]) -> None:
+    """Make the files unreadable, so that a job fails if it opens one of them."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        path.write_text("made up for the test: reading this file fails")
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution left it after a run."""
     result.collect()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from fleetwright.sources import files, scratch
+from fleetwright.sources.bucketed_table import BucketedTable
 from fleetwright.sources.keyed_table import KeyedTable
 from tests.support import sorted_rows, stopping_before
 
@@ -50,6 +51,19 @@ def test_compaction_keeps_rows_batches_and_earlier_reads(table, rows):
     assert len(in_use) == 3 and len(superseded) == 4 and not in_use & superseded
 
 
+def test_only_the_bucket_that_keeps_changing_is_compacted(table, rows):
+    bucketed = BucketedTable(table.spark, table.path, table.schema, table.key, compact_after=2, buckets=4)
+    first = [(key, 0) for key in "abcdefgh"]
+    bucketed.upsert(rows(*first))
+    (own,) = bucketed.buckets_of(rows(("a", 0)))
+    for number in (1, 2):
+        bucketed.only([own]).upsert(rows(("a", number)))
+    assert sorted_rows(bucketed.read()) == [("a", 2), *first[1:]]
+    assert len(bucketed.superseded_folders()) == 2
+    written = [path.name for path in Path(table.path).rglob("bucket=*")]
+    assert all(written.count(name) == (4 if name == f"bucket={own}" else 1) for name in written)
+
+
 def session_like(master: str, setting: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -9,16 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetwright.queries import streams, streams_sql
-from fleetwright.session import DEFAULT_SETTINGS
+from fleetwright.queries.defaults import ALL_DAY, WEEK
 from fleetwright.sources import files
-from fleetwright.sources.tables import FORECAST, HISTORY, REVISIONS
-from fleetwright.streaming import tracking
+from fleetwright.sources.tables import FORECAST, HISTORY, REVISIONS, UTILIZATION
+from fleetwright.streaming import capacity, tracking
 from fleetwright.streaming.runner import StreamJob
 from tests.support import (
     add_file,
     assert_matches_sql,
-    settings,
     sorted_rows,
+    spoil,
     stopping_after,
     stopping_before,
     write_tables,
@@ -49,16 +49,15 @@ def test_stops_lose_and_double_nothing(spark, awkward_dir, tmp_path, output_dir,
     data = str(shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(table.file_name)))
     rows = pq.read_table(table.path(awkward_dir)).to_pylist()
     Random(3).shuffle(rows)
-    with settings(spark, DEFAULT_SETTINGS):
-        add_file(data, table, rows[0::3])
+    add_file(data, table, rows[0::3])
+    query(spark, data, output_dir)
+    add_file(data, table, rows[1::3])
+    with stopping_before(files, "create_marker"):
         query(spark, data, output_dir)
-        add_file(data, table, rows[1::3])
-        with stopping_before(files, "create_marker"):
-            query(spark, data, output_dir)
-        add_file(data, table, rows[2::3])
-        with stopping_after(StreamJob, "_on_batch"):
-            query(spark, data, output_dir)
-        assert_matches_sql(query(spark, data, output_dir), awkward_dir, sql)
+    add_file(data, table, rows[2::3])
+    with stopping_after(StreamJob, "_on_batch"):
+        query(spark, data, output_dir)
+    assert_matches_sql(query(spark, data, output_dir), awkward_dir, sql)
 
 
 def test_a_running_stream_takes_up_new_files_and_ignores_resent_events(spark, tmp_path, output_dir):
@@ -69,10 +68,11 @@ def test_a_running_stream_takes_up_new_files_and_ignores_resent_events(spark, tm
         for unit, action in [("P1", "delivered"), ("P1", "delivered"), ("P2", "delivery_failed")]:
             add_file(data, HISTORY, [(unit, "PK", action, january(16, 12), "20240122", "03")])
             running.processAllAvailable()
+        assert "rocksdb" in running.lastProgress.json
     finally:
         running.stop()
     assert sorted_rows(job.result.read()) == [("PK", january(16, 9), 1, 1, 0.5)]
-    assert len(list(Path(output_dir, "checkpoint", "commits").glob("[0-9]*"))) == 4
+    assert len(list(Path(job.folder, "checkpoint", "commits").glob("[0-9]*"))) == 4
 
 
 def test_a_late_event_shortens_and_then_withdraws_a_stall(spark, tmp_path, output_dir):
@@ -114,3 +114,35 @@ def test_a_newer_revision_clears_an_alert_and_an_older_one_does_not_raise_it_aga
     assert after_revision(1, 5, january(19)) == [(*slot, 1, 5, 2)]
     assert after_revision(2, None, january(21)) == []
     assert after_revision(3, 9, january(20)) == []
+
+
+def test_other_weeks_and_other_streams_can_share_an_output_folder(spark, tmp_path, output_dir):
+    package = {"package_id": "P1", "is_pre_apollo": 0, "package_type": "Sales_order"}
+    events = [("shipped", 2, "20240115"), ("package_lost", 9, "20240115"), ("package_lost", 16, "20240122")]
+    data = write_tables(
+        tmp_path,
+        package_snapshots=[package | {"lvl1_current_status": "package_lost", "ds": f"202401{day}"} for day in (14, 21)],
+        status_history=[("P1", "PK", action, january(day, 3), ds, "03") for action, day, ds in events],
+    )
+    for week, day in ((WEEK, 16), (WEEK.previous, 9)):
+        result = streams.stream_terminal_extract(spark, data, output_dir, week)
+        assert sorted_rows(result) == [("P1", "package_lost", january(day))]
+    assert sorted_rows(streams.stream_transit_times(spark, data, output_dir)) == [("P1", january(2, 3), None, None)]
+
+
+def test_a_stream_refuses_to_go_on_with_other_settings(spark, empty_dir, output_dir):
+    capacity.shift_capacity(FORECAST.stream(spark, empty_dir), UTILIZATION.read(spark, empty_dir), output_dir, ALL_DAY)
+    with pytest.raises(ValueError, match="choose another output folder"):
+        streams.stream_shift_capacity(spark, empty_dir, output_dir)
+
+
+def test_a_batch_of_one_event_reads_only_its_own_bucket(spark, tmp_path, output_dir):
+    shippings = [(f"P{number}", "PK", "shipped", january(2), "20240122", "03") for number in range(40)]
+    data = write_tables(tmp_path, status_history=shippings)
+    job = tracking.transit_times(HISTORY.stream(spark, data), output_dir, buckets=4)
+    (own,) = job.result.buckets_of(job.catch_up().where("unit_code = 'P1'"))
+    spoil(path for path in Path(output_dir).rglob("bucket=*/part-*") if path.parent.name != f"bucket={own}")
+    add_file(data, HISTORY, [("P1", "PK", "delivered", january(3), "20240122", "03")])
+    job.start().awaitTermination()
+    delivered = job.result.only([own]).read().dropna()
+    assert sorted_rows(delivered) == [("P1", january(2), january(3), 86400)]
