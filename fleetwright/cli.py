@@ -79,8 +79,11 @@ def _plan(arguments: Namespace) -> None:
     )
     if arguments.csv:
         replace_csv(saved.summary.orderBy("Date", "EW"), arguments.output, "summary_csv")
+        capacity.export_details(saved.details, arguments.output)
     unplanned = saved.summary.where("objective IS NULL").count()
     print(f"{saved.summary.count()} warehouse days saved, {unplanned} of them without a feasible plan")
+    if rejected := saved.rejected_rows.count():
+        print(f"{rejected} input rows could not be planned; they are in rejected_rows")
 
 
 def _extract(arguments: Namespace) -> None:
@@ -165,7 +168,7 @@ def _parser() -> ArgumentParser:
     plan.add_argument("--shift", required=True, **shift)
     plan.add_argument("--buffer", default=1.0, **buffer)
     plan.add_argument("--every-hour", action="store_true", help="cover each hour, not just each shift's total")
-    plan.add_argument("--csv", action="store_true", help="also export the summary as CSV")
+    plan.add_argument("--csv", action="store_true", help="also export the summary and the details as CSV")
 
     extract = command("extract", _extract)
     extract.add_argument("--data", **data)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.text import folder_label
+from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.forecast.riders import DAY, rider_load, sound_forecast
 from fleetwright.operators.staffing import network
 from fleetwright.operators.staffing.allocation import allocate, audit_plan
@@ -21,7 +22,8 @@ from fleetwright.operators.staffing.skeletons import validate_skeletons
 from fleetwright.operators.staffing.views import detail_view, summary_view
 from fleetwright.shifts import ShiftLike, Skeleton
 from fleetwright.sources import files
-from fleetwright.sources.outputs import replace_parquet
+from fleetwright.sources.job_folder import job_folder
+from fleetwright.sources.outputs import replace_csv, replace_parquet
 from fleetwright.sources.partitioned_table import PartitionedTable, ResumableTable
 from fleetwright.sources.planning_inputs import read_forecast, read_utilization
 from fleetwright.sources.scratch import materialize
@@ -30,6 +32,9 @@ logger = logging.getLogger(__name__)
 
 DATES_PER_STEP = 14
 
+# About as many rows as a spreadsheet program opens.
+SPREADSHEET_ROWS = 1_000_000
+
 
 class SavedPlan(NamedTuple):
     """The results of a planning run, as saved."""
@@ -37,6 +42,15 @@ class SavedPlan(NamedTuple):
     summary: DataFrame
     details: DataFrame
     infeasible: DataFrame
+    rejected_rows: DataFrame
+
+    def day_report(self) -> DataFrame:
+        """The summary with each day's ``total_orders``, its ``rider_hours`` and its number of ``rejected_rows``."""
+        day = ["EW", "Date"]
+        planned = self.details.withColumnRenamed("Warehouse", "EW").groupBy(day)
+        totals = planned.agg(F.sum("ForecastedOrders").alias("total_orders"), F.sum("Riders").alias("rider_hours"))
+        rejected = self.rejected_rows.groupBy(*DAY).count().toDF(*day, "rejected_rows")
+        return totals.join(rejected, day, "left").fillna({"rejected_rows": 0}).join(self.summary, day)
 
 
 class SavedSkeletonPlans(NamedTuple):
@@ -62,16 +76,21 @@ def plan_capacity(
     buffer: float = 1.0,
     every_hour: bool = False,
 ) -> SavedPlan:
-    """Find the cheapest riders per shift for every warehouse day, and replace three results.
+    """Find the cheapest riders per shift for every warehouse day, and replace four results.
 
     ``summary`` has one row per day. ``details`` has the hours, in one folder per date. ``infeasible``
-    lists the shifts that leave a day without a plan. Invalid shifts, an invalid buffer and missing
-    input columns raise an error before anything is written.
+    lists the shifts that leave a day without a plan, and ``rejected_rows`` the input rows that can't be
+    planned. Invalid shifts, an invalid buffer and missing input columns raise an error before anything
+    is written.
 
     With ``every_hour``, no single shift hour may be short either, and the objective is the paid hours.
     """
     skeleton = Skeleton(shifts)
-    forecast, utilization = read_forecast(spark, forecast_path), read_utilization(spark, utilization_path)
+    forecast, unfit_forecast = read_forecast(spark, forecast_path)
+    utilization, unfit_utilization = read_utilization(spark, utilization_path)
+    rejected = unfit_forecast.withColumn("input", F.lit("forecast")).unionByName(
+        unfit_utilization.withColumn("input", F.lit("utilization")), allowMissingColumns=True
+    )
     staff = _cover_every_hour if every_hour else allocate
     plan = materialize(staff(rider_load(forecast, utilization, buffer), skeleton), "day-plans")
     summary = summary_view(plan, skeleton).orderBy("Date", "EW")
@@ -81,7 +100,26 @@ def plan_capacity(
         replace_parquet(summary, output_dir, "summary"),
         replace_parquet(details, output_dir, "details", partition_by="Date"),
         replace_parquet(unreachable.select(*DAY, "start_hour", "end_hour", "demand"), output_dir, "infeasible"),
+        replace_parquet(rejected.select("input", *DAY, "unfit_column", "cells"), output_dir, "rejected_rows"),
+    )
+
+
+def export_details(details: DataFrame, output_dir: str, rows_per_file: int = SPREADSHEET_ROWS) -> DataFrame:
+    """Replace the dates that the saved ``details`` have in ``details_csv``, and return what all its files hold.
+
+    Each date has a folder, whose name comes back as ``export_name``. A warehouse's rows stand together in
+    hour order, in one file unless they are more than ``rows_per_file``. Then they run on through several.
+    """
+    day = ["Date", "Warehouse"]
+    long_days = materialize(details.groupBy(day).count().where(F.col("count") > rows_per_file), "long-days")
+    rows = lookup_join(details, long_days, day, "left").select(
+        *details.columns,
+        F.col("Date").cast("string").alias("export_name"),
+        F.when(F.col("count").isNotNull(), F.struct("Hour", F.spark_partition_id())).alias("_piece"),
     )
+    dealt = rows.repartitionByRange("export_name", "Warehouse", "_piece").drop("_piece")
+    in_order = dealt.sortWithinPartitions("export_name", "Warehouse", "Hour")
+    return replace_csv(in_order, output_dir, "details_csv", partition_by="export_name")
 
 
 def refresh_details(
@@ -106,14 +144,16 @@ def plan_remaining_dates(
 ) -> DataFrame:
     """Plan the dates up to ``through`` that aren't saved yet, in order, and return the saved summary.
 
-    Each date has its own folder in ``daily_summary``. A stop loses at most the step under way.
+    Each date has its own folder in ``daily_summary``. A stop loses at most the step under way. Going on
+    with other shifts or another buffer is refused.
     """
 
     def summary_of(rows: DataFrame) -> DataFrame:
         return summary_view(allocate(rider_load(rows, utilization, buffer), skeleton), skeleton)
 
-    path = files.child(output_dir, "daily_summary")
-    table = ResumableTable(forecast.sparkSession, path, summary_of(forecast).schema, "Date")
+    spark, schema = forecast.sparkSession, summary_of(forecast).schema
+    path = job_folder(spark, output_dir, "daily_summary", shifts=skeleton, buffer=float(buffer))
+    table = ResumableTable(spark, path, schema, "Date")
     dates = {day for (day,) in sound_forecast(forecast).select("forecast_date").distinct().collect()}
     remaining = sorted(day for day in dates - table.finished_dates() if day <= through)
     for step in batched(remaining, dates_per_step):

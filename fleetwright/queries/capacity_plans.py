@@ -36,6 +36,14 @@ def capacity_plan_details(
     return capacity.refresh_details(*inputs, output_dir or new_folder(spark, "plan"), skeleton)
 
 
+def capacity_details_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skeleton: Skeleton = BACK_TO_BACK
+) -> DataFrame:
+    """The hourly details as CSV files that planners can open, one folder per date."""
+    output_dir = output_dir or new_folder(spark, "plan")
+    return capacity.export_details(capacity_plan_details(spark, data_dir, output_dir, skeleton), output_dir)
+
+
 def capacity_plan_from_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, skeleton: Skeleton = MIDDAY_PAIR
 ) -> DataFrame:

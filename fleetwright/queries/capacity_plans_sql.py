@@ -45,6 +45,10 @@ PLAN_DETAILS = f"""
     WHERE p.riders IS NOT NULL OR "Hour" >= 8
 """
 
+EXPORTED_DETAILS = f"""
+    SELECT * REPLACE (nullif(Warehouse, '') AS Warehouse), "Date"::VARCHAR AS export_name FROM ({PLAN_DETAILS})
+"""
+
 _SHEET_FORECAST = f"""
     SELECT * FROM ({FORECAST_SHEET_LINES}) WHERE accepted
     QUALIFY sheet_id = max(sheet_id) OVER (PARTITION BY warehouse, forecast_date)

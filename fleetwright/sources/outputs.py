@@ -33,10 +33,11 @@ def replace_catalog_table(rows: DataFrame, table_name: str) -> DataFrame:
     return rows.sparkSession.table(table_name)
 
 
-def replace_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Replace the CSV export ``name`` and return what its files hold, typed again."""
+def replace_csv(rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the CSV export ``name``, or the partitions that ``rows`` has, and return what its files hold."""
     path = files.child(output_dir, name)
-    rows.write.options(**CSV_FORMAT, emptyValue="").csv(path, mode="overwrite")
+    writer = rows.write.options(**CSV_FORMAT, emptyValue="", partitionOverwriteMode="dynamic")
+    writer.save(path, "csv", mode="overwrite", partitionBy=partition_by)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -1,14 +1,26 @@
-"""Read the two planning inputs from Parquet or CSV, under any of the column names in use."""
+"""Read the two planning inputs from Parquet or CSV, under any of the column names in use.
+
+The files of one folder may differ in the order and spelling of their columns. Fractional orders keep
+their fractions, and every row that can't be planned is handed back with the reason.
+"""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from fleetwright.sources import schemas
+from fleetwright.functions.arithmetic import all_of
+from fleetwright.functions.rules import fails, first_match
+from fleetwright.operators.forecast.riders import has_usable_productivity
+from fleetwright.shifts import LAST_HOUR
+from fleetwright.sources import files
 
 # What planners' own files call the declared columns.
 FORECAST_ALIASES = {
@@ -25,30 +37,88 @@ UTILIZATION_ALIASES = {
 
 TEXT_SEPARATORS = {".csv": ",", ".tsv": "\t"}
 
+# Beyond this a double no longer counts single orders. It also rules out infinity and NaN.
+MOST_ORDERS = 2**53
+
+
+class PlanningInput(NamedTuple):
+    """The rows that can be planned, and the others with their first ``unfit_column`` and their ``cells``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def read_forecast(spark: SparkSession, path: str) -> PlanningInput:
+    """The hourly order forecast. Orders are doubles unless the files store whole numbers."""
+    cells = _load(spark, path, FORECAST_ALIASES)
+    whole_orders = isinstance(cells.schema["forecasted_orders"].dataType, IntegralType)
+    hour = F.col("forecast_hour").try_cast("double")
+    values = {
+        "warehouse": F.col("warehouse").cast("string"),
+        "forecast_date": F.col("forecast_date").try_cast("date"),
+        "forecast_hour": F.when(hour == F.rint(hour), hour.try_cast("int")),
+        "forecasted_orders": F.col("forecasted_orders").try_cast("bigint" if whole_orders else "double"),
+    }
+    tests = {
+        "warehouse": F.col("warehouse").isNotNull(),
+        "forecast_date": F.col("forecast_date").isNotNull(),
+        "forecast_hour": F.col("forecast_hour").between(0, LAST_HOUR),
+        "forecasted_orders": F.col("forecasted_orders").between(0, MOST_ORDERS),
+    }
+    return _sort_out(cells, values, tests)
 
-def read_forecast(spark: SparkSession, path: str) -> DataFrame:
-    """The hourly order forecast, with the declared names and types."""
-    return _conform(_load(spark, path), schemas.ORDER_FORECAST, FORECAST_ALIASES, path)
 
+def read_utilization(spark: SparkSession, path: str) -> PlanningInput:
+    """The productivity per warehouse."""
+    values = {
+        "warehouse": F.col("warehouse").cast("string"),
+        "city": F.col("city").cast("string"),
+        "potenial_utilization": F.col("potenial_utilization").try_cast("double"),
+    }
+    tests = {"warehouse": F.col("warehouse").isNotNull(), "potenial_utilization": has_usable_productivity()}
+    return _sort_out(_load(spark, path, UTILIZATION_ALIASES), values, tests)
 
-def read_utilization(spark: SparkSession, path: str) -> DataFrame:
-    """The productivity per warehouse, with the declared names and types."""
-    return _conform(_load(spark, path), schemas.WAREHOUSE_UTILIZATION, UTILIZATION_ALIASES, path)
 
+def _sort_out(cells: DataFrame, values: Mapping[str, Column], tests: Mapping[str, Column]) -> PlanningInput:
+    typed = cells.withColumns({**values, "cells": F.to_json(F.struct("*"))})
+    unfit = typed.withColumn("unfit_column", first_match((fails(test), name) for name, test in tests.items()))
+    return PlanningInput(typed.where(all_of(tests.values())).drop("cells"), unfit.dropna(subset="unfit_column"))
 
-def _load(spark: SparkSession, path: str) -> DataFrame:
+
+def _load(spark: SparkSession, path: str, aliases: Mapping[str, str]) -> DataFrame:
+    """The cells as they are stored, under the declared names."""
     for suffix, separator in TEXT_SEPARATORS.items():
-        if path.rstrip("/").lower().endswith(suffix):
-            return spark.read.csv(path, header=True, sep=separator, escape='"', enforceSchema=False)
-    return spark.read.parquet(path)
+        if path.rstrip("/").lower().endswith(suffix) or files.any_match(spark, files.child(path, f"*{suffix}")):
+            return _load_text(spark, path, separator, aliases)
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    return _under_declared_names(rows, rows.columns, aliases, path)
+
+
+def _load_text(spark: SparkSession, path: str, separator: str, aliases: Mapping[str, str]) -> DataFrame:
+    """Spark reads all files of a scan under one header, so there is one scan for each header in use."""
+    lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
+    opening = lines.where(F.col("file_block_start") == 0).withColumn("at", F.monotonically_increasing_id())
+    headers = opening.where(F.col("value") != "").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    scans = [spark.createDataFrame([], _text_columns(list(aliases))).limit(0)]
+    for header, uris in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()):
+        names = next(csv.reader([header], delimiter=separator))
+        reader = spark.read.schema(_text_columns([f"cell_{at}" for at in range(len(names))]))
+        paths = [files.escape_glob(unquote(uri)) for uri in sorted(uris)]
+        rows = reader.csv(paths, header=True, sep=separator, escape='"', multiLine=True)
+        scans.append(_under_declared_names(rows, names, aliases, min(uris)))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _text_columns(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _conform(rows: DataFrame, schema: str, aliases: Mapping[str, str], path: str) -> DataFrame:
-    """Select the declared columns. A missing column is an error; a value that doesn't fit is null."""
-    columns = []
-    for field in StructType.fromDDL(schema):
-        found = [name for name in (field.name, aliases[field.name]) if name in rows.columns]
+def _under_declared_names(rows: DataFrame, header: list[str], aliases: Mapping[str, str], path: str) -> DataFrame:
+    """Each declared column from whichever of its spellings has a value. A missing column is an error."""
+    rows, columns = rows.toDF(*map(str, range(len(header)))), []
+    for name, alias in aliases.items():
+        found = [str(at) for at, given in enumerate(header) if given.strip().lower() in (name, alias.lower())]
         if not found:
-            raise ValueError(f"{path} has no column {field.name} or {aliases[field.name]}")
-        columns.append(F.col(found[0]).try_cast(field.dataType).alias(field.name))
+            raise ValueError(f"{path} has no column {name} or {alias}")
+        columns.append(F.coalesce(*found).alias(name))
     return rows.select(columns)
