@@ -52,7 +52,8 @@ def merge_new_dumps(events: DataFrame, output_dir: str, dumps_per_step: int = 1)
 
     Each dump is recorded in the same step that merges it, so a restart goes on with the next. A system's
     dump that comes in after the other's is merged on its own. Dumps are full copies and touch every
-    event, so each step rewrites the log; a backlog goes faster with several ``dumps_per_step``.
+    event, so each step rewrites the log; a backlog goes faster with several ``dumps_per_step``. Where the
+    histories have a folder per dump, merged ones are not opened again.
     """
     if not 1 <= dumps_per_step <= MOST_DUMPS_PER_STEP:
         raise ValueError(f"a step merges 1 to {MOST_DUMPS_PER_STEP} dumps, not {dumps_per_step}")
@@ -60,10 +61,12 @@ def merge_new_dumps(events: DataFrame, output_dir: str, dumps_per_step: int = 1)
     log = KeyedTable(spark, files.child(output_dir, "event_log"), StructType.fromDDL(EVENT_LOG), EVENT)
     dump_key = ["source", "ds", "hh"]
     quarantine = KeyedTable(spark, files.child(output_dir, "event_quarantine"), events.schema, dump_key)
+    merged = [name.split(" ") for batch in log.applied_batches() for name in batch.split(",")]
+    parts = [f"{source} {ds} {hh}" for ds, hh, *sources in merged for source in sources]
+    events = events.where(~F.concat_ws(" ", *dump_key).isin(parts))
     dumps = events.select(dump_key).distinct().groupBy("ds", "hh").agg(F.sort_array(F.collect_list("source")))
     names = {Dump(ds, hh): " ".join([ds, hh, *sources]) for ds, hh, sources in dumps.collect()}
-    merged = {name for batch in log.applied_batches() for name in batch.split(",")}
-    for step in batched(sorted(dump for dump, name in names.items() if name not in merged), dumps_per_step):
+    for step in batched(sorted(names), dumps_per_step):
         batch = ",".join(names[dump] for dump in step)
         quarantine.upsert(incomplete_events(in_dumps(events, step)))
         log.replace(merge_into_log(log.read(), events, step), batch)
@@ -75,11 +78,12 @@ def apply_new_snapshots(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """Apply the snapshots that ``package_state`` lacks to it, oldest first, and return the states.
 
     Changes can only be counted in order, so a snapshot older than one already applied is refused.
+    Where the snapshots have a folder per day, applied ones are not opened again.
     """
     path = files.child(output_dir, "package_state")
     state = KeyedTable(snapshots.sparkSession, path, StructType.fromDDL(PACKAGE_STATE), ["package_id"])
     applied = state.applied_batches()
-    new_days = sorted({ds for (ds,) in snapshots.select("ds").distinct().collect()} - applied)
+    new_days = sorted(ds for (ds,) in snapshots.where(~F.col("ds").isin(applied)).select("ds").distinct().collect())
     if applied and new_days and new_days[0] < max(applied):
         raise ValueError(f"snapshot {new_days[0]} is older than {max(applied)}: rebuild into a new folder")
     for ds in new_days:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,6 @@ from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.sources.outputs import replace_parquet
 from fleetwright.sources.scratch import materialize
 
-LINE = ("sheet_id", "line_no")
-
 
 class LoadedSheets(NamedTuple):
     """What the typed table and its quarantine hold after a load."""
@@ -36,28 +35,28 @@ class SavedSheetPlan(NamedTuple):
 
 
 def load_forecast_sheets(sheets: DataFrame, output_dir: str) -> LoadedSheets:
-    """Add the sheets' lines to ``sheet_forecast`` or its quarantine. Lines already loaded add nothing."""
-    lines = materialize(parsing.parse_forecast_sheets(sheets), "sheet-lines")
-    return LoadedSheets(
-        _add_lines(parsing.accepted_lines(lines), output_dir, "sheet_forecast"),
-        _add_lines(parsing.rejected_lines(lines), output_dir, "sheet_forecast_quarantine"),
-    )
+    """Add the lines of new sheets to ``sheet_forecast`` or its quarantine. Loaded sheets are not parsed again."""
+    parse = parsing.parse_forecast_sheets
+    table = _by_sheet(parsing.accepted_lines(parse(sheets)), files.child(output_dir, "sheet_forecast"))
+    return _load_new_sheets(sheets, "forecast", parse, table, table.upsert)
 
 
 def load_utilization_sheets(sheets: DataFrame, output_dir: str) -> LoadedSheets:
     """Keep each warehouse's latest target in ``sheet_productivity``, in whatever order sheets are loaded."""
-    lines = materialize(parsing.parse_utilization_sheets(sheets), "sheet-lines")
-    arrived = parsing.accepted_lines(lines)
-    path = files.child(output_dir, "sheet_productivity")
-    table = KeyedTable(sheets.sparkSession, path, parsing.latest_productivity(arrived).schema, ["warehouse"])
-    table.replace(parsing.latest_productivity(table.read().unionByName(arrived)))
-    quarantined = _add_lines(parsing.rejected_lines(lines), output_dir, "sheet_productivity_quarantine")
-    return LoadedSheets(table.read(), quarantined)
+    parse = parsing.parse_utilization_sheets
+    schema = parsing.latest_productivity(parse(sheets)).schema
+    table = KeyedTable(sheets.sparkSession, files.child(output_dir, "sheet_productivity"), schema, ["warehouse"])
+
+    def keep_latest(arrived: DataFrame) -> None:
+        table.replace(parsing.latest_productivity(table.read().unionByName(arrived)))
+
+    return _load_new_sheets(sheets, "utilization", parse, table, keep_latest)
 
 
 def plan_from_sheets(sheets: DataFrame, output_dir: str, skeleton: Skeleton, buffer: float = 1.0) -> SavedSheetPlan:
     """Load both kinds of sheet, then replace the ``summary`` and the list of ``lost_warehouses``."""
-    forecast = parsing.latest_forecast(load_forecast_sheets(sheets, output_dir).accepted)
+    latest = parsing.latest_forecast(load_forecast_sheets(sheets, output_dir).accepted)
+    forecast = materialize(latest.drop("sheet_id", "line_no"), "latest-forecast")
     targets = load_utilization_sheets(sheets, output_dir).accepted
     utilization = targets.withColumnRenamed("productivity", "potenial_utilization")
     summary = summary_view(allocate(rider_load(forecast, utilization, buffer), skeleton), skeleton)
@@ -68,7 +67,29 @@ def plan_from_sheets(sheets: DataFrame, output_dir: str, skeleton: Skeleton, buf
     )
 
 
-def _add_lines(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
-    table = KeyedTable(lines.sparkSession, files.child(output_dir, name), lines.schema, LINE)
-    table.insert_missing(lines)
-    return table.read()
+def _load_new_sheets(
+    sheets: DataFrame,
+    kind: str,
+    parse: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    store: Callable[[DataFrame], None],
+) -> LoadedSheets:
+    """Parse the sheets that aren't recorded as loaded, ``store`` their accepted lines and quarantine the others.
+
+    Sheets are recorded last. A load that stops before is done again, and their lines then replace themselves.
+    """
+    offered = sheets.where(F.col("sheet_kind") == kind)
+    loaded = _by_sheet(offered.select("sheet_id"), f"{table.path}_loaded")
+    new = offered.join(loaded.read(), "sheet_id", "left_anti")
+    lines = parse(new)
+    quarantine = _by_sheet(parsing.rejected_lines(lines), f"{table.path}_quarantine")
+    if not new.isEmpty():
+        lines = materialize(lines, "sheet-lines")
+        store(parsing.accepted_lines(lines))
+        quarantine.upsert(parsing.rejected_lines(lines))
+        loaded.upsert(new)
+    return LoadedSheets(table.read(), quarantine.read())
+
+
+def _by_sheet(like: DataFrame, path: str) -> KeyedTable:
+    return KeyedTable(like.sparkSession, path, like.schema, ["sheet_id"])

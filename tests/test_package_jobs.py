@@ -15,10 +15,10 @@ from fleetwright.queries.defaults import AS_OF, BACKFILL_DATES, WEEK
 from fleetwright.queries.weekly_extract import terminal_weekly_backfill
 from fleetwright.queries.weekly_extract_sql import BACKFILLED_WEEKS, WEEKLY_EXTRACT
 from fleetwright.sources import files
-from fleetwright.sources.tables import SNAPSHOTS
+from fleetwright.sources.tables import HISTORY, LEGACY_HISTORY, SNAPSHOTS
 from fleetwright.weeks import Dump, ReportingWeek
 from tests.awkward_tables import TEXTS
-from tests.support import assert_matches_sql, file_listing, frame, sorted_rows, stopping_before, write_tables
+from tests.support import assert_matches_sql, file_listing, frame, sorted_rows, spoil, stopping_before, write_tables
 
 
 def delivered_package(package_id: str, server_time: datetime, **columns) -> dict:
@@ -142,3 +142,18 @@ def test_a_snapshot_that_comes_after_a_newer_one_is_refused(spark, awkward_dir,
     apply_new_snapshots(snapshots.where("ds = '20240114'"), output_dir)
     with pytest.raises(ValueError, match="20240107 is older"):
         apply_new_snapshots(snapshots, output_dir)
+
+
+def test_a_rerun_opens_no_partition_that_is_merged_already(spark, tmp_path, output_dir):
+    event, data = ("P1", "PK", "shipped", datetime(2024, 1, 5), "20240108", "03"), tmp_path / "data"
+    partitioned = {
+        SNAPSHOTS: ({"package_id": "P1", "ds": "20240107"}, ["ds"]),
+        HISTORY: (event, ["ds", "hh"]),
+        LEGACY_HISTORY: (event, ["ds", "hh"]),
+    }
+    for table, (row, columns) in partitioned.items():
+        frame(spark, table, [row]).write.partitionBy(columns).parquet(table.path(str(data)))
+    for _ in range(2):
+        assert merge_new_dumps(weekly.read_events(spark, str(data)), output_dir).events.count() == 2
+        assert apply_new_snapshots(SNAPSHOTS.read(spark, str(data)), output_dir).count() == 1
+        spoil(data.rglob("part-*"))

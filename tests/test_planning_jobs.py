@@ -1,5 +1,6 @@
 """What the planning jobs save, and how they behave when run again, stopped or given bad input."""
 
+import csv
 from datetime import date, datetime
 from math import ceil
 from pathlib import Path
@@ -17,6 +18,7 @@ from fleetwright.queries.defaults import BACK_TO_BACK
 from fleetwright.queries.forecasts_sql import REVISED_FORECAST
 from fleetwright.shifts import InvalidSkeleton, Skeleton
 from fleetwright.sources import files
+from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.sources.tables import (
     CITY_SKELETONS,
     FORECAST,
@@ -26,7 +28,7 @@ from fleetwright.sources.tables import (
     UTILIZATION,
     planning_inputs,
 )
-from tests.support import assert_matches_sql, file_listing, frame, sorted_rows, stopping_before, write_tables
+from tests.support import assert_matches_sql, file_listing, frame, settings, sorted_rows, stopping_before, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (8, 9, 10))
 MORNING = Skeleton(["8,9"])
@@ -94,6 +96,62 @@ def test_inputs_under_the_planners_own_names_and_types(spark, tmp_path, output_d
         capacity.plan_capacity(spark, str(targets), str(targets), output_dir, ["8,9"])
 
 
+def plan_files(spark, folder: Path, output_dir: str, shift: str) -> capacity.SavedPlan:
+    targets = UTILIZATION.path(write_tables(folder.with_name("targets"), warehouse_utilization=TARGETS))
+    return capacity.plan_capacity(spark, str(folder), targets, output_dir, [shift])
+
+
+def test_text_files_are_read_each_by_its_own_header_and_keep_their_fractions(spark, tmp_path, output_dir):
+    folder = tmp_path / "my orders"
+    folder.mkdir()
+    early = "".join(f"2024-01-08,{hour},A,{orders}\r\n" for hour, orders in [(8, "40.0"), (9, "40.5"), (10, "40")])
+    (folder / "early [1].csv").write_text(f"\ufeffDate,Hour,Warehouse,ForecastedOrders\r\n{early}")
+    late = "".join(f"{hour}.0,A,40.5,2024-01-08\n" for hour in range(11, 16))
+    # Cells that are deliberately broken for the test.
+    unfit = "8,A,n/a,2024-01-08\n8,A,NaN,2024-01-08\n8.5,A,1,2024-01-08\n8,,1,2024-01-08\n8,A,1,2024-02-30\n"
+    (folder / "late.csv").write_text(f"Hour,Warehouse,forecasted_orders,Date\n{late}{unfit}")
+    saved = plan_files(spark, folder, output_dir, "8,15")
+    assert sorted_rows(saved.day_report()) == [("A", MONDAY, 323.0, 166, 3, 21, 168)]
+    assert dict(sorted_rows(saved.rejected_rows.groupBy("unfit_column").count())) == {
+        "warehouse": 1,
+        "forecast_date": 1,
+        "forecast_hour": 1,
+        "forecasted_orders": 2,
+    }
+    assert saved.rejected_rows.where("cells LIKE '%n/a%'").count() == 1
+
+
+def test_parquet_files_may_mix_spellings_and_hold_fractions(spark, tmp_path, output_dir):
+    folder = tmp_path / "orders"
+    folder.mkdir()
+    planners = {"Warehouse": ["A"], "Date": [MONDAY], "Hour": [8], "ForecastedOrders": [2.9]}
+    declared = {"warehouse": ["B"], "forecast_date": [MONDAY], "forecast_hour": [8], "forecasted_orders": [7]}
+    pq.write_table(pa.table(planners), folder / "planners.parquet")
+    pq.write_table(pa.table(declared), folder / "declared.parquet")
+    saved = plan_files(spark, folder, output_dir, "8,8")
+    assert sorted_rows(saved.details) == [(8, MONDAY, "A", 2.9, 2, 2), (8, MONDAY, "B", 7.0, 7, 7)]
+    assert saved.rejected_rows.isEmpty()
+
+
+@pytest.mark.parametrize("rows_per_file", [capacity.SPREADSHEET_ROWS, 20])
+def test_exported_details_keep_each_warehouse_together_in_hour_order(spark, output_dir, rows_per_file):
+    def export(days: list[date], orders: int) -> None:
+        rows = [(hour % 24, day, name, orders) for hour in range(96, 0, -1) for name in "BAC" for day in days]
+        details = spark.createDataFrame(pa.table(list(zip(*rows)), ["Hour", "Date", "Warehouse", "Riders"]))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            capacity.export_details(details, output_dir, rows_per_file)
+
+    export([MONDAY, TUESDAY], orders=1)
+    export([TUESDAY], orders=2)
+    for day, orders in ((MONDAY, "1"), (TUESDAY, "2")):
+        paths = sorted(Path(output_dir, "details_csv", f"export_name={day}").glob("*.csv"))
+        by_file = [list(csv.DictReader(path.read_text().splitlines())) for path in paths]
+        expected = [(str(at // 4), str(day), name, orders) for name in "ABC" for at in range(96)]
+        assert [tuple(row.values()) for rows in by_file for row in rows] == expected
+        in_one_file = sum(len({row["Warehouse"] for row in rows}) for rows in by_file) == 3
+        assert in_one_file == (rows_per_file > 96)
+
+
 def test_details_keep_each_warehouse_together_in_hour_order(spark, sample_dir, output_dir):
     capacity.refresh_details(*planning_inputs(spark, sample_dir), output_dir, BACK_TO_BACK)
     folders = sorted(Path(output_dir, "details").glob("Date=*"))
@@ -131,6 +189,14 @@ def test_a_stopped_run_goes_on_from_the_saved_dates(spark, output_dir):
     assert file_listing(output_dir) == finished
 
 
+@pytest.mark.parametrize(("skeleton", "buffer"), [(BACK_TO_BACK, 1), (MORNING, 0.9)])
+def test_going_on_with_other_settings_is_refused(spark, output_dir, skeleton, buffer):
+    inputs = frame(spark, FORECAST, [("B", MONDAY, 8, 2)]), frame(spark, UTILIZATION, TARGETS)
+    capacity.plan_remaining_dates(*inputs, output_dir, MORNING)
+    with pytest.raises(ValueError, match="choose another output folder"):
+        capacity.plan_remaining_dates(*inputs, output_dir, skeleton, buffer)
+
+
 def test_rejected_skeletons_are_listed_and_the_others_saved_apart(spark, output_dir):
     typed = [("early", 1, "8,9"), ("late", 1, "9,9"), ("night", 1, "8,9"), ("night", 2, "22,6")]
     inputs = frame(spark, FORECAST, [("B", MONDAY, 9, 4)]), frame(spark, UTILIZATION, TARGETS)
@@ -199,6 +265,16 @@ def test_loading_sheets_again_or_out_of_order_changes_nothing(spark, output_dir)
     assert sorted_rows(targets.quarantined.select(report)) == [(2, 3, "B\tBrix\t2,5", "productivity")]
 
 
+def test_a_load_that_stops_between_its_tables_completes_and_is_then_not_done_again(spark, output_dir):
+    with stopping_before(KeyedTable, "upsert", lambda table, _: table.path.endswith("quarantine")):
+        load_forecast_sheets(frame(spark, SHEETS, UPLOADS), output_dir)
+    loaded = load_forecast_sheets(frame(spark, SHEETS, UPLOADS), output_dir)
+    assert (loaded.accepted.count(), loaded.quarantined.count()) == (3, 1)
+    finished = file_listing(output_dir)
+    load_forecast_sheets(frame(spark, SHEETS, UPLOADS), output_dir)
+    assert file_listing(output_dir) == finished
+
+
 def test_planning_from_sheets_takes_the_latest_uploads_and_lists_lost_warehouses(spark, output_dir):
     plan_from_sheets(frame(spark, SHEETS, UPLOADS[:2]), output_dir, MORNING)
     saved = plan_from_sheets(frame(spark, SHEETS, UPLOADS[2:]), output_dir, MORNING)
