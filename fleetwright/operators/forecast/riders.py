@@ -65,15 +65,20 @@ def warehouse_cities(utilization: DataFrame) -> DataFrame:
     return productivity_targets(utilization).groupBy("warehouse").agg(F.min("city").alias("city"))
 
 
-def riders_at(buffer: float | Column) -> Column:
+def workload() -> Column:
+    """The riders that one pair needs before any buffer or rounding."""
+    return F.col("forecasted_orders") / F.col("productivity")
+
+
+def riders_at(buffer: float | Column, load: Column | None = None) -> Column:
     """The riders that one pair needs if they work at ``buffer`` times their productivity.
 
     A buffer of 0.9 keeps a tenth in reserve. The order of the two divisions matters, because the
-    ceiling turns the last bit of a double into a whole rider.
+    ceiling turns the last bit of a double into a whole rider. ``load`` stands in for the ``workload``.
     """
     if not isinstance(buffer, Column) and not 0 < buffer < math.inf:
         raise ValueError(f"the buffer must be a positive number, not {buffer}")
-    return F.ceil(F.col("forecasted_orders") / F.col("productivity") / buffer)
+    return F.ceil((workload() if load is None else load) / buffer)
 
 
 def rider_pairs(forecast: DataFrame, utilization: DataFrame, buffer: float = 1.0) -> DataFrame:

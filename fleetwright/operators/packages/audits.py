@@ -43,7 +43,11 @@ def source_readiness(sources: Mapping[str, DataFrame], as_of_dates: Iterable[dat
 
 
 def snapshot_quality(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot: repeated rows, packages with conflicting rows, and rows with each kind of fault."""
+    """Per snapshot: repeated rows, packages with conflicting rows, and rows with each kind of fault.
+
+    Only flags are shuffled for every row. Whole rows are compared, by their SHA-256 digests, just for the
+    packages that have several.
+    """
     status = F.col("lvl1_current_status")
     shipped, delivered = F.col("lvl1_shipped_ts"), F.col("lvl1_delivered_updated_ts")
     row_tests = {
@@ -52,18 +56,27 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
         "delivered_without_time": (status == statuses.DELIVERED) & delivered.isNull(),
         "time_disorder": (shipped < F.col("order_creation_ts")) | (delivered < shipped),
     }
-    versions = snapshots.groupBy(snapshots.columns).agg(F.count("*").alias("copies"))
-    packages = versions.groupBy("ds", "package_id").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("versions"),
-        *(sum_if(test, F.col("copies")).alias(fault) for fault, test in row_tests.items()),
+    key = ["ds", "package_id"]
+    faults = (F.count_if(test).alias(fault) for fault, test in row_tests.items())
+    packages = materialize(snapshots.groupBy(key).agg(F.count("*").alias("row_count"), *faults), "package-faults")
+    whole_row = F.to_json(F.struct(*snapshots.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    digests = snapshots.select(*key, F.unhex(F.sha2(whole_row, 256)).alias("digest"))
+    conflicts = (
+        lookup_join(digests, packages.where(F.col("row_count") > 1).select(key), key)
+        .groupBy(key)
+        .agg((F.count_distinct("digest") - 1).alias("rivals"))
+        .groupBy("ds")
+        .agg(F.sum("rivals").alias("rival_rows"), F.count_if(F.col("rivals") > 0).alias("conflicting"))
     )
-    return packages.groupBy("ds").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("packages"),
-        F.sum(F.col("row_count") - F.col("versions")).alias("repeated_rows"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_packages"),
-        *(F.sum(fault).alias(fault) for fault in row_tests),
+    sums = (F.sum(name).alias(name) for name in ("row_count", *row_tests))
+    totals = packages.groupBy("ds").agg(F.count("*").alias("packages"), *sums)
+    return totals.join(conflicts, "ds", "left").select(
+        "ds",
+        "row_count",
+        "packages",
+        (F.col("row_count") - F.col("packages") - F.zeroifnull("rival_rows")).alias("repeated_rows"),
+        F.zeroifnull("conflicting").alias("conflicting_packages"),
+        *row_tests,
     )
 
 
@@ -144,7 +157,7 @@ def status_mismatches(snapshot: DataFrame, events: DataFrame) -> DataFrame:
         .select("package_id", "latest.last_action", "latest.last_event_at")
     )
     claimed = statuses.cleaned(F.col("lvl1_current_status")).alias("snapshot_status")
-    claims = lookup_join(snapshot.select("package_id", claimed).distinct(), latest, ["package_id"])
+    claims = snapshot.select("package_id", claimed).distinct().join(latest, "package_id")
     # Matching whole structs adds no null filters, so both uses of ``last_times`` share one scan.
     confirmations = last_times.select(F.struct("last_event_at", "package_id", "last_action").alias("event"))
     claimed_event = F.struct("last_event_at", "package_id", F.col("snapshot_status").alias("last_action"))

@@ -68,13 +68,16 @@ def delivery_attempts(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     attempts = (
         lookup_join(trips, arrivals, ["package_id"], "left")
         .where(fails(F.col("create_at") > F.col("arrived_at")))
-        .groupBy("package_id", "arrived_at")
-        .agg(F.count_distinct("create_at").alias("attempts"))
+        .groupBy("package_id")
+        .agg(F.count_distinct("create_at").alias("attempts"), F.min("arrived_at").alias("arrived_at"))
     )
     provider = labels.shipping_provider(F.col("venture"), F.col("lm_3pl_name"), F.col("lm_node_name"))
-    packages = snapshot.select("package_id", "venture", provider.alias("provider")).distinct()
+    # Both sides have one row per package, so their join needs no shuffle of its own.
+    carriers = F.collect_set(F.struct("venture", provider.alias("provider")))
+    packages = snapshot.groupBy("package_id").agg(carriers.alias("carriers"))
     return (
-        lookup_join(packages, attempts, ["package_id"])
+        packages.join(attempts, "package_id")
+        .select("attempts", "arrived_at", F.inline("carriers"))
         .groupBy("venture", "provider", "attempts")
         .agg(F.count("*").alias("packages"), F.count("arrived_at").alias("delivered"))
     )

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.arithmetic import all_of, ceil_div, sum_if, total
-from fleetwright.operators.common.joins import lookup_join
-from fleetwright.operators.forecast.riders import DAY, riders_at
+from fleetwright.operators.forecast.riders import DAY, SLOT, riders_at, workload
 from fleetwright.operators.staffing.coverage import hourly_shortfalls
 from fleetwright.operators.staffing.demand import greatest_need, in_shift, need_by_hour
 from fleetwright.shifts import Skeleton
@@ -17,7 +16,8 @@ from fleetwright.shifts import Skeleton
 
 def buffer_scenarios(load: DataFrame, skeleton: Skeleton, percents: Iterable[int]) -> DataFrame:
     """Per warehouse and buffer: the riders booked, and the short hours and shortfall that remain."""
-    days = load.groupBy(*DAY).agg(need_by_hour(skeleton.hours), _plans(skeleton, map(F.lit, percents)))
+    plans = _plans(skeleton, map(F.lit, percents))
+    days = load.withColumn("workload", workload()).groupBy(*DAY).agg(need_by_hour(skeleton.hours), plans)
     shortfalls = hourly_shortfalls(skeleton)
     return (
         days.select("warehouse", "needs", F.inline("plans"))
@@ -34,18 +34,22 @@ def mildest_safe_buffer(load: DataFrame, skeleton: Skeleton) -> DataFrame:
     """Per day: the greatest ``buffer_percent`` from 1 to 100 that leaves no shift hour short, else null.
 
     A stronger buffer never lowers a capacity. So one pass over the load tries every tenth percent, and
-    a second tries the ten from the best of those upwards.
+    a second tries the ten from the best of those upwards. The load is read once and reduced to each hour's
+    different workloads, and both passes work on one shuffle of those.
     """
+    counted = load.groupBy(*SLOT, workload().alias("workload")).agg(F.sum("copies").alias("copies"))
+    workloads = counted.repartition(*DAY)
     every_tenth = _plans(skeleton, [F.lit(percent) for percent in range(91, 0, -10)])
     coarse = (
-        load.groupBy(*DAY)
+        workloads.withColumn("riders", F.ceil("workload"))
+        .groupBy(*DAY)
         .agg(need_by_hour(skeleton.hours), every_tenth)
         .withColumns({shift.peak_column: greatest_need(shift) for shift in skeleton})
         .withColumn("safe_percent", _first_safe(skeleton)["buffer_percent"])
         .drop("needs", "plans")
     )
     next_ten = _plans(skeleton, [F.col("safe_percent") + step for step in reversed(range(10))])
-    fine = lookup_join(load, coarse, DAY).groupBy(coarse.columns).agg(next_ten)
+    fine = workloads.join(coarse, list(DAY)).groupBy(coarse.columns).agg(next_ten)
     best = fine.select(*DAY, _first_safe(skeleton).alias("best")).select(*DAY, "best.*")
     rider_shifts = total(map(F.col, skeleton.capacity_columns))
     return best.select(*DAY, "buffer_percent", rider_shifts.alias("rider_shifts"))
@@ -56,7 +60,7 @@ def _plans(skeleton: Skeleton, percents: Iterable[Column]) -> Column:
     skeleton.require_disjoint()
 
     def plan(percent: Column) -> Column:
-        riders = riders_at(percent / 100) * F.col("copies")
+        riders = riders_at(percent / 100, F.col("workload")) * F.col("copies")
         capacities = (
             ceil_div(sum_if(in_shift(shift), riders), shift.length).alias(shift.capacity_column)
             for shift in skeleton

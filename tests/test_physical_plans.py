@@ -19,7 +19,7 @@ from fleetwright.queries.defaults import RELAY, WEEK
 from fleetwright.queries.deliveries_sql import STATUS_TRANSITIONS, SUCCESS_RATE_ROLLUP
 from fleetwright.queries.inputs import week_history
 from fleetwright.sources.tables import HISTORY, LEGACY_HISTORY, SNAPSHOTS, planning_inputs
-from tests.support import assert_matches_sql, final_plan, settings, sorted_rows
+from tests.support import assert_matches_sql, final_plan, settings, sorted_rows, spoil
 
 # Thresholds at which small tables behave as large ones do: nothing is broadcast, and skew is split.
 AS_IF_LARGE = {
@@ -46,14 +46,28 @@ def test_overlapping_shifts_are_planned_with_one_large_shuffle_and_no_python(spa
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "scans", "exchanges"), [(coverage.safe_buffer_search, 2, 5), (deliveries.delivery_attempts, 3, 7)]
+)
+def test_scans_and_shuffles_when_nothing_is_broadcast(spark, sample_dir, query, scans, exchanges):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(query(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("- Exchange")) == (scans, exchanges)
+
+
+def test_the_snapshot_audit_shuffles_no_whole_rows(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = audits.snapshot_quality_audit(spark, sample_dir)
+        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    widths = [int(width) for width in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)]
+    assert widths and max(widths) <= 7
+
+
 def test_the_extract_reads_only_the_weeks_partitions(spark, sample_dir, tmp_path):
     data = str(tmp_path)
     for table, columns in {SNAPSHOTS: ["ds"], HISTORY: ["ds", "hh"], LEGACY_HISTORY: ["ds", "hh"]}.items():
         table.read(spark, sample_dir).write.partitionBy(columns).parquet(table.path(data))
-    unneeded = [path for path in tmp_path.rglob("part-*") if not re.search("ds=20240121|ds=20240122/hh=03", str(path))]
-    assert unneeded
-    for path in unneeded:
-        path.write_text("made up for the test: reading this file fails")
+    spoil(path for path in tmp_path.rglob("part-*") if not re.search("ds=20240121|ds=20240122/hh=03", str(path)))
     assert_matches_sql(deliveries.success_rate_rollup(spark, data), sample_dir, SUCCESS_RATE_ROLLUP)
 
 
