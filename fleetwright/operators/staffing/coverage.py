@@ -28,8 +28,8 @@ def hourly_shortfalls(skeleton: Skeleton) -> list[Column]:
     return [excess(needs[hour], F.col(shift.capacity_column)) for shift in skeleton for hour in shift.hours]
 
 
-def hourly_coverage(needs: DataFrame, skeleton: Skeleton) -> DataFrame:
-    """All 24 hours of each day, with need and supply, and the riders that are short or idle."""
+def hourly_coverage(needs: DataFrame, skeleton: Skeleton, *keep: str) -> DataFrame:
+    """All 24 hours of each day, with need and supply, the riders that are short or idle, and the ``keep`` columns."""
     skeleton.require_disjoint()
     planned = needs.withColumns({shift.capacity_column: ordinary_capacity(shift) for shift in skeleton})
     on_duty = first_match((in_shift(shift), F.col(shift.capacity_column)) for shift in skeleton)
@@ -37,6 +37,7 @@ def hourly_coverage(needs: DataFrame, skeleton: Skeleton) -> DataFrame:
     need, supply = F.col("need"), F.coalesce(on_duty, F.lit(0))
     return hours.select(
         *SLOT,
+        *keep,
         on_duty.isNotNull().alias("in_shift"),
         need,
         supply.alias("supply"),

@@ -16,20 +16,23 @@ def weekly_roster(plan: DataFrame, skeleton: Skeleton, working_days: int) -> Dat
     Nobody works two shifts on one date, or more than ``working_days`` from Monday to Sunday. So the crew
     must fill the busiest date, and all the week's shifts with that many days each. No more are needed,
     because shifts are dealt out in turn. Riders are numbered from 1; a shift's run from ``first_rider``
-    to ``last_rider`` and go on at 1 after the crew's last. Days without a feasible plan are left out.
+    to ``last_rider`` and go on at 1 after the crew's last.
+
+    A day without a feasible plan has null capacities and riders. Its week is marked as not ``fully_planned``,
+    because the crew then only suffices for the other days.
     """
     if not 1 <= working_days <= 7:
         raise ValueError(f"a rider works 1 to 7 days a week, not {working_days}")
     capacity, crew, dealt = F.col("capacity"), F.col("crew"), F.col("dealt")
     week = Window.partitionBy("warehouse", "week_start")
-    so_far = week.orderBy("forecast_date", "start_hour", "capacity").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = week.orderBy("forecast_date", "start_hour", "end_hour").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        shift_view(plan, skeleton, "headcount")
-        .where(capacity.isNotNull())
+        shift_view(plan, skeleton, "headcount", with_end_hour=True)
         .withColumn("week_start", F.date_sub("forecast_date", F.weekday("forecast_date")))
         .withColumns(
             {
                 "crew": F.greatest(F.max("headcount").over(week), ceil_div(F.sum(capacity).over(week), working_days)),
+                "fully_planned": F.bool_and(capacity.isNotNull()).over(week),
                 "dealt": F.sum(capacity).over(so_far),
             }
         )
@@ -37,8 +40,10 @@ def weekly_roster(plan: DataFrame, skeleton: Skeleton, working_days: int) -> Dat
             "warehouse",
             "week_start",
             "crew",
+            "fully_planned",
             "forecast_date",
             "start_hour",
+            "end_hour",
             "capacity",
             F.when(capacity > 0, (dealt - capacity) % crew + 1).alias("first_rider"),
             F.when(capacity > 0, (dealt - 1) % crew + 1).alias("last_rider"),

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.forecast.riders import DAY, productivity_targets, riders_at, sound_forecast
 from fleetwright.operators.staffing.demand import in_shift, rows_per_shift
-from fleetwright.shifts import Skeleton
+from fleetwright.shifts import Shift, Skeleton
 
 
-def shift_view(plan: DataFrame, skeleton: Skeleton, day_figure: str) -> DataFrame:
-    """One row per day and shift, with its ``capacity`` and one figure of the whole day."""
-    return rows_per_shift(
-        plan, skeleton, lambda shift: {"capacity": F.col(shift.capacity_column), day_figure: F.col(day_figure)}
-    )
+def shift_view(plan: DataFrame, skeleton: Skeleton, day_figure: str, with_end_hour: bool = False) -> DataFrame:
+    """One row per day and shift, with its ``capacity`` and one figure of the whole day.
+
+    Shifts that start together can be told apart only ``with_end_hour``.
+    """
+
+    def measures(shift: Shift) -> dict[str, Column]:
+        end = {"end_hour": F.lit(shift.end)} if with_end_hour else {}
+        return {**end, "capacity": F.col(shift.capacity_column), day_figure: F.col(day_figure)}
+
+    return rows_per_shift(plan, skeleton, measures)
 
 
 def capacity_changes(old: DataFrame, new: DataFrame) -> DataFrame:

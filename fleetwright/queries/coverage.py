@@ -12,7 +12,9 @@ from fleetwright.operators.staffing.demand import hourly_needs, shift_totals
 from fleetwright.operators.staffing.fleet import share_fleet
 from fleetwright.operators.staffing.overnight import staff_across_midnight
 from fleetwright.operators.staffing.skeletons import validate_skeletons
+from fleetwright.operators.staffing.transfers import lend_idle_riders
 from fleetwright.operators.staffing.views import shift_view
+from fleetwright.operators.staffing.waiting import queue_waits
 from fleetwright.queries.defaults import ALL_DAY, BACK_TO_BACK
 from fleetwright.shifts import HOURS_PER_DAY, Shift, Skeleton
 from fleetwright.sources.tables import SKELETONS, UTILIZATION, planning_inputs
@@ -34,6 +36,17 @@ def undersupply_spells(spark: SparkSession, data_dir: str, skeleton: Skeleton =
     return coverage.undersupply_spells(hourly_coverage(spark, data_dir, skeleton))
 
 
+def order_wait_simulation(spark: SparkSession, data_dir: str, skeleton: Skeleton = ALL_DAY) -> DataFrame:
+    """How much of each day's work is done on time if the rest queues, and how long that waits."""
+    return queue_waits(hourly_coverage(spark, data_dir, skeleton))
+
+
+def rider_transfers(spark: SparkSession, data_dir: str, skeleton: Skeleton = BACK_TO_BACK) -> DataFrame:
+    """Who lends how many idle riders to which short warehouse of the same city, hour by hour."""
+    cities = warehouse_cities(UTILIZATION.read(spark, data_dir))
+    return lend_idle_riders(_needs(spark, data_dir, skeleton.hours), cities, skeleton)
+
+
 def city_capacity_rollup(spark: SparkSession, data_dir: str, skeleton: Skeleton = BACK_TO_BACK) -> DataFrame:
     """Planned riders and their utilization by city, by date and for the whole network."""
     forecast, utilization = planning_inputs(spark, data_dir)
@@ -67,7 +80,7 @@ def allocate_hourly_overlap(spark: SparkSession, data_dir: str, skeleton: Skelet
 def allocate_fewest_paid_hours(spark: SparkSession, data_dir: str, skeleton: Skeleton = SIX_WAVES) -> DataFrame:
     """The plan with the fewest paid hours that leaves no working hour short, for riders paid by the hour."""
     plan = hourly.staff_fewest_paid_hours(_needs(spark, data_dir, skeleton.hours), skeleton)
-    return shift_view(plan, skeleton, "paid_hours")
+    return shift_view(plan, skeleton, "paid_hours", with_end_hour=True)
 
 
 def allocate_overnight(spark: SparkSession, data_dir: str, shifts: Sequence[Shift] = DAY_AND_NIGHT) -> DataFrame:

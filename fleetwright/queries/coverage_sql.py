@@ -117,3 +117,56 @@ CHEAPEST_HANDOVERS = f"""
     FROM (SELECT warehouse, second_start, third_start, sum(paid)::BIGINT AS paid_hours FROM staffed GROUP BY ALL)
     QUALIFY row_number() OVER (PARTITION BY warehouse ORDER BY paid_hours, second_start, third_start) = 1
 """
+
+# Hour by hour, and then with one row for every rider-hour.
+QUEUE_WAITS = f"""
+    WITH RECURSIVE hours AS MATERIALIZED (
+        SELECT warehouse, forecast_date, need, supply,
+               (forecast_date - DATE '1970-01-01') * 24 + forecast_hour AS hour,
+               row_number() OVER (PARTITION BY warehouse ORDER BY forecast_date, forecast_hour) AS step
+        FROM ({_coverage_of([(0, 7), (8, 15), (16, 23)])})
+    ),
+    queue AS (
+        SELECT DISTINCT warehouse, 0::BIGINT AS step, 0::BIGINT AS joined, 0::BIGINT AS done, 0::BIGINT AS earlier
+        FROM hours
+        UNION ALL
+        SELECT h.warehouse, h.step, joined + need, least(joined + need, done + supply), done
+        FROM queue q JOIN hours h ON h.warehouse = q.warehouse AND h.step = q.step + 1
+    ),
+    states AS MATERIALIZED (SELECT * FROM hours JOIN queue USING (warehouse, step)),
+    waits AS (
+        SELECT warehouse, forecast_date, unit, served_at - hour AS wait
+        FROM (SELECT warehouse, forecast_date, hour, unnest(range(joined - need, joined)) AS unit FROM states)
+        LEFT JOIN (SELECT warehouse, hour AS served_at, unnest(range(earlier, done)) AS unit FROM states)
+        USING (warehouse, unit)
+    )
+    SELECT warehouse, forecast_date, count(unit) AS need, count(*) FILTER (wait = 0) AS on_time,
+           count(*) FILTER (wait > 0) AS late, count(unit) - count(wait) AS unserved,
+           coalesce(sum(wait), 0)::BIGINT AS wait_hours, coalesce(max(wait), 0) AS longest_wait,
+           any_value(backlog) AS backlog
+    FROM (SELECT warehouse, forecast_date, arg_max(joined - done, step) AS backlog FROM states GROUP BY ALL)
+    LEFT JOIN waits USING (warehouse, forecast_date)
+    GROUP BY ALL
+"""
+
+
+def _riders_in_line(gap: str) -> str:
+    """One row for every idle or missing rider, with its place in its pool's line."""
+    return f"""
+        SELECT city, forecast_date, forecast_hour, warehouse, shortfall, row_number() OVER (
+            PARTITION BY city, forecast_date, forecast_hour ORDER BY {gap} DESC, warehouse
+        ) AS place
+        FROM (SELECT *, unnest(range({gap})) FROM ({_coverage_of(BACK_TO_BACK)}) WHERE in_shift)
+        JOIN ({WAREHOUSE_CITIES}) USING (warehouse)
+    """
+
+
+LENT_RIDERS = f"""
+    SELECT city, forecast_date, forecast_hour, i.warehouse AS from_warehouse, m.warehouse AS to_warehouse,
+           count(*) AS riders,
+           (m.shortfall - sum(count(*)) OVER (PARTITION BY forecast_date, forecast_hour, m.warehouse))::BIGINT
+               AS still_short
+    FROM ({_riders_in_line("idle")}) i
+    JOIN ({_riders_in_line("shortfall")}) m USING (city, forecast_date, forecast_hour, place)
+    GROUP BY city, forecast_date, forecast_hour, i.warehouse, m.warehouse, m.shortfall
+"""

@@ -7,10 +7,15 @@ from functools import cache
 import numpy as np
 import pytest
 
+from fleetwright.operators.forecast.riders import rider_load, warehouse_cities
+from fleetwright.operators.staffing.demand import hourly_needs
+from fleetwright.operators.staffing.transfers import lend_idle_riders
 from fleetwright.queries import coverage
-from fleetwright.queries.coverage_sql import HOURLY_NEEDS, WAREHOUSE_CITIES
+from fleetwright.queries.coverage_sql import HOURLY_NEEDS, LENT_RIDERS, WAREHOUSE_CITIES
+from fleetwright.queries.defaults import BACK_TO_BACK
 from fleetwright.shifts import InvalidSkeleton, Shift, Skeleton
-from tests.support import grouped, run_sql, sorted_rows
+from fleetwright.sources.tables import planning_inputs
+from tests.support import assert_matches_sql, grouped, run_sql, sorted_rows
 from tests.test_allocation import accepted_shifts
 
 
@@ -90,8 +95,15 @@ def hour_prices(shifts: tuple[tuple[int, int], ...]) -> tuple[list[list[int]], n
     return [[hour for hour in crews if crews[hour] == crew] for crew in distinct], prices
 
 
-def test_every_hour_is_covered_with_the_fewest_paid_hours(spark, data_dir):
-    shifts = ((6, 9), (8, 13), (10, 12), (12, 16), (19, 21), (20, 23))
+PAID_BY_THE_HOUR = {
+    "two groups": ((6, 9), (8, 13), (10, 12), (12, 16), (19, 21), (20, 23)),
+    "full and half days": ((8, 20), (8, 13), (14, 20)),
+    "default": tuple((shift.start, shift.end) for shift in coverage.SIX_WAVES),
+}
+
+
+@pytest.mark.parametrize("shifts", PAID_BY_THE_HOUR.values(), ids=PAID_BY_THE_HOUR)
+def test_every_hour_is_covered_with_the_fewest_paid_hours(spark, data_dir, shifts):
     hour_groups, prices = hour_prices(shifts)
     result = coverage.allocate_fewest_paid_hours(spark, data_dir, Skeleton(shifts))
     plans = grouped(result, "warehouse", "forecast_date")
@@ -100,7 +112,8 @@ def test_every_hour_is_covered_with_the_fewest_paid_hours(spark, data_dir):
         needs, on_duty = np.array(needs_by_day(data_dir)[day]), np.zeros(24, dtype=int)
         for row in rows:
             assert row["capacity"] >= 0
-            on_duty[row["start_hour"] : dict(shifts)[row["start_hour"]] + 1] += row["capacity"]
+            on_duty[row["start_hour"] : row["end_hour"] + 1] += row["capacity"]
+        assert sorted((row["start_hour"], row["end_hour"]) for row in rows) == sorted(shifts)
         assert all((on_duty[hours] >= needs[hours]).all() for hours in hour_groups)
         fewest = (prices @ [needs[hours].max() for hours in hour_groups]).max()
         assert {row["paid_hours"] for row in rows} == {on_duty.sum()} == {fewest}
@@ -138,3 +151,10 @@ def test_a_limited_fleet_goes_where_each_rider_helps_most(spark, data_dir, shift
         assert assigned.min() >= 0 and assigned.sum() == fleet
         assert np.maximum(needs - assigned[:, None], 0).sum() == least_shortfall
         assert {(row["fleet"], row["pool_shortfall"]) for row in rows} == {(fleet, least_shortfall)}
+
+
+def test_lending_in_many_lanes_and_sections_changes_no_transfer(spark, sample_dir):
+    forecast, utilization = planning_inputs(spark, sample_dir)
+    needs = hourly_needs(rider_load(forecast, utilization))
+    transfers = lend_idle_riders(needs, warehouse_cities(utilization), BACK_TO_BACK, piece=3)
+    assert_matches_sql(transfers, sample_dir, LENT_RIDERS)

@@ -41,6 +41,8 @@ EXPECTED = {
     allocation.input_repair_impact: allocation_sql.REPAIRED_SHIFTS,
     coverage.hourly_coverage: coverage_sql.HOURLY_COVERAGE,
     coverage.undersupply_spells: coverage_sql.UNDERSUPPLY_SPELLS,
+    coverage.order_wait_simulation: coverage_sql.QUEUE_WAITS,
+    coverage.rider_transfers: coverage_sql.LENT_RIDERS,
     coverage.city_capacity_rollup: coverage_sql.CITY_CAPACITY_ROLLUP,
     coverage.buffer_scenarios: coverage_sql.BUFFER_SCENARIOS,
     coverage.safe_buffer_search: coverage_sql.MILDEST_SAFE_BUFFERS,
@@ -48,6 +50,7 @@ EXPECTED = {
     coverage.shift_design_search: coverage_sql.CHEAPEST_HANDOVERS,
     capacity_plans.capacity_plan_run: capacity_plans_sql.RELAY_SUMMARY,
     capacity_plans.capacity_plan_details: capacity_plans_sql.PLAN_DETAILS,
+    capacity_plans.capacity_details_csv_export: capacity_plans_sql.EXPORTED_DETAILS,
     capacity_plans.capacity_plan_from_sheets: capacity_plans_sql.SHEET_SUMMARY,
     capacity_plans.capacity_plan_resume: capacity_plans_sql.ALL_DAY_SUMMARY,
     capacity_plans.replan_after_revisions: capacity_plans_sql.REPLANNED_SHIFTS,

@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 
 from fleetwright.queries.allocation import rider_roster
-from fleetwright.queries.capacity_plans_sql import RELAY_SUMMARY
-from fleetwright.queries.defaults import RELAY
+from fleetwright.queries.allocation_sql import cheapest_plans_of
+from fleetwright.shifts import Skeleton
 from tests.support import grouped, records, run_sql, sorted_rows
 
 
@@ -20,13 +20,20 @@ def riders_of(shift: dict) -> list[int]:
 
 
 @pytest.mark.parametrize("working_days", [2, 6])
-def test_the_smallest_crew_fills_the_plan(spark, data_dir, working_days):
-    roster = rider_roster(spark, data_dir, working_days=working_days).toArrow()
-    days = records(run_sql(data_dir, f"SELECT * FROM ({RELAY_SUMMARY}) WHERE objective IS NOT NULL"))
-    planned = [(day["EW"], day["Date"], shift.start, day[shift.capacity_column]) for day in days for shift in RELAY]
-    assert sorted_rows(roster.select(["warehouse", "forecast_date", "start_hour", "capacity"])) == sorted(planned)
+@pytest.mark.parametrize("hours", [[(6, 13), (12, 19), (16, 23)], [(8, 20), (8, 13), (14, 20)]], ids=["relay", "nested"])
+def test_the_smallest_crew_fills_the_plan(spark, data_dir, hours, working_days):
+    skeleton = Skeleton(hours)
+    roster = rider_roster(spark, data_dir, skeleton=skeleton, working_days=working_days).toArrow()
+    planned = [
+        (day["warehouse"], day["forecast_date"], shift.start, shift.end, day[shift.capacity_column])
+        for day in records(run_sql(data_dir, cheapest_plans_of(hours)))
+        for shift in skeleton
+    ]
+    columns = ["warehouse", "forecast_date", "start_hour", "end_hour", "capacity"]
+    assert sorted_rows(roster.select(columns)) == sorted(planned)
     for (_, monday), shifts in grouped(roster, "warehouse", "week_start").items():
         assert all((shift["forecast_date"] - monday).days == shift["forecast_date"].weekday() for shift in shifts)
+        assert {shift["fully_planned"] for shift in shifts} == {None not in [shift["capacity"] for shift in shifts]}
         (crew,) = {shift["crew"] for shift in shifts}
         duties = [(rider, shift["forecast_date"]) for shift in shifts for rider in riders_of(shift)]
         assert len(set(duties)) == len(duties)
