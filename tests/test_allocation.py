@@ -142,6 +142,28 @@ def test_branching_equals_brute_force_for_any_skeleton(shifts, needs):
     assert plans[0].tolist() == best_among(plans_between(0 * peak, peak), shared, demand)
 
 
+def least_objective(shared: np.ndarray, demand: np.ndarray, peak: np.ndarray) -> int:
+    """Try every capacity of all shifts but the last, which gets the least that the others leave to it."""
+    best = (shared @ peak).sum()
+    middles = plans_between(0 * peak[1:-1], peak[1:-1]) @ shared[1:-1]
+    for first in range(peak[0] + 1):
+        supply = first * shared[0] + middles
+        last = np.ceil((demand - supply) / np.maximum(shared[-1], 1)).max(axis=1).clip(0, peak[-1]).astype(int)
+        supply += last[:, None] * shared[-1]
+        best = supply[(supply >= demand).all(axis=1)].sum(axis=1).min(initial=best)
+    return best
+
+
+@pytest.mark.parametrize(("shape", "busiest"), [("relay", 400), ("full and half days", 400), ("five waves", 30)])
+def test_busy_days_get_the_least_objective_of_all_plans(spark, shape, busiest):
+    shifts, shared = SHAPES[shape], shared_hours(SHAPES[shape])
+    needs = np.random.default_rng(2).integers(0, busiest, (5, 24))
+    for day, capacities in zip(needs, allocate_needs(spark, needs, shifts), strict=True):
+        demand, peak = np.array([(day[start : end + 1].sum(), day[start : end + 1].max()) for start, end in shifts]).T
+        assert (shared @ capacities >= demand).all() and (capacities <= peak).all()
+        assert (shared @ capacities).sum() == least_objective(shared, demand, peak)
+
+
 def test_five_overlapping_shifts(spark, data_dir):
     shifts = SHAPES["five waves"]
     plans = grouped(allocation.allocate_many_shifts(spark, data_dir), "warehouse", "forecast_date")
@@ -154,6 +176,8 @@ def test_near_optimal_plans_fit_and_stay_within_one_rider_per_shift(spark, data_
     quick = grouped(allocation.allocate_near_optimal(spark, data_dir), "warehouse", "forecast_date")
     best = grouped(allocation.allocate_many_shifts(spark, data_dir, allocation.STAGGERED), "warehouse", "forecast_date")
     assert quick.keys() == totals.keys()
+    quiet = [day for day, (_, peak) in totals.items() if np.prod(np.add(peak, 1.0)) <= BRUTE_FORCE_PLANS]
+    assert_plans_are_best({day: best[day] for day in quiet}, {day: totals[day] for day in quiet}, shifts, "start_hour")
     for day, (demand, peak) in totals.items():
         capacities = np.array([row["capacity"] for row in sorted(quick[day], key=lambda row: row["start_hour"])])
         if (shared @ peak < demand).any():
