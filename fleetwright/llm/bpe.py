@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -35,6 +36,14 @@ LONGEST_MEMO_KEY = 64
 # A word's last symbol is spelt so many code points higher, clear of the byte-level alphabet.
 _WORD_END_SHIFT = 0x400
 _NEVER = 2**31
+_LETTERS = string.ascii_letters.encode()
+
+# The split pattern and the white space rule of tokenizers that mark word ends.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+# A word in the byte-level alphabet, or the id of a special token.
+Word = str | tuple[int]
 
 
 @dataclass(frozen=True)
@@ -119,9 +128,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
 
     @F.arrow_udf("binary" if packed else "array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(**tables.value))
+        encode_text = text_encoder(Vocabulary(**tables.value))
         for texts in batches:
-            encoded = pa.array(map(encoder.encode, texts.to_pylist()), pa.binary())
+            encoded = pa.array(map(encode_text, texts.to_pylist()), pa.binary())
             yield encoded if packed else _unpack(encoded)
 
     # Marked so that the optimizer doesn't evaluate it once for each use.
@@ -152,50 +161,78 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(token_text("token_ids").cast("string")))
 
 
-class Encoder:
-    """Encodes texts within one task, and remembers the words and token pairs that it has met."""
+def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
+    """A function from a text in UTF-8 to its packed ids. It remembers the words that it has met."""
+    splitter, encode_word = _Splitter(vocabulary), _Memo(_WordEncoder(vocabulary).encode).__getitem__
+    encode_stretch = _Memo(lambda stretch: b"".join(map(encode_word, splitter.words(stretch)))).__getitem__
+    return lambda text: b"".join(map(encode_stretch, splitter.stretches(text)))
 
+
+class _WordEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        steps = Tokenizer.from_str(json.dumps(vocabulary.settings))
-        self.normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        self.split_words = steps.pre_tokenizer.pre_tokenize_str
-        # No word reaches across these cuts, so the stretches between them are encoded one by one.
-        keeps_space = self.split_words(self.normalize(" \n"))
-        self.cut = re.compile(rb"(?<=[!-~])(?=\s)").split if keeps_space else bytes.split
-        special = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
-        self.split_special = re.compile(f"({special or '(?!)'})").split
-        self.stretch_ids = _Memo(self._encode_stretch)
-        self.compatible = _Memo(lambda pair: vocabulary.compatible(*pair))
+        # For each token, whether it can follow another.
+        self.can_follow: list[dict[int, bool]] = [{} for _ in vocabulary.tokens]
+
+    def encode(self, word: Word) -> bytes:
+        """The packed ids of one word, in time linear in its length."""
+        vocabulary, can_follow = self.vocabulary, self.can_follow
+        if isinstance(word, tuple):
+            return struct.pack("<I", *word)
+        if vocabulary.marks_word_ends:
+            word = word[:-1] + _as_word_end(word[-1])
+        last_token, before, solved = [], [], -1
+        # The automaton lists each prefix's suffixes from the longest down.
+        for end, (token, length) in vocabulary.suffixes.iter(word):
+            if end == solved:
+                continue
+            if length <= end:
+                previous = last_token[end - length]
+                fits = can_follow[token].get(previous)
+                if fits is None:
+                    fits = can_follow[token][previous] = vocabulary.compatible(previous, token)
+                if not fits:
+                    continue
+            last_token.append(token)
+            before.append(end - length)
+            solved = end
+        ids = []
+        while solved >= 0:
+            ids.append(last_token[solved])
+            solved = before[solved]
+        return struct.pack(f"<{len(ids)}I", *reversed(ids))
 
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a text in UTF-8."""
-        return b"".join(map(self.stretch_ids.__getitem__, self.cut(text)))
 
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        ids = []
-        for part in self.split_special(stretch.decode(errors="replace")):
-            if part in self.vocabulary.special:
-                ids.append(self.vocabulary.special[part])
-            else:
-                for word, _ in self.split_words(self.normalize(part)):
-                    ids += self.encode_word(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+class _Splitter:
+    """Cuts texts into stretches that no word reaches across, and these into normalised words."""
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of one word in the byte-level alphabet, in time linear in its length."""
-        if self.vocabulary.marks_word_ends:
-            word = word[:-1] + _as_word_end(word[-1])
-        compatible = self.compatible
-        last_token, before = [None] * len(word), [-1] * len(word)
-        for end, (token, length) in self.vocabulary.suffixes.iter(word):
-            if last_token[end] is None and (length > end or compatible[last_token[end - length], token]):
-                last_token[end], before[end] = token, end - length
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            ids.append(last_token[end])
-            end = before[end]
-        return ids[::-1]
+    def __init__(self, vocabulary: Vocabulary):
+        steps = Tokenizer.from_str(json.dumps(vocabulary.settings))
+        normalize, pre_tokenizer = steps.normalizer.normalize_str if steps.normalizer else str, steps.pre_tokenizer
+        special = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
+        around_special = re.compile(f"({special or '(?!)'})")
+
+        def split(stretch: bytes) -> tuple[Word, ...]:
+            words: list[Word] = []
+            for part in around_special.split(stretch.decode(errors="replace")):
+                if part in vocabulary.special:
+                    words.append((vocabulary.special[part],))
+                else:
+                    words += [word for word, _ in pre_tokenizer.pre_tokenize_str(normalize(part))]
+            return tuple(words)
+
+        self.split = _Memo(split)
+        self.lowers = normalize("A") == "a"
+        self.stretches = re.compile(rb"(?<=[!-~])(?=\s)").split if split(b" \n") else bytes.split
+
+    def words(self, stretch: bytes) -> tuple[Word, ...]:
+        """Leading ASCII letters only lengthen the first word, so just the endings are split, and these recur."""
+        stem = len(stretch) - len(stretch.lstrip(_LETTERS)) - 1
+        if stem < 1:
+            return self.split[stretch]
+        first, *others = self.split[stretch[stem:]]
+        letters = stretch[:stem].decode()
+        return (letters.lower() if self.lowers else letters) + first, *others
 
 
 class _Memo(dict):
@@ -221,17 +258,22 @@ def _require_supported(settings: dict) -> None:
     """Refuse the tokenizers that would silently get other ids here than from their own library."""
     model = settings["model"]
     splitter, normalizer = settings["pre_tokenizer"] or {}, settings["normalizer"] or {"normalizers": []}
-    last_split = splitter.get("pretokenizers", [splitter])[-1]
-    normalizers = {step["type"] for step in normalizer.get("normalizers", [normalizer])}
-    token_options = ("single_word", "lstrip", "rstrip", *(["normalized"] if normalizers else []))
+    *splits, to_bytes = splitter.get("pretokenizers", [splitter])
+    patterns = [split.get("pattern") for split in splits]
+    steps = normalizer.get("normalizers", [normalizer])
+    token_options = ("single_word", "lstrip", "rstrip", *(["normalized"] if steps else []))
     problems = {
         "a model other than BPE": model.get("type", "BPE") != "BPE",
         "these model options": any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
-        "an alphabet other than bytes": last_split.get("type") != "ByteLevel",
-        "a prefix space": last_split.get("add_prefix_space"),
-        "this normaliser": normalizers - {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "Replace"},
+        "an alphabet other than bytes": to_bytes.get("type") != "ByteLevel",
+        "a prefix space": to_bytes.get("add_prefix_space"),
+        "this word pattern": patterns != ([] if to_bytes.get("use_regex", True) else [{"Regex": _WORD_PATTERN}]),
+        "this normaliser": any(step["type"] not in ("NFC", "Lowercase") and step != _ONE_SPACE for step in steps),
         "this decoder": settings["decoder"] and settings["decoder"]["type"] != "ByteLevel",
-        "these added tokens": any(token[option] for token in settings["added_tokens"] for option in token_options),
+        "these added tokens": any(
+            any(map(token.get, token_options)) or not re.fullmatch(r"[^\w\s]\S*", token["content"])
+            for token in settings["added_tokens"]
+        ),
     }
     if found := [problem for problem, present in problems.items() if present]:
         raise ValueError(f"can't encode with {' or '.join(found)}")

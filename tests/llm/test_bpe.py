@@ -41,17 +41,21 @@ def tokenizers(request) -> tuple[bpe.Vocabulary, Tokenizer]:
     return bpe.Vocabulary.from_file(path), Tokenizer.from_file(path)
 
 
+@pytest.fixture(scope="module")
+def encode_text(tokenizers):
+    return bpe.text_encoder(tokenizers[0])
+
+
 def library_round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
     ids = library.encode(text or "", add_special_tokens=False).ids
     return ids, library.decode(ids, skip_special_tokens=False)
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.text() | st.text("aeinst' \n.1É\u0301\u00a0", max_size=60))
-def test_any_text_gets_the_ids_of_merging(tokenizers, text):
-    vocabulary, library = tokenizers
-    ids, _ = library_round_trip(library, text)
-    assert bpe.Encoder(vocabulary).encode(text.encode()) == struct.pack(f"<{len(ids)}I", *ids)
+@given(st.text() | st.text("aeinstAS' \n.1É\u0301\u00a0", max_size=60))
+def test_any_text_gets_the_ids_of_merging(tokenizers, encode_text, text):
+    ids, _ = library_round_trip(tokenizers[1], text)
+    assert encode_text(text.encode()) == struct.pack(f"<{len(ids)}I", *ids)
 
 
 def test_awkward_rows_are_encoded_and_decoded(spark, tokenizers):
