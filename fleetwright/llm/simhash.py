@@ -7,6 +7,8 @@ is too crowded to join is split in the same way by its remaining bits, so no lin
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, repeat
@@ -31,9 +33,7 @@ LARGEST_DISTANCE = 8
 
 _SHARED_BLOCKS = 2
 _BUCKET = ["bits", "table"]
-_TABLE_SCHEMA = pa.schema(
-    {"table": pa.int32(), "parent": pa.int32(), "mask": pa.int64(), "must_differ": pa.list_(pa.int64())}
-)
+_TABLES_BY_PARENT = "map<string, array<struct<table int, mask bigint, must_differ array<bigint>>>>"
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -135,9 +135,12 @@ class _Table(NamedTuple):
 
 def _deal_to_tables(fingerprints: DataFrame, tables: list[tuple[int, _Table]]) -> DataFrame:
     """Each fingerprint once for every table that splits its ``parent``, with the ``bits`` to join on there."""
-    rows = [{"table": number, "parent": parent, **table._asdict()} for number, (parent, table) in enumerate(tables)]
-    splits = fingerprints.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _TABLE_SCHEMA))
-    return fingerprints.join(splits, "parent").withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    by_parent = defaultdict(list)
+    for number, (parent, table) in enumerate(tables):
+        by_parent[parent].append({"table": number, **table._asdict()})
+    own_tables = F.from_json(F.lit(json.dumps(by_parent)), _TABLES_BY_PARENT)[F.col("parent").cast("string")]
+    dealt = fingerprints.select("fingerprint", F.inline(own_tables))
+    return dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _verified_pairs(rows: DataFrame, max_distance: int) -> DataFrame:

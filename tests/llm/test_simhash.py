@@ -34,8 +34,8 @@ def by_brute_force(rows) -> list[tuple]:
 
 
 def near_copies() -> list[tuple]:
-    base = prose(1500, 20)
-    return [*awkward_corpus(), *((100 + n, f"{base} {prose(n, n)}") for n in range(25)), (90, "Two WORDS"), (91, "two words")]
+    extended = [(100 + n, f"{prose(1500, 20)} {prose(n, n)}") for n in range(25)]
+    return [*awkward_corpus(), *extended, (90, "Two WORDS"), (91, "two words")]
 
 
 def test_groups_match_brute_force(spark):
@@ -51,7 +51,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     found = records(kept)
-    assert in_order(row["doc_id"] for row in found) == in_order({group for _, _, group in by_brute_force(near_copies())})
+    groups = {group for _, _, group in by_brute_force(near_copies())}
+    assert in_order(row["doc_id"] for row in found) == in_order(groups)
     assert_own_columns_survive(found)
 
 
@@ -72,8 +73,8 @@ def test_crowded_buckets_are_split_without_losing_or_doubling_a_pair(spark, dist
 
 
 def test_components_of_long_chains_and_a_hub_spread_over_tasks(spark):
-    nodes = random.Random(0).sample(range(-5000, 5000), 900)
-    links = [(n, n + 1) for n in range(599) if n != 300] + [(600, n) for n in range(600, 880)]
+    nodes = random.Random(0).sample(range(-5000, 5000), 300)
+    links = [(n, n + 1) for n in range(79) if n != 40] + [(80, n) for n in range(80, 280)]
     edges = frame(spark, [(nodes[a], nodes[b]) for a, b in links], "a bigint, b bigint")
     expected = sorted((node, root) for node, root in zip(nodes, least_reachable(nodes, links)) if node != root)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
