@@ -258,6 +258,6 @@ def _results(nodes: DataFrame, found: DataFrame) -> DataFrame:
     clique_sizes = members.groupBy("clique").agg(F.sum("copies").alias("clique_rows"))
     in_cliques = lookup_join(members, clique_sizes, ["clique"]).select("node", F.col("clique_rows") - F.col("copies"))
     degrees = found.select("node", "links").union(in_cliques).groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = label_components(nodes.select("node", "first_id", "digest", "copies"), links).join(degrees, "node", "left")
+    labelled = label_components(nodes.select("node", "first_id", "digest", "copies"), links)
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    return labelled.select("digest", n_links.alias("n_links"), "component_id")
+    return labelled.join(degrees, "node", "left").select("digest", n_links.alias("n_links"), "component_id")

@@ -80,7 +80,8 @@ def test_invalid_utf8_is_read_as_the_replacement_character(spark, tokenizers):
     vocabulary, library = tokenizers
     # Deliberately corrupted for the test.
     docs = spark.range(1).select(F.lit(b"caf\xff au lait").cast("string").alias("text"))
-    assert bpe.encode(docs, vocabulary).select("token_ids").first()[0] == library_round_trip(library, "caf\ufffd au lait")[0]
+    ids, _ = library_round_trip(library, "caf\ufffd au lait")
+    assert sorted_rows(bpe.encode(docs, vocabulary).select("token_ids")) == [(ids,)]
 
 
 def test_an_empty_table_gives_no_rows(spark, tokenizers):

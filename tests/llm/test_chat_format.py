@@ -76,7 +76,8 @@ def test_awkward_conversations_are_rendered(spark):
 
 def test_a_conversation_in_parts_costs_what_it_costs_whole(spark):
     draw = random.Random(0)
-    rows = [(conv_id, turn // 2, draw.choice((*ROLES, None)), f"<{turn}>") for conv_id in (None, 1, 2, 3) for turn in range(150)]
+    places = product((None, 1, 2, 3), range(150))
+    rows = [(conv_id, turn // 2, draw.choice((*ROLES, None)), f"<{turn}>") for conv_id, turn in places]
     turns = frame(spark, [*rows, (4, 0, "user", "<0>")], CONVERSATIONS.schema)
     whole = grouped(format_conversations(turns, BRACKETS), "conv_id")
     in_parts = grouped(format_conversations(turns, BRACKETS, turns_per_part=7), "conv_id")

@@ -35,8 +35,8 @@ def test_two_substitutions_anywhere_are_caught_and_three_are_not(spark):
     item = prose(13, 0).split()
     changes = [places for count in range(4) for places in combinations(range(13), count)]
     copies = (" ".join("other" if n in places else word for n, word in enumerate(item)) for places in changes)
-    docs = documents(spark, [(n, f"{prose(n % 3, n + 1)} {copy} {prose(n % 2, n + 1)}") for n, copy in enumerate(copies)])
-    found = flag_contaminated(docs, frame(spark, [(7, " ".join(item))], BENCHMARK.schema))
+    rows = [(n, f"{prose(n % 3, n + 1)} {copy} {prose(n % 2, n + 1)}") for n, copy in enumerate(copies)]
+    found = flag_contaminated(documents(spark, rows), frame(spark, [(7, " ".join(item))], BENCHMARK.schema))
     expected = [(n, 13 - len(places) if len(places) <= 2 else 0) for n, places in enumerate(changes)]
     assert sorted_rows(found.select("doc_id", "best_overlap")) == expected
 
@@ -55,7 +55,8 @@ def test_awkward_documents_and_items(spark):
     long_end = " ".join(dict(awkward_corpus())[50].split()[15_000:15_020])
     items = [(1, long_end), *[(2, prose(80, 10))] * 2, (None, prose(60, 12)), (3, None), (4, ""), (5, "short")]
     items += [(6, "Which café sells the best tea in town?")]
-    rows = [*awkward_corpus(), (80, "So: WHICH cafe\u0301 sells\nthe “best” tea, in town"), (81, "which café sells the best tea in")]
+    rows = [*awkward_corpus(), (80, "So: WHICH cafe\u0301 sells\nthe “best” tea, in town")]
+    rows += [(81, "which café sells the best tea in")]
     docs = with_clashing_columns(documents(spark, rows), "contaminated", "item_ids")
     found = records(flag_contaminated(docs, frame(spark, items, BENCHMARK.schema)))
     assert len(found) == len(rows)
@@ -77,7 +78,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     def spelt(table) -> dict[int, str]:
-        return {row[0]: f" {' '.join(tokenize(row[1].encode()))} " for row in sorted_rows(table.read(spark, sample_dir))}
+        rows = sorted_rows(table.read(spark, sample_dir))
+        return {row_id: f" {' '.join(tokenize(text.encode()))} " for row_id, text, *_ in rows}
 
     items = spelt(BENCHMARK).values()
     quoting = {doc_id for doc_id, text in spelt(DOCUMENTS).items() if any(item in text for item in items)}

@@ -37,7 +37,8 @@ def clustered_vectors() -> list[tuple]:
     draw = np.random.default_rng(0)
     centre = draw.standard_normal(16)
     noises = [0.01] * 150 + [0.2] * 150 + [50.0] * 100
-    rows = [(n * 37 % 401, (centre + noise * draw.standard_normal(16)).tolist(), int(n % 5 > 0)) for n, noise in enumerate(noises)]
+    vectors = [(centre + noise * draw.standard_normal(16)).tolist() for noise in noises]
+    rows = [(n * 37 % 401, vector, int(n % 5 > 0)) for n, vector in enumerate(vectors)]
     same = centre.tolist()
     odd = [None, [], [0.0] * 16, [None, *same[1:]], [math.nan, *same[1:]], [-math.inf, *same[1:]]]
     return [

@@ -68,7 +68,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_few_unique_lines_are_suspected(spark):
-    rows = [(doc_id, "\n".join(["footer", *(prose(4, doc_id * 100 + line) for line in range(100))])) for doc_id in range(100)]
+    rows = [(n, "\n".join(["footer", *(prose(4, n * 100 + line) for line in range(100))])) for n in range(100)]
     suspects = [row["line"] for row in records(suspected_lines(documents(spark, rows)))]
     assert suspects.count("footer") == 100
     assert len(suspects) - 100 < 0.01 * 100 * 100
@@ -94,6 +94,7 @@ def test_a_filter_built_in_spark_answers_in_numpy_and_keeps_its_bound(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    result, expected = queries.common_lines(spark, sample_dir), run_sql(sample_dir, queries_sql.LINES_LEFT_BY_COMMON_LINES)
+    result = queries.common_lines(spark, sample_dir)
+    expected = run_sql(sample_dir, queries_sql.LINES_LEFT_BY_COMMON_LINES)
     assert result.columns == expected.column_names
     assert sorted_rows(result) == sorted_rows(expected)

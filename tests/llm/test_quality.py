@@ -26,7 +26,8 @@ def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     draw, truth = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = draw.standard_normal((50_000, 3))
     first_wins = draw.random(50_000) < 1 / (1 + np.exp(-differences @ truth))
-    assert quality.fit_weights(np.where(first_wins[:, None], differences, -differences)) == pytest.approx(truth, abs=0.06)
+    fitted = quality.fit_weights(np.where(first_wins[:, None], differences, -differences))
+    assert fitted == pytest.approx(truth, abs=0.06)
 
 
 def test_preferences_rank_the_corpus_and_the_quantile_cuts_it(spark):

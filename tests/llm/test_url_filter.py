@@ -68,7 +68,7 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_they_are_truste
 def test_scores_solve_the_pagerank_equations(spark):
     draw, size, damping = random.Random(0), 25, 0.5
     links = {tuple(draw.sample(range(size), 2)) for _ in range(60)}
-    seeds = frame(spark, [("0", "allow"), ("1", "allow"), ("1", "allow"), ("2", "block")], "host string, verdict string")
+    seeds = frame(spark, [("0", "allow"), *[("1", "allow")] * 2, ("2", "block")], "host string, verdict string")
     edges = frame(spark, [(str(a), str(b)) for a, b in links], "source string, target string")
     found = {int(row["host"]): row for row in records(host_scores(edges, seeds, damping, tolerance=1e-4))}
     adjacency = np.zeros((size, size))
