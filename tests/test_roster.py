@@ -20,7 +20,7 @@ def riders_of(shift: dict) -> list[int]:
 
 
 @pytest.mark.parametrize("working_days", [2, 6])
-@pytest.mark.parametrize("hours", [[(6, 13), (12, 19), (16, 23)], [(8, 20), (8, 13), (14, 20)]], ids=["relay", "nested"])
+@pytest.mark.parametrize("hours", [[(6, 13), (12, 19), (16, 23)], [(8, 20), (8, 13), (14, 20)]], ids=str)
 def test_the_smallest_crew_fills_the_plan(spark, data_dir, hours, working_days):
     skeleton = Skeleton(hours)
     roster = rider_roster(spark, data_dir, skeleton=skeleton, working_days=working_days).toArrow()
