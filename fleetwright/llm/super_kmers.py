@@ -11,7 +11,8 @@ The texts are scanned three times before the result is applied:
    then takes its minimiser from its own text, instead of crowding into that passage's bucket.
 2. Minimisers travel without any text, to find the buckets in which two super-k-mers can meet.
 3. Only those super-k-mers travel. One within a common passage is sent once per task, because the task
-   can tell by itself that the later copies are repeats.
+   can tell by itself that the later copies are repeats. It first meets the other tasks' copies, and only
+   the earliest goes on to the minimiser's bucket, which thus holds each variant of the passage once.
 """
 
 from __future__ import annotations
@@ -28,7 +29,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.llm.arrays import chain_hashes, changes, lengths_of, ranges, run_starts, sliding, starts_of
+from fleetwright.llm.arrays import (
+    chain_hashes,
+    changes,
+    lengths_of,
+    ranges,
+    run_starts,
+    sliding,
+    starts_of,
+    word_hashes,
+)
 from fleetwright.llm.batches import limit_arrow_batches, text_slices, whole_groups
 from fleetwright.llm.bloom import build_filter, might_contain
 from fleetwright.llm.documents import (
@@ -49,8 +59,7 @@ FREQUENT_IN_CORPUS = 100
 MOST_FREQUENT_GRAMS = 2**22
 ROWS_JUDGED_AT_ONCE = 4096
 
-_SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, windows int"
-_SUPER_KMER_SCHEMA = f"{_SPAN_SCHEMA}, minimiser bigint, periodic boolean, packed binary"
+_SCHEMA = f"{KEY_SCHEMA}, start int, windows int, bucket bigint, next_bucket bigint, periodic boolean, packed binary"
 
 
 @dataclass(frozen=True)
@@ -115,8 +124,12 @@ def remove_repeats(docs: DataFrame, scheme: WindowScheme, size_column: str, kept
 
 def repeated_windows(docs: DataFrame, scheme: WindowScheme) -> DataFrame:
     """``KEY``, ``start`` and number of ``windows`` for runs of windows that also occur earlier in the corpus."""
-    buckets = super_kmers(docs, scheme).repartition("minimiser").sortWithinPartitions("minimiser")
-    return buckets.mapInArrow(partial(_judge_buckets, scheme=scheme), _SPAN_SCHEMA)
+    return judge_buckets(judge_buckets(super_kmers(docs, scheme), scheme), scheme).select(*KEY, "start", "windows")
+
+
+def judge_buckets(rows: DataFrame, scheme: WindowScheme) -> DataFrame:
+    """Send super-k-mers to their ``bucket``. Returns the repeats, and the first copies that have a ``next_bucket``."""
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(_judge, scheme=scheme), _SCHEMA)
 
 
 def super_kmers(docs: DataFrame, scheme: WindowScheme) -> DataFrame:
@@ -139,7 +152,7 @@ def super_kmers(docs: DataFrame, scheme: WindowScheme) -> DataFrame:
         needed = (batch.select([*KEY, "text", "shared"]) for batch in batches)
         return map(_Packer(scheme, frequent.value).pack, text_slices(_first_rows(needed)))
 
-    return marked.sortWithinPartitions(*KEY).mapInArrow(pack, _SUPER_KMER_SCHEMA)
+    return marked.sortWithinPartitions(*KEY).mapInArrow(pack, _SCHEMA)
 
 
 class _Runs(NamedTuple):
@@ -250,20 +263,9 @@ class _Packer:
             for text, start, end, doc_order in zip(*(column.tolist() for column in places))
         )
         packed = pa.array(strings, pa.binary())
-
-        # Neighbouring repeats become one row, which goes to a bucket of its own.
-        repeat = packed.is_null().to_numpy(zero_copy_only=False)
-        adjoining = ~changes(runs.text, repeat, runs.start - starts_of(runs.windows))
-        heads = np.flatnonzero(~(repeat & adjoining))
-        elsewhere = chain_hashes(order.view(np.uint64), (keys["doc_variant"].to_numpy() + runs.start).view(np.uint64))
-        columns = {
-            "start": runs.start[heads].astype(np.int32),
-            "windows": np.add.reduceat(runs.windows, heads).astype(np.int32),
-            "minimiser": np.where(repeat, elsewhere.view(np.int64), runs.minimiser)[heads],
-            "periodic": runs.periodic[heads],
-            "packed": packed.take(heads),
-        }
-        return pa.record_batch({name: keys[name].take(heads) for name in KEY} | columns)
+        sent = packed.is_valid().to_numpy(zero_copy_only=False)
+        repeats = _repeats(keys.filter(~sent), runs.start[~sent], runs.windows[~sent])
+        return pa.concat_batches([repeats, _travellers(keys.filter(sent), runs.take(sent), packed.drop_null())])
 
     def _unless_sent(self, string: bytes, doc_order: int) -> bytes | None:
         """The string, or None if this task has sent a copy that makes it a repeat."""
@@ -275,32 +277,79 @@ class _Packer:
         return string
 
 
-def _judge_buckets(batches: Iterable[pa.RecordBatch], scheme: WindowScheme) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, "minimiser", ROWS_JUDGED_AT_ONCE):
-        yield rows.filter(rows["packed"].is_null()).select([*KEY, "start", "windows"])
-        if rows["packed"].null_count < len(rows):
-            yield _later_windows(rows.filter(rows["packed"].is_valid()), scheme)
+def _travellers(keys: pa.RecordBatch, runs: _Runs, packed: pa.Array) -> pa.RecordBatch:
+    """Rows for packed runs. One with a frequent minimiser goes by the hash of its string first."""
+    frequent, bucket = runs.minimiser < 0, runs.minimiser.copy()
+    bucket[frequent] = word_hashes(packed.filter(frequent).to_pylist()).view(np.int64)
+    columns = {
+        "start": runs.start.astype(np.int32),
+        "windows": runs.windows.astype(np.int32),
+        "bucket": bucket,
+        "next_bucket": pa.array(runs.minimiser, mask=~frequent),
+        "periodic": runs.periodic,
+        "packed": packed,
+    }
+    return pa.record_batch({name: keys[name] for name in KEY} | columns)
+
+
+def _repeats(keys: pa.RecordBatch, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Rows for runs that are known to repeat, with neighbours merged.
+
+    Their bucket depends on the document alone. A retried task may merge differently, but then still sends
+    the same windows to the same place.
+    """
+    order, variant = (keys[name].to_numpy() for name in KEY)
+    heads = run_starts(order, variant, start - starts_of(windows))
+    bucket = (order[heads] ^ (variant[heads].astype(np.int64) << 32)) & np.iinfo(np.int64).max
+    runs = _Runs(heads, start[heads], np.add.reduceat(windows, heads), bucket, np.zeros(len(heads), bool))
+    return _travellers(keys.select(KEY).take(heads), runs, pa.nulls(len(heads), pa.binary()))
+
+
+def _judge(batches: Iterable[pa.RecordBatch], scheme: WindowScheme) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, "bucket", ROWS_JUDGED_AT_ONCE):
+        yield rows.filter(rows["packed"].is_null())
+        rows = rows.filter(rows["packed"].is_valid())
+        if passing := rows.filter(rows["next_bucket"].is_valid()):
+            yield from _pass_on_first_copies(passing, scheme)
+        if arrived := rows.filter(rows["next_bucket"].is_null()):
+            yield _later_windows(arrived, scheme)
+
+
+def _pass_on_first_copies(rows: pa.RecordBatch, scheme: WindowScheme) -> Iterator[pa.RecordBatch]:
+    later = _is_later(rows["packed"].dictionary_encode().indices.to_numpy(), _places(rows, scheme))
+    copies, firsts = rows.filter(later), rows.filter(~later)
+    yield _repeats(copies, copies["start"].to_numpy(), copies["windows"].to_numpy())
+    onward = {"bucket": firsts["next_bucket"], "next_bucket": pa.nulls(len(firsts), pa.int64())}
+    yield pa.record_batch(dict(zip(firsts.column_names, firsts.columns)) | onward)
 
 
 def _later_windows(rows: pa.RecordBatch, scheme: WindowScheme) -> pa.RecordBatch:
     """The runs of windows, among those of whole buckets, that are not the first of their class."""
-    order, variant, start, windows = (rows[name].to_numpy() for name in (*KEY, "start", "windows"))
-    row, position = np.repeat(np.arange(len(rows)), windows), ranges(start, windows)
-    if scheme.within_document:
-        in_order = np.lexsort((variant, order))
-        document = np.empty(len(rows), np.int64)
-        document[in_order] = np.cumsum(changes(order[in_order], variant[in_order]))
-        place = (document[row] << 32) + position
-    else:
-        place = order[row]
-    classes = _window_classes(rows, scheme)
-    first = np.full(classes.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, classes, place)
-    later = place > first[classes]
+    start, windows = (rows[name].to_numpy() for name in ("start", "windows"))
+    row, first_places = np.repeat(np.arange(len(rows)), windows), _places(rows, scheme)
+    places = ranges(first_places, windows) if scheme.within_document else first_places[row]
+    later = _is_later(_window_classes(rows, scheme), places)
     heads = run_starts(row, later)
     lengths, heads = np.diff(heads, append=len(row))[later[heads]], heads[later[heads]]
-    spans = {"start": position[heads].astype(np.int32), "windows": lengths.astype(np.int32)}
-    return pa.record_batch({name: rows[name].take(row[heads]) for name in KEY} | spans)
+    return _repeats(rows.select(KEY).take(row[heads]), ranges(start, windows)[heads], lengths)
+
+
+def _places(rows: pa.RecordBatch, scheme: WindowScheme) -> np.ndarray:
+    """For each row, a number that is greater exactly where its first window counts as later."""
+    order, variant, start = (rows[name].to_numpy() for name in (*KEY, "start"))
+    if not scheme.within_document:
+        return order
+    in_order = np.lexsort((variant, order))
+    document = np.empty(len(rows), np.int64)
+    document[in_order] = np.cumsum(changes(order[in_order], variant[in_order]))
+    return (document << 32) + start
+
+
+def _is_later(classes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each item's class has a member at a lower place."""
+    first = np.full(classes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, classes, places)
+    return places > first[classes]
 
 
 def _window_classes(rows: pa.RecordBatch, scheme: WindowScheme) -> np.ndarray:
@@ -309,8 +358,8 @@ def _window_classes(rows: pa.RecordBatch, scheme: WindowScheme) -> np.ndarray:
     which = strings.indices.to_numpy()
     # Strings are numbered as they first appear, so those of one bucket stay together.
     example = np.unique(which, return_index=True)[1]
-    minimiser, windows = (rows[name].to_numpy()[example] for name in ("minimiser", "windows"))
-    opens_bucket = changes(minimiser)
+    bucket, windows = (rows[name].to_numpy()[example] for name in ("bucket", "windows"))
+    opens_bucket = changes(bucket)
     contested = ~(opens_bucket & np.roll(opens_bucket, -1)) | rows["periodic"].to_numpy(zero_copy_only=False)[example]
     # The windows of a string that is alone in its bucket and not periodic differ from each other.
     classes, first = np.arange(windows.sum()), starts_of(windows)

@@ -15,7 +15,7 @@ from fleetwright.llm.collection_bwt import build_index
 from fleetwright.llm.documents import keyed_texts
 from fleetwright.llm.substring_dedup import WordWindows, remove_repeated_passages
 from fleetwright.llm.suffix_dedup import remove_repeated_bytes
-from fleetwright.llm.super_kmers import super_kmers
+from fleetwright.llm.super_kmers import judge_buckets, super_kmers
 from fleetwright.llm.tables import DOCUMENTS
 from tests.llm.support import (
     assert_own_columns_survive,
@@ -67,12 +67,14 @@ def order_and_text(row: dict) -> tuple[int, bytes]:
 def crowded_corpus() -> list[tuple[int, str]]:
     """A third are copies, and a third share a passage and a short line amid text of their own."""
     copied, passage, line = prose(90, 1), prose(70, 2), prose(12, 3)
-    own = (f"{prose(30, -seed)} {passage} {prose(45, seed + 1000)} {line} {prose(45, seed + 2000)}" for seed in range(10, 310))
+    own = (f"{prose(30, n)} {passage} {prose(45, n + 1000)} {line} {prose(45, n + 2000)}" for n in range(10, 310))
     texts = [*[copied] * 300, *own, *(prose(60, seed) for seed in range(3000, 3300))]
     return [(doc_id * 7 % 900, text) for doc_id, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("corpus", "window"), [(awkward_corpus, 50), (awkward_corpus, 11), (awkward_corpus, 1), (crowded_corpus, 50)])
+@pytest.mark.parametrize(
+    ("corpus", "window"), [(awkward_corpus, 50), (awkward_corpus, 11), (awkward_corpus, 1), (crowded_corpus, 50)]
+)
 def test_repeated_passages_match_brute_force(spark, corpus, window):
     rows = corpus()
     docs = with_clashing_columns(documents(spark, rows), "n_words", "kept_text")
@@ -85,7 +87,9 @@ def test_repeated_passages_match_brute_force(spark, corpus, window):
     assert_own_columns_survive(found)
 
 
-@pytest.mark.parametrize(("corpus", "length"), [(awkward_corpus, 100), (awkward_corpus, 14), (awkward_corpus, 300), (crowded_corpus, 100)])
+@pytest.mark.parametrize(
+    ("corpus", "length"), [(awkward_corpus, 100), (awkward_corpus, 14), (awkward_corpus, 300), (crowded_corpus, 100)]
+)
 def test_repeated_bytes_match_brute_force(spark, corpus, length):
     rows = corpus()
     docs = with_clashing_columns(documents(spark, rows), "n_bytes", "kept_bytes")
@@ -106,7 +110,16 @@ def test_tables_without_any_window_lose_nothing(spark, operator):
 
 def test_common_passages_crowd_no_bucket(spark):
     sent = records(super_kmers(documents(spark, crowded_corpus()), WordWindows(50, 8)))
-    assert max(Counter(row["minimiser"] for row in sent).values()) <= 30
+    assert max(Counter(row["bucket"] for row in sent).values()) <= 30
+
+
+def test_the_variants_of_a_common_passage_reach_its_bucket_once(spark):
+    words, scheme = prose(120, 1).split(), WordWindows(50, 8)
+    rows = [(n, " ".join([*words[: n % 120], f"own{n}", *words[n % 120 + 1 :]])) for n in range(2400)]
+    sent = super_kmers(documents(spark, rows, partitions=4), scheme)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        arriving = [row["packed"] for row in records(judge_buckets(sent, scheme)) if row["packed"]]
+    assert len(arriving) == len(set(arriving)) > 20
 
 
 def test_text_that_meets_no_other_does_not_travel(spark):
