@@ -88,9 +88,9 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = qualit
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and which."""
+    """Whether each document holds benchmark items, and how many."""
     flagged = flag_contaminated(_texts(spark, data_dir), BENCHMARK.read(spark, data_dir))
-    return flagged.select("doc_id", "contaminated", "best_overlap", "item_ids")
+    return flagged.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "best_overlap")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
