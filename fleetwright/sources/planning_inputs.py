@@ -40,6 +40,9 @@ TEXT_SEPARATORS = {".csv": ",", ".tsv": "\t"}
 # Beyond this a double no longer counts single orders. It also rules out infinity and NaN.
 MOST_ORDERS = 2**53
 
+# Holds a line with more or fewer cells than its header. A decimal comma would otherwise cut its number short.
+BROKEN_LINE = "broken_line"
+
 
 class PlanningInput(NamedTuple):
     """The rows that can be planned, and the others with their first ``unfit_column`` and their ``cells``."""
@@ -80,9 +83,11 @@ def read_utilization(spark: SparkSession, path: str) -> PlanningInput:
 
 
 def _sort_out(cells: DataFrame, values: Mapping[str, Column], tests: Mapping[str, Column]) -> PlanningInput:
+    tests = {BROKEN_LINE: F.col(BROKEN_LINE).isNull(), **tests}
     typed = cells.withColumns({**values, "cells": F.to_json(F.struct("*"))})
     unfit = typed.withColumn("unfit_column", first_match((fails(test), name) for name, test in tests.items()))
-    return PlanningInput(typed.where(all_of(tests.values())).drop("cells"), unfit.dropna(subset="unfit_column"))
+    accepted = typed.where(all_of(tests.values())).select(*values)
+    return PlanningInput(accepted, unfit.dropna(subset="unfit_column"))
 
 
 def _load(spark: SparkSession, path: str, aliases: Mapping[str, str]) -> DataFrame:
@@ -91,7 +96,7 @@ def _load(spark: SparkSession, path: str, aliases: Mapping[str, str]) -> DataFra
         if path.rstrip("/").lower().endswith(suffix) or files.any_match(spark, files.child(path, f"*{suffix}")):
             return _load_text(spark, path, separator, aliases)
     rows = spark.read.option("mergeSchema", True).parquet(path)
-    return _under_declared_names(rows, rows.columns, aliases, path)
+    return _under_declared_names(rows.select("*", F.lit(None).cast("string")), rows.columns, aliases, path)
 
 
 def _load_text(spark: SparkSession, path: str, separator: str, aliases: Mapping[str, str]) -> DataFrame:
@@ -99,12 +104,12 @@ def _load_text(spark: SparkSession, path: str, separator: str, aliases: Mapping[
     lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
     opening = lines.where(F.col("file_block_start") == 0).withColumn("at", F.monotonically_increasing_id())
     headers = opening.where(F.col("value") != "").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    scans = [spark.createDataFrame([], _text_columns(list(aliases))).limit(0)]
+    scans = [spark.createDataFrame([], _text_columns([*aliases, BROKEN_LINE])).limit(0)]
     for header, uris in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()):
         names = next(csv.reader([header], delimiter=separator))
-        reader = spark.read.schema(_text_columns([f"cell_{at}" for at in range(len(names))]))
-        paths = [files.escape_glob(unquote(uri)) for uri in sorted(uris)]
-        rows = reader.csv(paths, header=True, sep=separator, escape='"', multiLine=True)
+        reader = spark.read.schema(_text_columns([*(f"cell_{at}" for at in range(len(names))), BROKEN_LINE]))
+        reader = reader.options(header=True, escape='"', multiLine=True, columnNameOfCorruptRecord=BROKEN_LINE)
+        rows = reader.csv([files.escape_glob(unquote(uri)) for uri in sorted(uris)], sep=separator)
         scans.append(_under_declared_names(rows, names, aliases, min(uris)))
     return reduce(DataFrame.unionByName, scans)
 
@@ -114,11 +119,14 @@ def _text_columns(names: list[str]) -> StructType:
 
 
 def _under_declared_names(rows: DataFrame, header: list[str], aliases: Mapping[str, str], path: str) -> DataFrame:
-    """Each declared column from whichever of its spellings has a value. A missing column is an error."""
-    rows, columns = rows.toDF(*map(str, range(len(header)))), []
+    """Each declared column from whichever of its spellings has a value. A missing column is an error.
+
+    ``rows`` has the columns that ``header`` names, and then the broken lines.
+    """
+    rows, columns = rows.toDF(*map(str, range(len(header))), BROKEN_LINE), []
     for name, alias in aliases.items():
         found = [str(at) for at, given in enumerate(header) if given.strip().lower() in (name, alias.lower())]
         if not found:
             raise ValueError(f"{path} has no column {name} or {alias}")
         columns.append(F.coalesce(*found).alias(name))
-    return rows.select(columns)
+    return rows.select(*columns, BROKEN_LINE)

@@ -105,14 +105,15 @@ def test_text_files_are_read_each_by_its_own_header_and_keep_their_fractions(spa
     folder = tmp_path / "my orders"
     folder.mkdir()
     early = "".join(f"2024-01-08,{hour},A,{orders}\r\n" for hour, orders in [(8, "40.0"), (9, "40.5"), (10, "40")])
-    (folder / "early [1].csv").write_text(f"\ufeffDate,Hour,Warehouse,ForecastedOrders\r\n{early}")
+    (folder / "early [1].csv").write_text(f"\ufeffDate,Hour,Warehouse,ForecastedOrders\r\n{early}2024-01-08,8,A,2,5")
     late = "".join(f"{hour}.0,A,40.5,2024-01-08\n" for hour in range(11, 16))
     # Cells that are deliberately broken for the test.
     unfit = "8,A,n/a,2024-01-08\n8,A,NaN,2024-01-08\n8.5,A,1,2024-01-08\n8,,1,2024-01-08\n8,A,1,2024-02-30\n"
     (folder / "late.csv").write_text(f"Hour,Warehouse,forecasted_orders,Date\n{late}{unfit}")
     saved = plan_files(spark, folder, output_dir, "8,15")
-    assert sorted_rows(saved.day_report()) == [("A", MONDAY, 323.0, 166, 3, 21, 168)]
+    assert sorted_rows(saved.day_report()) == [("A", MONDAY, 323.0, 166, 4, 21, 168)]
     assert dict(sorted_rows(saved.rejected_rows.groupBy("unfit_column").count())) == {
+        "broken_line": 1,
         "warehouse": 1,
         "forecast_date": 1,
         "forecast_hour": 1,
