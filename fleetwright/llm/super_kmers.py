@@ -18,6 +18,7 @@ The texts are scanned three times before the result is applied:
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -39,7 +40,7 @@ from fleetwright.llm.arrays import (
     starts_of,
     word_hashes,
 )
-from fleetwright.llm.batches import limit_arrow_batches, text_slices, whole_groups
+from fleetwright.llm.batches import SLICE_BYTES, limit_arrow_batches, text_slices, whole_groups
 from fleetwright.llm.bloom import build_filter, might_contain
 from fleetwright.llm.documents import (
     KEY,
@@ -201,11 +202,20 @@ def _find_runs(texts: list[Sequence], scheme: WindowScheme, frequent: np.ndarray
 
 
 def _frequent_grams(texts: DataFrame, scheme: WindowScheme) -> np.ndarray:
-    """A Bloom filter of the grams that turn up most often, counted wherever they recur within a slice."""
+    """A Bloom filter of the grams that turn up most often, counted wherever they recur within a slice.
+
+    Copies of a long text never share a slice, so a task counts those in its own rows together.
+    """
 
     def recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        long_texts = Counter()
         for rows in text_slices(batches):
-            symbols = scheme.hashes([scheme.split(text) for text in rows["text"].to_pylist()])
+            counted = rows["text"].to_pylist()
+            for text in [text for text in counted if len(text) > SLICE_BYTES // 8]:
+                long_texts[hash(text)] += 1
+                if long_texts[hash(text)] % FREQUENT_IN_SLICE == 0:
+                    counted += [text] * (FREQUENT_IN_SLICE - 1)
+            symbols = scheme.hashes([scheme.split(text) for text in counted])
             grams = np.sort(sliding(chain_hashes, symbols, scheme.gram).view(np.int64))
             later = grams[FREQUENT_IN_SLICE - 1 :]
             found, more = np.unique(later[later == grams[: len(later)]], return_counts=True)

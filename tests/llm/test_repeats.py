@@ -122,6 +122,13 @@ def test_the_variants_of_a_common_passage_reach_its_bucket_once(spark):
     assert len(arriving) == len(set(arriving)) > 20
 
 
+def test_many_copies_of_a_long_text_count_as_a_common_passage(spark):
+    long = " ".join(word * 40 for word in prose(600, 1).split())
+    sent = super_kmers(documents(spark, [(doc_id, long) for doc_id in range(120)]), WordWindows(50, 8))
+    travelling = records(sent.dropna(subset="packed").select("next_bucket"))
+    assert travelling and all(row["next_bucket"] for row in travelling)
+
+
 def test_text_that_meets_no_other_does_not_travel(spark):
     docs = documents(spark, [(seed, prose(300, seed)) for seed in range(50)])
     assert super_kmers(docs, WordWindows(50, 8)).count() == 0
