@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.arrays import ranges, sliding, word_hashes
-from fleetwright.llm.super_kmers import WindowScheme, remove_repeats
+from fleetwright.llm.minimisers import WindowScheme
+from fleetwright.llm.super_kmers import remove_repeats
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, minimiser_words: int = 8) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from fleetwright.llm.arrays import lengths_of, ranges, starts_of, word_hashes
 from fleetwright.llm.collection_bwt import build_index
-from fleetwright.llm.super_kmers import WindowScheme, remove_repeats
+from fleetwright.llm.minimisers import WindowScheme
+from fleetwright.llm.super_kmers import remove_repeats
 from fleetwright.sources import files
 from fleetwright.sources.scratch import new_folder
 

@@ -1,47 +1,27 @@
-"""Bring equal windows of a corpus together, by way of their minimisers.
+"""Bring equal windows of a corpus together, and remove all but the first.
 
-A window is a fixed number of consecutive symbols (words or bytes) of one document. Its minimiser is
-the least hash among its shorter grams, so equal windows have equal minimisers. Consecutive windows
-mostly share theirs and travel to its bucket as one packed string, a super-k-mer. Hashes only decide
-where strings go: whether two windows are equal is decided in the bucket, from the strings themselves.
+Consecutive windows with one minimiser (see ``minimisers``) travel to its bucket as one packed string, a
+super-k-mer. Hashes only decide where strings go: whether two windows are equal is decided in the bucket,
+from the strings themselves. Three things keep the shuffle small and even:
 
-The texts are scanned three times before the result is applied:
-
-1. Frequent grams are counted and ranked behind all others. A window that only touches a common passage
-   then takes its minimiser from its own text, instead of crowding into that passage's bucket.
-2. Minimisers travel without any text, to find the buckets in which two super-k-mers can meet.
-3. Only those super-k-mers travel. One within a common passage is sent once per task, because the task
-   can tell by itself that the later copies are repeats. It first meets the other tasks' copies, and only
-   the earliest goes on to the minimiser's bucket, which thus holds each variant of the passage once.
+- A super-k-mer that would be alone in its bucket stays at home.
+- A task sends each string once, because it can tell by itself that its later copies are repeats.
+- A string from within a common passage first meets the other tasks' copies. Only the earliest goes on to
+  the minimiser's bucket, which thus holds each variant of the passage once.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.arrays import (
-    chain_hashes,
-    changes,
-    lengths_of,
-    ranges,
-    run_starts,
-    sliding,
-    starts_of,
-    word_hashes,
-)
-from fleetwright.llm.batches import SLICE_BYTES, limit_arrow_batches, text_slices, whole_groups
-from fleetwright.llm.bloom import build_filter, might_contain
+from fleetwright.llm.arrays import changes, ranges, run_starts, starts_of, word_hashes
+from fleetwright.llm.batches import limit_arrow_batches, text_slices, whole_groups
 from fleetwright.llm.documents import (
     KEY,
     KEY_SCHEMA,
@@ -52,54 +32,13 @@ from fleetwright.llm.documents import (
     text_bytes,
     with_fields,
 )
-from fleetwright.sources.scratch import materialize
+from fleetwright.llm.minimisers import Runs, WindowScheme, find_runs, frequent_grams, shared_minimisers
 
-# These steer the routing only. No value of them changes a result.
-FREQUENT_IN_SLICE = 3
-FREQUENT_IN_CORPUS = 100
-MOST_FREQUENT_GRAMS = 2**22
 ROWS_JUDGED_AT_ONCE = 4096
 
 _SCHEMA = f"{KEY_SCHEMA}, start int, windows int, bucket bigint, next_bucket bigint, periodic boolean, packed binary"
 
 
-@dataclass(frozen=True)
-class WindowScheme(ABC):
-    """What the symbols are, and how a bucket tells its windows apart."""
-
-    window: int
-    gram: int
-
-    # Whether a window can repeat an earlier one of its own document.
-    within_document = False
-    # What stands between two packed symbols.
-    separator = b""
-
-    def __post_init__(self):
-        if not 1 <= self.gram <= self.window:
-            raise ValueError("a window needs at least one symbol, and a minimiser at most as many as a window")
-
-    @property
-    def grams_per_window(self) -> int:
-        return self.window - self.gram + 1
-
-    @abstractmethod
-    def split(self, text: bytes) -> Sequence:
-        """The symbols of a text."""
-
-    @abstractmethod
-    def pack(self, symbols: Sequence) -> bytes:
-        """A string that ``split`` turns back into these symbols."""
-
-    @abstractmethod
-    def hashes(self, texts: list[Sequence]) -> np.ndarray:
-        """A 64-bit hash of each symbol, one text after another."""
-
-    @abstractmethod
-    def classify(self, strings: list[bytes]) -> np.ndarray:
-        """A small non-negative number for each window of the packed strings, equal exactly for equal windows."""
-
-
 def remove_repeats(docs: DataFrame, scheme: WindowScheme, size_column: str, kept_column: str) -> DataFrame:
     """Cut out every symbol that a repeated window covers.
 
@@ -136,17 +75,10 @@ def judge_buckets(rows: DataFrame, scheme: WindowScheme) -> DataFrame:
 def super_kmers(docs: DataFrame, scheme: WindowScheme) -> DataFrame:
     """The super-k-mers that have to be compared. Rows without ``packed`` are known to be repeats."""
     texts = keyed_texts(docs)
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_grams(texts, scheme))
-    shared = free_name(docs, "shared")
-    shared_by_document = (
-        texts.mapInArrow(partial(_list_minimisers, scheme=scheme, frequent=frequent), f"{KEY_SCHEMA}, minimiser bigint")
-        .withColumn("runs", F.count("*").over(Window.partitionBy("minimiser")))
-        .where(F.col("runs") > 1)
-        .groupBy(*KEY)
-        .agg(F.collect_set("minimiser").alias(shared))
-    )
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(texts, scheme))
+    shared = shared_minimisers(texts, scheme, frequent).toDF(*KEY, free_name(docs, "shared"))
     # All columns stay, so that this shuffle of the documents is the one that ``remove_repeats`` needs too.
-    marked = attach(docs, shared_by_document).select("*", *key_columns(), text_bytes())
+    marked = attach(docs, shared).select("*", *key_columns(), text_bytes())
     marked = marked.toDF(*(f"given_{place}" for place in range(len(docs.columns))), "shared", *KEY, "text")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,89 +88,6 @@ def super_kmers(docs: DataFrame, scheme: WindowScheme) -> DataFrame:
     return marked.sortWithinPartitions(*KEY).mapInArrow(pack, _SCHEMA)
 
 
-class _Runs(NamedTuple):
-    """Runs of consecutive windows with one minimiser, which is negative if its gram is frequent.
-
-    Only a ``periodic`` run, in which the minimiser turns up anew, can hold the same window twice.
-    """
-
-    text: np.ndarray
-    start: np.ndarray
-    windows: np.ndarray
-    minimiser: np.ndarray
-    periodic: np.ndarray
-
-    def take(self, which: np.ndarray) -> _Runs:
-        return _Runs(*(column[which] for column in self))
-
-    def at_most(self, windows: int) -> _Runs:
-        """The same windows in runs of bounded length."""
-        pieces = -(-self.windows // windows)
-        runs = self.take(np.repeat(np.arange(len(pieces)), pieces))
-        skipped = ranges(np.zeros_like(pieces), pieces) * windows
-        return runs._replace(start=runs.start + skipped, windows=np.minimum(runs.windows - skipped, windows))
-
-
-def _find_runs(texts: list[Sequence], scheme: WindowScheme, frequent: np.ndarray) -> _Runs:
-    grams = sliding(chain_hashes, scheme.hashes(texts), scheme.gram)
-    rank = grams >> np.uint64(1)
-    rank[might_contain(frequent, grams, probes=1)] |= np.uint64(2**63)
-    minimiser = sliding(np.minimum, rank, scheme.grams_per_window)
-
-    lengths = lengths_of(texts)
-    first = starts_of(lengths)
-    after_last = first + np.maximum(lengths - scheme.window + 1, 0)
-    begins = changes(minimiser)
-    for border in (first, after_last):
-        begins[border[border < len(begins)]] = True
-    start = np.flatnonzero(begins)
-    text = np.searchsorted(first, start, "right") - 1
-    renewed = np.flatnonzero((rank[scheme.grams_per_window - 1 :] == minimiser) & ~begins)
-    periodic = np.zeros(len(start), bool)
-    periodic[np.searchsorted(start, renewed) - 1] = True
-    windows = np.diff(start, append=len(begins))
-    runs = _Runs(text, start - first[text], windows, minimiser[start].view(np.int64), periodic)
-    return runs.take(start < after_last[text])
-
-
-def _frequent_grams(texts: DataFrame, scheme: WindowScheme) -> np.ndarray:
-    """A Bloom filter of the grams that turn up most often, counted wherever they recur within a slice.
-
-    Copies of a long text never share a slice, so a task counts those in its own rows together.
-    """
-
-    def recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        long_texts = Counter()
-        for rows in text_slices(batches):
-            counted = rows["text"].to_pylist()
-            for text in [text for text in counted if len(text) > SLICE_BYTES // 8]:
-                long_texts[hash(text)] += 1
-                if long_texts[hash(text)] % FREQUENT_IN_SLICE == 0:
-                    counted += [text] * (FREQUENT_IN_SLICE - 1)
-            symbols = scheme.hashes([scheme.split(text) for text in counted])
-            grams = np.sort(sliding(chain_hashes, symbols, scheme.gram).view(np.int64))
-            later = grams[FREQUENT_IN_SLICE - 1 :]
-            found, more = np.unique(later[later == grams[: len(later)]], return_counts=True)
-            yield pa.record_batch({"hash": found, "times": more + FREQUENT_IN_SLICE - 1})
-
-    counts = texts.mapInArrow(recurring, "hash bigint, times bigint").groupBy("hash").agg(F.sum("times").alias("times"))
-    level = F.floor(F.log(1.1, "times")).alias("level")
-    frequent = materialize(counts.where(F.col("times") >= FREQUENT_IN_CORPUS).select("hash", level), "frequent-grams")
-    levels = sorted(frequent.groupBy("level").count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([count for _, count in levels]), MOST_FREQUENT_GRAMS, "right")
-    return build_filter(frequent.where(F.col("level").isin([level for level, _ in levels[:fitting]])), probes=1)
-
-
-def _list_minimisers(
-    batches: Iterable[pa.RecordBatch], scheme: WindowScheme, frequent: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """One row per run, but none for frequent minimisers, which count as shared anyway."""
-    for rows in text_slices(batches):
-        runs = _find_runs([scheme.split(text) for text in rows["text"].to_pylist()], scheme, frequent.value)
-        runs = runs.take(runs.minimiser >= 0)
-        yield rows.select(KEY).take(runs.text).append_column("minimiser", pa.array(runs.minimiser))
-
-
 def _first_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of each document, from rows that are sorted by ``KEY``."""
     previous = None
@@ -262,7 +111,7 @@ class _Packer:
     def pack(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         scheme = self.scheme
         texts = [scheme.split(text) for text in rows["text"].to_pylist()]
-        runs = _find_runs(texts, scheme, self.frequent)
+        runs = find_runs(texts, scheme, self.frequent)
         shared = np.isin(runs.minimiser, rows["shared"].flatten().to_numpy())
         runs = runs.take(shared | runs.periodic | (runs.minimiser < 0)).at_most(scheme.grams_per_window)
         keys = rows.select(KEY).take(runs.text)
@@ -287,7 +136,7 @@ class _Packer:
         return string
 
 
-def _travellers(keys: pa.RecordBatch, runs: _Runs, packed: pa.Array) -> pa.RecordBatch:
+def _travellers(keys: pa.RecordBatch, runs: Runs, packed: pa.Array) -> pa.RecordBatch:
     """Rows for packed runs. One with a frequent minimiser goes by the hash of its string first."""
     frequent, bucket = runs.minimiser < 0, runs.minimiser.copy()
     bucket[frequent] = word_hashes(packed.filter(frequent).to_pylist()).view(np.int64)
@@ -311,7 +160,7 @@ def _repeats(keys: pa.RecordBatch, start: np.ndarray, windows: np.ndarray) -> pa
     order, variant = (keys[name].to_numpy() for name in KEY)
     heads = run_starts(order, variant, start - starts_of(windows))
     bucket = (order[heads] ^ (variant[heads].astype(np.int64) << 32)) & np.iinfo(np.int64).max
-    runs = _Runs(heads, start[heads], np.add.reduceat(windows, heads), bucket, np.zeros(len(heads), bool))
+    runs = Runs(heads, start[heads], np.add.reduceat(windows, heads), bucket, np.zeros(len(heads), bool))
     return _travellers(keys.select(KEY).take(heads), runs, pa.nulls(len(heads), pa.binary()))
 
 

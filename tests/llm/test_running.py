@@ -14,6 +14,7 @@ from fleetwright.llm import (
     decontamination,
     embedding_dedup,
     line_dedup,
+    minimisers,
     simhash,
     substring_dedup,
     suffix_dedup,
@@ -29,7 +30,7 @@ TASK_CODE = [
     (decontamination.SpacedSeeds(), decontamination._seeds),
     (embedding_dedup.HashFamily, embedding_dedup._compare_tiles),
     (substring_dedup.WordWindows(50, 8), suffix_dedup.ByteWindows(100, 34, "folder")),
-    (super_kmers._list_minimisers, super_kmers._Packer, super_kmers._judge, super_kmers._cut),
+    (minimisers._list_minimisers, super_kmers._Packer, super_kmers._judge, super_kmers._cut),
 ]
 
 
