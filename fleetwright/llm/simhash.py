@@ -52,7 +52,8 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance
     grouped = _grouped(docs, shingle_words, max_distance)
     rows = free_name(docs, "rows")
     firsts = grouped.groupBy("root").agg(F.min(F.struct(*KEY, F.col("rows").alias(rows))).alias("first"))
-    kept = attach(docs, materialize(firsts.select("first.*"), "kept-documents"))
+    # Nearly every document is listed, and the list compresses so well that Spark would take it for small.
+    kept = attach(docs, materialize(firsts.select("first.*"), "kept-documents").hint("merge"))
     # Only repeated rows pay for being made distinct.
     repeated = kept.where(F.col(rows) > 1).dropDuplicates(["doc_id", "text"])
     return kept.where(F.col(rows) == 1).unionByName(repeated).drop(rows)
