@@ -34,7 +34,8 @@ from fleetwright.llm.documents import (
 )
 from fleetwright.llm.minimisers import Runs, WindowScheme, find_runs, frequent_grams, shared_minimisers
 
-ROWS_JUDGED_AT_ONCE = 4096
+# A bucket judge works on whole arrays, so it is given many small buckets at a time.
+ROWS_JUDGED_AT_ONCE = 10_000
 
 _SCHEMA = f"{KEY_SCHEMA}, start int, windows int, bucket bigint, next_bucket bigint, periodic boolean, packed binary"
 
