@@ -30,11 +30,11 @@ def list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about ``SLICE_BYTES`` of text. A longer text stays whole."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``size`` bytes of ``text``. A longer text stays whole."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
-        starts = run_starts((np.cumsum(sizes) - sizes) // SLICE_BYTES)
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        starts = run_starts((np.cumsum(sizes) - sizes) // size)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch[start:end]
 

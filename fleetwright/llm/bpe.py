@@ -15,7 +15,7 @@ import json
 import re
 import string
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetwright.llm.batches import limit_arrow_batches
+from fleetwright.llm.batches import limit_arrow_batches, text_slices
 from fleetwright.llm.documents import text_bytes
+from fleetwright.llm.memos import ArrayMemo, Memo
 
-MEMO_ENTRIES = 600_000
-LONGEST_MEMO_KEY = 64
+# Encoding needs some twenty times the memory of the text at hand.
+BYTES_ENCODED_AT_ONCE = 1024**2
+REMEMBERED_PAIRS = 400_000
 
 # A word's last symbol is spelt so many code points higher, clear of the byte-level alphabet.
 _WORD_END_SHIFT = 0x400
@@ -42,8 +44,8 @@ _LETTERS = string.ascii_letters.encode()
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-# A word in the byte-level alphabet, or the id of a special token.
-Word = str | tuple[int]
+# Words are spelt in the byte-level alphabet. This character is not in it and precedes a special token.
+_SPECIAL_MARK = "\0"
 
 
 @dataclass(frozen=True)
@@ -128,9 +130,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
 
     @F.arrow_udf("binary" if packed else "array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = text_encoder(Vocabulary(**tables.value))
-        for texts in batches:
-            encoded = pa.array(map(encode_text, texts.to_pylist()), pa.binary())
+        encode_texts = text_encoder(Vocabulary(**tables.value))
+        for rows in text_slices((pa.record_batch({"text": texts}) for texts in batches), BYTES_ENCODED_AT_ONCE):
+            encoded = encode_texts(rows["text"])
+            pa.default_memory_pool().release_unused()
             yield encoded if packed else _unpack(encoded)
 
     # Marked so that the optimizer doesn't evaluate it once for each use.
@@ -161,24 +164,31 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(token_text("token_ids").cast("string")))
 
 
-def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
-    """A function from a text in UTF-8 to its packed ids. It remembers the words that it has met."""
-    splitter, encode_word = _Splitter(vocabulary), _Memo(_WordEncoder(vocabulary).encode).__getitem__
-    encode_stretch = _Memo(lambda stretch: b"".join(map(encode_word, splitter.words(stretch)))).__getitem__
-    return lambda text: b"".join(map(encode_stretch, splitter.stretches(text)))
+def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from binary texts in UTF-8 to their packed ids. It remembers the words that it has met."""
+    splitter, encode_word = _Splitter(vocabulary), _WordEncoder(vocabulary).encode
+    encode_words = ArrayMemo(lambda words: pa.array(map(encode_word, words.cast("string").to_pylist()), pa.binary()))
+    encode_stretches = ArrayMemo(lambda stretches: _encode_pieces(_split_each(stretches, splitter.words), encode_words))
+    return lambda texts: _encode_pieces(splitter.stretches(texts), encode_stretches)
 
 
 class _WordEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self._forget_pairs()
+
+    def _forget_pairs(self) -> None:
         # For each token, whether it can follow another.
-        self.can_follow: list[dict[int, bool]] = [{} for _ in vocabulary.tokens]
+        self.can_follow: list[dict[int, bool]] = [{} for _ in self.vocabulary.tokens]
+        self.pairs = 0
 
-    def encode(self, word: Word) -> bytes:
+    def encode(self, word: str) -> bytes:
         """The packed ids of one word, in time linear in its length."""
+        if self.pairs > REMEMBERED_PAIRS:
+            self._forget_pairs()
         vocabulary, can_follow = self.vocabulary, self.can_follow
-        if isinstance(word, tuple):
-            return struct.pack("<I", *word)
+        if word[0] == _SPECIAL_MARK:
+            return struct.pack("<I", vocabulary.special[word[1:]])
         if vocabulary.marks_word_ends:
             word = word[:-1] + _as_word_end(word[-1])
         last_token, before, solved = [], [], -1
@@ -191,6 +201,7 @@ class _WordEncoder:
                 fits = can_follow[token].get(previous)
                 if fits is None:
                     fits = can_follow[token][previous] = vocabulary.compatible(previous, token)
+                    self.pairs += 1
                 if not fits:
                     continue
             last_token.append(token)
@@ -212,20 +223,26 @@ class _Splitter:
         special = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
         around_special = re.compile(f"({special or '(?!)'})")
 
-        def split(stretch: bytes) -> tuple[Word, ...]:
-            words: list[Word] = []
+        def split(stretch: bytes) -> tuple[str, ...]:
+            words: list[str] = []
             for part in around_special.split(stretch.decode(errors="replace")):
                 if part in vocabulary.special:
-                    words.append((vocabulary.special[part],))
+                    words.append(_SPECIAL_MARK + part)
                 else:
                     words += [word for word, _ in pre_tokenizer.pre_tokenize_str(normalize(part))]
             return tuple(words)
 
-        self.split = _Memo(split)
+        self.split = Memo(split)
         self.lowers = normalize("A") == "a"
-        self.stretches = re.compile(rb"(?<=[!-~])(?=\s)").split if split(b" \n") else bytes.split
+        self.keeps_white_space = bool(split(b" \n"))
+
+    def stretches(self, texts: pa.Array) -> pa.ListArray:
+        if self.keeps_white_space:
+            return _split_each(texts, re.compile(rb"(?<=[!-~])(?=\s)").split)
+        # Views, because a cast would refuse invalid UTF-8.
+        return pc.ascii_split_whitespace(texts.cast("binary").view("string")).view(pa.list_(pa.binary()))
 
-    def words(self, stretch: bytes) -> tuple[Word, ...]:
+    def words(self, stretch: bytes) -> tuple[str, ...]:
         """Leading ASCII letters only lengthen the first word, so just the endings are split, and these recur."""
         stem = len(stretch) - len(stretch.lstrip(_LETTERS)) - 1
         if stem < 1:
@@ -235,19 +252,13 @@ class _Splitter:
         return (letters.lower() if self.lowers else letters) + first, *others
 
 
-class _Memo(dict):
-    """Results by argument, in bounded memory. A hit runs no Python code."""
+def _split_each(values: pa.Array, split: Callable[[bytes], Sequence[bytes | str]]) -> pa.ListArray:
+    return pa.array(map(split, values.to_pylist()), pa.list_(pa.binary()))
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
 
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= LONGEST_MEMO_KEY:
-            self[key] = value
-        return value
+def _encode_pieces(pieces: pa.ListArray, encode_each: ArrayMemo) -> pa.Array:
+    """For each list, the packed ids of its pieces, one after another."""
+    return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, encode_each(pieces.values)), b"")
 
 
 def _as_word_end(symbol: str) -> str:

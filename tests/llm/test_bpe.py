@@ -4,6 +4,7 @@ import os
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,7 +44,8 @@ def tokenizers(request) -> tuple[bpe.Vocabulary, Tokenizer]:
 
 @pytest.fixture(scope="module")
 def encode_text(tokenizers):
-    return bpe.text_encoder(tokenizers[0])
+    encode_texts = bpe.text_encoder(tokenizers[0])
+    return lambda text: encode_texts(pa.array([text]))[0].as_py()
 
 
 def library_round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
@@ -58,6 +60,13 @@ def test_any_text_gets_the_ids_of_merging(tokenizers, encode_text, text):
     assert encode_text(text.encode()) == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_forgetting_compatible_pairs_changes_no_id(tokenizers, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 5)
+    packed = bpe.text_encoder(tokenizers[0])(pa.array(HARD_TEXTS, pa.binary())).to_pylist()
+    expected = [library_round_trip(tokenizers[1], text)[0] for text in HARD_TEXTS]
+    assert packed == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
+
+
 def test_awkward_rows_are_encoded_and_decoded(spark, tokenizers):
     vocabulary, library = tokenizers
     rows = [*awkward_corpus(), *enumerate(HARD_TEXTS)]
