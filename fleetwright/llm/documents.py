@@ -54,6 +54,14 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return keyed.join(facts.withColumnsRenamed(dict(zip(KEY, names))), list(names), "left").drop(*names)
 
 
+def attach_unsorted(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """``attach`` for narrow facts about most documents: the texts stream past each partition's facts.
+
+    So no text is sorted or spilled. Nor are the facts broadcast, however small compression makes them look.
+    """
+    return attach(docs, facts.hint("shuffle_hash"))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of that name."""
     name = free_name(rows, "fields")

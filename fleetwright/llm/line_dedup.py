@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetwright.llm.arrays import lengths_of, starts_of, word_hashes
 from fleetwright.llm.batches import limit_arrow_batches
 from fleetwright.llm.bloom import MAX_FILTER_BYTES, build_repeat_filter, might_contain
-from fleetwright.llm.documents import KEY, KEY_SCHEMA, attach, free_name, keyed_texts, text_bytes, with_fields
+from fleetwright.llm.documents import KEY, KEY_SCHEMA, attach_unsorted, free_name, keyed_texts, text_bytes, with_fields
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def drop_common_lines(
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_set(numbers)).alias(dropped))
     )
-    return with_fields(attach(docs, by_document), _without_lines(F.col(dropped))).drop(dropped)
+    return with_fields(attach_unsorted(docs, by_document), _without_lines(F.col(dropped))).drop(dropped)
 
 
 def suspected_lines(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:

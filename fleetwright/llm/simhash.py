@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from fleetwright.llm.batches import limit_arrow_batches
 from fleetwright.llm.components import label_components
-from fleetwright.llm.documents import KEY, attach, free_name, key_columns, text_bytes
+from fleetwright.llm.documents import KEY, attach, attach_unsorted, free_name, key_columns, text_bytes
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.sources.scratch import materialize
 
@@ -52,8 +52,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance
     grouped = _grouped(docs, shingle_words, max_distance)
     rows = free_name(docs, "rows")
     firsts = grouped.groupBy("root").agg(F.min(F.struct(*KEY, F.col("rows").alias(rows))).alias("first"))
-    # Nearly every document is listed, and the list compresses so well that Spark would take it for small.
-    kept = attach(docs, materialize(firsts.select("first.*"), "kept-documents").hint("merge"))
+    kept = attach_unsorted(docs, materialize(firsts.select("first.*"), "kept-documents"))
     # Only repeated rows pay for being made distinct.
     repeated = kept.where(F.col(rows) > 1).dropDuplicates(["doc_id", "text"])
     return kept.where(F.col(rows) == 1).unionByName(repeated).drop(rows)

@@ -11,7 +11,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import records
+from tests.support import final_plan, records
 
 LEAK = prose(30, 999)
 
@@ -52,6 +52,12 @@ def test_a_stage_returns_awkward_documents_with_their_own_columns(spark, planted
     assert_own_columns_survive(found)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_common_lines, corpus_pipeline.remove_near_duplicates])
+def test_texts_meet_their_verdicts_unsorted(spark, planted_dir, stage):
+    plan = final_plan(stage(spark, DOCUMENTS.read(spark, planted_dir), planted_dir))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_no_documents_pass_through_every_stage(spark, planted_dir):
     docs = DOCUMENTS.read(spark, planted_dir).where(F.col("doc_id") < 0)
     for _, stage in corpus_pipeline.STAGES:
