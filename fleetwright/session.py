@@ -8,8 +8,8 @@ DEFAULT_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def build_session(app_name: str = "fleetwright") -> SparkSession:
-    """Get or start a session. Whatever ``spark-submit`` or the cluster sets wins over the defaults."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Get or start a session, without a web page. What ``spark-submit`` or the cluster sets wins over the defaults."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
