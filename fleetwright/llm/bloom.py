@@ -6,7 +6,7 @@ word, so a lookup reads memory once, and a filter can be cut into shards or fold
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 
@@ -52,9 +52,15 @@ def build_filter(hashes: DataFrame, probes: int = PROBES, max_bytes: int = MAX_F
 
 
 def build_repeat_filter(
-    hash_lists: DataFrame, expected: int, max_bytes: int = MAX_FILTER_BYTES, shard_words: int = SHARD_WORDS
+    rows: DataFrame,
+    expected: int,
+    max_bytes: int = MAX_FILTER_BYTES,
+    shard_words: int = SHARD_WORDS,
+    hashes_of: Callable[[pa.RecordBatch], np.ndarray] = lambda batch: batch["hashes"].flatten().to_numpy(),
 ) -> np.ndarray:
-    """A filter that holds every hash found at least twice in the arrays of the column ``hashes``.
+    """A filter that holds every hash found at least twice in ``rows``.
+
+    ``hashes_of`` gives the hashes of a batch of rows, by default those in the arrays of the column ``hashes``.
 
     A hash goes into a once-seen filter, and what was set there already into a twice-seen filter. Each
     task fills such a pair for its rows, and the pairs are merged shard by shard, so the once-seen filter
@@ -64,9 +70,8 @@ def build_repeat_filter(
     words = power_of_two(expected // 2)
     gathered_words = min(max(words // 4, 1), _words_within(max_bytes))
     shards = min(max(words // shard_words, 1), gathered_words)
-    pieces = hash_lists.mapInArrow(
-        partial(_filter_pieces, words=words, shards=shards), "shard int, word binary, once binary, twice binary"
-    )
+    fill = partial(_filter_pieces, hashes_of=hashes_of, words=words, shards=shards)
+    pieces = rows.mapInArrow(fill, "shard int, word binary, once binary, twice binary")
     merge = partial(_merge_pieces, words=words // shards, folded_words=gathered_words // shards)
     merged = pieces.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, "shard int, twice binary")
     bloom = np.zeros((gathered_words // shards, shards), np.uint64)
@@ -79,10 +84,12 @@ def _words_within(size: int) -> int:
     return 1 << max((size // 8).bit_length() - 1, 0)
 
 
-def _filter_pieces(batches: Iterable[pa.RecordBatch], words: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _filter_pieces(
+    batches: Iterable[pa.RecordBatch], hashes_of: Callable[[pa.RecordBatch], np.ndarray], words: int, shards: int
+) -> Iterator[pa.RecordBatch]:
     """The words that each batch sets in the two filters, in one row per shard."""
     for batch in batches:
-        word, bits = locate(batch["hashes"].flatten().to_numpy(), words)
+        word, bits = locate(hashes_of(batch), words)
         # Shards take the words in turn, so that each can be folded by itself.
         touched, once, twice = _fill_words(word % shards * (words // shards) + word // shards, bits)
         shard, word = np.divmod(touched, words // shards)

@@ -2,14 +2,17 @@
 
 Two Bloom filters find the line hashes that were seen twice (``bloom.build_repeat_filter``). Only lines
 with such a hash are shuffled, and they are then counted by their text, so the result is exact.
+
+Python only hashes lines and answers with filter words or line numbers. Texts are cut by built-in functions:
+sent to a worker and back, they fill its connection in both directions, and a task can then stall for good.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,13 @@ from pyspark.sql import functions as F
 from fleetwright.llm.arrays import lengths_of, starts_of, word_hashes
 from fleetwright.llm.batches import limit_arrow_batches
 from fleetwright.llm.bloom import MAX_FILTER_BYTES, build_repeat_filter, might_contain
-from fleetwright.llm.documents import KEY, KEY_SCHEMA, attach_unsorted, free_name, keyed_texts, text_bytes, with_fields
+from fleetwright.llm.documents import KEY, attach_unsorted, free_name, keyed_texts, text_bytes
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.sources.scratch import materialize
 
+# One character for each byte, so that splitting leaves bytes alone that are not valid UTF-8.
+_BYTEWISE = "ISO-8859-1"
+
 
 def drop_common_lines(
     docs: DataFrame,
@@ -53,20 +59,27 @@ def drop_common_lines(
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_set(numbers)).alias(dropped))
     )
-    return with_fields(attach_unsorted(docs, by_document), _without_lines(F.col(dropped))).drop(dropped)
+    results = {
+        "n_lines": _line_count(),
+        "n_dropped": F.coalesce(F.array_size(F.array_distinct(dropped)), F.lit(0)).cast("bigint"),
+        "kept_text": _without_lines(F.col(dropped)),
+    }
+    return attach_unsorted(docs, by_document).withColumns(results).drop(dropped)
 
 
 def suspected_lines(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """``KEY``, ``line`` key and line ``numbers`` of each key that may occur twice. No repeat is missing."""
     limit_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs)
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    expected = docs.agg(F.sum(breaks + 1)).first()[0] or 0
-    twice_seen = build_repeat_filter(texts.mapInArrow(_line_hashes, "hashes array<bigint>"), expected, max_filter_bytes)
-    suspects = partial(_suspects, twice_seen=docs.sparkSession.sparkContext.broadcast(twice_seen))
-    return texts.mapInArrow(suspects, f"{KEY_SCHEMA}, line binary, numbers array<int>").withColumn(
-        "line", F.col("line").cast("string")
-    )
+    expected = docs.agg(F.sum(_line_count())).first()[0] or 0
+    twice_seen = build_repeat_filter(texts.select("text"), expected, max_filter_bytes, hashes_of=_line_hashes)
+    marked = texts.withColumn("suspects", _suspected_numbers(docs.sparkSession.sparkContext.broadcast(twice_seen)))
+
+    def with_keys(lines: Column) -> Column:
+        return F.transform("suspects", lambda numbers: F.struct(_key_of(lines[numbers[0]]), numbers))
+
+    keyed = F.when(F.size("suspects") > 0, _from_lines(with_keys))
+    return marked.select(*KEY, F.inline(keyed).alias("line", "numbers"))
 
 
 def common_lines(suspects: DataFrame, min_documents: int) -> DataFrame:
@@ -80,37 +93,56 @@ def _line_keys(texts: pa.Array) -> list[list[bytes]]:
     return [[line.strip() for line in text.lower().split(b"\n")] for text in texts.to_pylist()]
 
 
-def _line_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = word_hashes(list(chain.from_iterable(_line_keys(batch["text"])))).view(np.int64)
-        yield pa.record_batch({"hashes": pa.ListArray.from_arrays([0, len(hashes)], hashes)})
+def _line_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    return word_hashes(list(chain.from_iterable(_line_keys(batch["text"]))))
 
 
-def _suspects(batches: Iterable[pa.RecordBatch], twice_seen: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        by_text = _line_keys(batch["text"])
-        keys, first = list(chain.from_iterable(by_text)), starts_of(lengths_of(by_text))
-        hits = np.flatnonzero(might_contain(twice_seen.value, word_hashes(keys)))
-        rows = np.searchsorted(first, hits, "right") - 1
-        numbers = defaultdict(list)
-        for hit, row, number in zip(hits.tolist(), rows.tolist(), (hits - first[rows]).tolist()):
-            numbers[row, keys[hit]].append(number)
-        yield (
-            batch.select(KEY)
-            .take(pa.array([row for row, _ in numbers], pa.int64()))
-            .append_column("line", pa.array([key for _, key in numbers], pa.binary()))
-            .append_column("numbers", pa.array(numbers.values(), pa.list_(pa.int32())))
-        )
+def _suspects(texts: pa.Array, twice_seen: np.ndarray) -> pa.Array:
+    by_text = _line_keys(texts)
+    keys, first = list(chain.from_iterable(by_text)), starts_of(lengths_of(by_text))
+    hits = np.flatnonzero(might_contain(twice_seen, word_hashes(keys)))
+    rows = np.searchsorted(first, hits, "right") - 1
+    numbers = [defaultdict(list) for _ in by_text]
+    for hit, row, number in zip(hits.tolist(), rows.tolist(), (hits - first[rows]).tolist()):
+        numbers[row][keys[hit]].append(number)
+    return pa.array([list(by_key.values()) for by_key in numbers], pa.list_(pa.list_(pa.int32())))
 
 
-def _without_lines(dropped: Column) -> Column:
-    def rewrite(text: bytes, numbers: list[int] | None) -> tuple[int, int, bytes]:
-        lines, gone = text.split(b"\n"), set(numbers or ())
-        return len(lines), len(gone), b"\n".join(line for number, line in enumerate(lines) if number not in gone)
+def _suspected_numbers(twice_seen: Broadcast) -> Column:
+    """For each key of ``text`` that the filter may hold, the numbers of its lines."""
+
+    @F.arrow_udf("array<array<int>>")
+    def suspected_numbers(texts: pa.Array) -> pa.Array:
+        return _suspects(texts, twice_seen.value)
+
+    return suspected_numbers("text")
+
+
+def _line_count() -> Column:
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return F.coalesce(breaks, F.lit(0)).cast("bigint") + 1
+
+
+def _from_lines(pick: Callable[[Column], Column]) -> Column:
+    """The array that ``pick`` makes of the lines of ``text``, in which each character stands for one byte.
+
+    As a lambda's argument the lines are split once, not once for each line that is looked up.
+    """
+    return F.flatten(F.transform(F.array(F.split(F.decode(text_bytes(), _BYTEWISE), "\n")), pick))
+
 
-    @F.arrow_udf("n_lines bigint, n_dropped bigint, kept_text binary")
-    def without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        fields = pa.struct({"n_lines": pa.int64(), "n_dropped": pa.int64(), "kept_text": pa.binary()})
-        return pa.array(map(rewrite, texts.to_pylist(), numbers.to_pylist()), fields)
+def _as_text(bytewise: Column) -> Column:
+    return F.encode(bytewise, _BYTEWISE).cast("string")
+
+
+def _key_of(line: Column) -> Column:
+    return _as_text(F.translate(F.btrim(line, F.lit(whitespace)), ascii_uppercase, ascii_lowercase))
+
+
+def _without_lines(dropped: Column) -> Column:
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.transform(numbers, lambda number: lines[number])
 
-    return without_lines(text_bytes(), dropped).cast("struct<n_lines bigint, n_dropped bigint, kept_text string>")
+    shortened = _as_text(F.array_join(_from_lines(kept), "\n"))
+    return F.when(dropped.isNotNull(), shortened).otherwise(text_bytes().cast("string"))

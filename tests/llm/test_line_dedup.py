@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwright.llm import bloom, queries, queries_sql
 from fleetwright.llm.line_dedup import drop_common_lines, suspected_lines
@@ -15,7 +16,7 @@ from tests.llm.support import (
     run_sql,
     with_clashing_columns,
 )
-from tests.support import records, sorted_rows
+from tests.support import records, settings, sorted_rows
 
 
 def lined_corpus() -> list[tuple]:
@@ -67,6 +68,30 @@ def test_an_empty_table_gives_no_rows(spark):
     assert records(drop_common_lines(documents(spark, []))) == []
 
 
+def bytes_from_python(plan) -> int:
+    received, children = plan.metrics().get("pythonDataReceived"), plan.children()
+    below = sum(bytes_from_python(children.apply(index)) for index in range(children.size()))
+    return below + (received.get().value() if received.isDefined() else 0)
+
+
+@pytest.mark.parametrize("step", [suspected_lines, drop_common_lines])
+def test_no_text_comes_back_from_python(spark, step):
+    rows = [(n, f"{prose(2000, n // 2)}\nfooter") for n in range(40)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = step(documents(spark, rows))
+        assert len(result.collect()) >= len(rows)
+    assert bytes_from_python(result._jdf.queryExecution().executedPlan()) < sum(len(text) for _, text in rows) / 10
+
+
+def test_bytes_that_are_not_utf8_are_told_apart_and_kept(spark):
+    # Corrupted text, made up for the test.
+    texts = [b"\x0bA\xff\x0c\n\xfe one\xc3\n", b"a\xff\n\xfd one\xc3", b"a\xfe\n\x85a\xff\n\x1fa\xff"]
+    docs = frame(spark, list(enumerate(texts)), "doc_id bigint, text binary")
+    cut = drop_common_lines(docs.withColumn("text", F.col("text").cast("string")), min_documents=2)
+    found = sorted_rows(cut.select("doc_id", "n_lines", "n_dropped", F.col("kept_text").cast("binary")))
+    assert found == [(0, 3, 1, b"\xfe one\xc3\n"), (1, 2, 1, b"\xfd one\xc3"), (2, 3, 0, texts[2])]
+
+
 def test_few_unique_lines_are_suspected(spark):
     rows = [(n, "\n".join(["footer", *(prose(4, n * 100 + line) for line in range(100))])) for n in range(100)]
     suspects = [row["line"] for row in records(suspected_lines(documents(spark, rows)))]
