@@ -7,6 +7,8 @@ joined with the nth that was served. The windows hold a few rows per clock hour
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from fleetwright.functions.arithmetic import sum_if
 from fleetwright.operators.common.queues import match_lines
 from fleetwright.operators.forecast.riders import DAY
 from fleetwright.shifts import HOURS_PER_DAY
+from fleetwright.sources.scratch import materialize
+
+# The sorts take some hundred bytes of a task's memory for each warehouse hour.
+HOURS_PER_TASK = 2**18
 
 
 def queue_waits(coverage: DataFrame) -> DataFrame:
@@ -23,7 +29,7 @@ def queue_waits(coverage: DataFrame) -> DataFrame:
     queue at midnight. The queue lasts across dates. One without a plan serves nothing.
     """
     midnight = F.unix_date("forecast_date").cast("long") * HOURS_PER_DAY
-    hours = coverage.withColumn("hour", midnight + F.col("forecast_hour"))
+    hours = _deal_to_tasks(coverage.select(*DAY, (midnight + F.col("forecast_hour")).alias("hour"), "need", "supply"))
     so_far = Window.partitionBy("warehouse").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     need, balance, backlog = F.col("need"), F.col("balance"), F.col("backlog")
     queued = hours.withColumns(
@@ -54,3 +60,13 @@ def queue_waits(coverage: DataFrame) -> DataFrame:
             F.max_by("state.backlog", "state.hour").alias("backlog"),
         )
     )
+
+
+def _deal_to_tasks(hours: DataFrame) -> DataFrame:
+    """The same rows by warehouse, in enough partitions that each holds about ``HOURS_PER_TASK`` at most.
+
+    Adaptive execution would size them by their compressed bytes, a small part of what the sorts hold.
+    """
+    hours = materialize(hours, "queue-hours")
+    tasks = max(math.ceil(hours.count() / HOURS_PER_TASK), hours.sparkSession.sparkContext.defaultParallelism)
+    return hours.repartition(tasks, "warehouse")

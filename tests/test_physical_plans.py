@@ -13,6 +13,7 @@ from fleetwright.operators.packages.extract import weekly_extract
 from fleetwright.operators.packages.journeys import status_transitions
 from fleetwright.operators.packages.trade import origin_conflicts
 from fleetwright.operators.staffing.allocation import allocate
+from fleetwright.operators.staffing.waiting import queue_waits
 from fleetwright.plans.weekly import read_events
 from fleetwright.queries import allocation, audits, coverage, deliveries, forecasts
 from fleetwright.queries.defaults import RELAY, WEEK
@@ -55,6 +56,21 @@ def test_scans_and_shuffles_when_nothing_is_broadcast(spark, sample_dir, query,
     assert (plan.count("FileScan"), plan.count("- Exchange")) == (scans, exchanges)
 
 
+def test_more_queues_make_more_tasks_not_larger_ones(spark):
+    warehouses = spark.range(2000).select(F.col("id").cast("string").alias("warehouse"))
+    hours = spark.range(20 * 24).selectExpr(
+        "date_from_unix_date(int(id div 24)) AS forecast_date",
+        "int(id % 24) AS forecast_hour",
+        "2 - id % 3 AS need",
+        "1L AS supply",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        waits = queue_waits(warehouses.crossJoin(hours)).withColumn("task", F.spark_partition_id())
+        tasks = sorted_rows(waits.groupBy("task").agg(F.count("*") * 24, F.sum("need")))
+    assert max(held for _, held, _ in tasks) < 300_000
+    assert sum(need for _, _, need in tasks) == 2000 * 20 * 24
+
+
 def test_the_snapshot_audit_shuffles_no_whole_rows(spark, sample_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = audits.snapshot_quality_audit(spark, sample_dir)
