rider_transfers: shuffle warehouse days, not single hours

Symptom: Lending idle riders shuffled 241 MB for 5.5 MB of input.
Evidence: Days were cut into 2.6 million hour rows first. Those were shuffled to find their place in line (72 MB, and 39 MB of totals), to be matched (79 MB) and to sum up each transfer (38 MB).
Fix: Deal whole days out by city and date, in a number of tasks that grows with the data, and line up and match there. A crowded city is still spread over lanes and sections, and its hours travel once.
Effect: at 1 GB of input CPU 499 -> 412 s, shuffle 2.67 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 539 -> 113 MB; at 6 GB of input CPU 1789 -> 1658 s, shuffle 15.53 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.50 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 571 -> 369 MB; with hot keys, at 1 GB of input CPU 450 -> 412 s, shuffle 2.85 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 570 -> 113 MB.

@@ -1,27 +1,38 @@
 """Lend idle riders to the warehouses of the same city that are short in that hour.
 
-In each pool (city, date and hour) the idle riders form one line and the missing riders another. One
-city may hold most warehouses, so no window spans a pool's warehouses: their places in line come from
-the totals of lanes of neighbouring names, and the lines are matched section by section.
+In each pool (city, date and hour) the idle riders form one line and the missing riders another.
+Warehouse days are shuffled before they are cut into hours, and most cities' days are then settled
+where they lie. One city may hold most warehouses, so no window spans a crowded pool: its places in line
+come from the totals of lanes of neighbouring names, and its lines are matched section by section.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions.arithmetic import excess, sum_if, whole_div
+from fleetwright.operators.common.hot_keys import split_hot_keys
 from fleetwright.operators.common.joins import lookup_join
 from fleetwright.operators.common.queues import match_lines
 from fleetwright.operators.staffing.coverage import hourly_coverage
 from fleetwright.shifts import Skeleton
 from fleetwright.sources.scratch import materialize
 
-POOL = ("city", "forecast_date", "forecast_hour")
+CITY_DAY = ("city", "forecast_date")
+LANE_DAY = (*CITY_DAY, "lane")
+POOL = (*CITY_DAY, "forecast_hour")
+SECTION = (*POOL, "section")
 
-# The most warehouses in a lane, and the most riders in a section of a line.
+# The most warehouse hours in one day of a lane, and the most riders in a section of a line.
 PIECE_SIZE = 2**16
 
+# The sorts take some hundred bytes of a task's memory for each warehouse hour.
+HOURS_PER_TASK = 2**17
+
 
 def lend_idle_riders(needs: DataFrame, cities: DataFrame, skeleton: Skeleton, piece: int = PIECE_SIZE) -> DataFrame:
     """One row per hour, lender and borrower, with the ``riders`` sent and what the borrower is ``still_short``.
@@ -29,44 +40,81 @@ def lend_idle_riders(needs: DataFrame, cities: DataFrame, skeleton: Skeleton, pi
     The greatest surplus goes to the worst shortage first, with ties in name order, until either runs out.
     Only shift hours count, and warehouses without a city are left out.
     """
-    lane = whole_div(F.monotonically_increasing_id(), piece)
+    lane_size = max(piece // len(skeleton.hours), 1)
+    lane = whole_div(F.monotonically_increasing_id(), lane_size)
     lanes = materialize(cities.dropna(subset="city").orderBy("city", "warehouse").withColumn("lane", lane), "lanes")
-    hours = hourly_coverage(lookup_join(needs, lanes, ["warehouse"]), skeleton, "city", "lane")
-    gaps = hours.where(F.col("in_shift") & (F.col("need") != F.col("supply"))).select(
-        *POOL, "lane", "warehouse", (F.col("idle") > 0).alias("lends"), F.greatest("idle", "shortfall").alias("gap")
-    )
-    gap, end, section = F.col("gap"), F.col("end"), F.col("section")
-    party = F.struct(end, "warehouse", F.least(gap, excess(end, F.col("pool_idle"))).alias("still_short"))
-    ends = (
-        _line_up(materialize(gaps, "rider-gaps"))
-        .withColumn("section", F.explode(F.sequence(whole_div(end - gap, piece), whole_div(end - 1, piece))))
-        .select(
-            *POOL,
-            section,
-            F.least(end - section * piece, F.lit(piece)).alias("position"),
-            F.when(F.col("lends"), party).alias("lender"),
-            F.when(~F.col("lends"), party).alias("borrower"),
-        )
+    days = materialize(lookup_join(needs, lanes, ["warehouse"]), "city-needs")
+    hours = days.count() * len(skeleton.hours)
+    tasks = max(math.ceil(hours / HOURS_PER_TASK), needs.sparkSession.sparkContext.defaultParallelism)
+    ordinary, crowded = split_hot_keys(days.withColumn("city_day", F.struct(*CITY_DAY)), "city_day", lane_size)
+
+    short_lines = _line_up_whole(_gaps(ordinary.repartition(tasks, *CITY_DAY), skeleton))
+    long_lines = _line_up(_gaps(crowded.repartition(tasks, *LANE_DAY), skeleton), tasks)
+    sections = _cut_into_sections(long_lines, piece).repartition(tasks, *SECTION)
+    end = F.col("end")
+    return _transfers(short_lines.withColumn("position", end), POOL).unionByName(
+        _transfers(sections.withColumn("position", F.least(end, (F.col("section") + 1) * piece)), SECTION)
     )
-    matches = match_lines(ends, [*POOL, "section"], "lender", "borrower").dropna(subset=["lender", "borrower"])
-    return (
-        matches.where(F.col("units") > 0)
-        .withColumns({"from_warehouse": F.col("lender.warehouse"), "to_warehouse": F.col("borrower.warehouse")})
-        .groupBy(*POOL, "from_warehouse", "to_warehouse")
-        .agg(F.sum("units").alias("riders"), F.max("borrower.still_short").alias("still_short"))
+
+
+def _gaps(days: DataFrame, skeleton: Skeleton) -> DataFrame:
+    """The shift hours in which a warehouse ``lends`` or lacks riders, with their number as ``gap``."""
+    hours = hourly_coverage(days, skeleton, "city", "lane")
+    return hours.where(F.col("in_shift") & (F.col("need") != F.col("supply"))).select(
+        *POOL, "lane", "warehouse", (F.col("idle") > 0).alias("lends"), F.greatest("idle", "shortfall").alias("gap")
     )
 
 
-def _line_up(gaps: DataFrame) -> DataFrame:
+def _line_up_whole(gaps: DataFrame) -> DataFrame:
     """Add the position in line at which each warehouse's riders ``end``, and its pool's idle riders."""
+    gap, lends = F.col("gap"), F.col("lends")
+    in_line = Window.partitionBy(*POOL).orderBy(gap.desc(), "warehouse")
+    so_far = in_line.rowsBetween(Window.unboundedPreceding, 0)
+    pool = in_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    end = F.when(lends, sum_if(lends, gap).over(so_far)).otherwise(sum_if(~lends, gap).over(so_far))
+    return gaps.withColumns({"end": end, "pool_idle": sum_if(lends, gap).over(pool)})
+
+
+def _line_up(gaps: DataFrame, tasks: int) -> DataFrame:
+    """``_line_up_whole`` for pools whose lanes are spread over the ``tasks``.
+
+    Only the totals of a lane's blocks of equal gaps travel. Each comes back as a row without a warehouse,
+    which heads its block and says how many riders are ``ahead`` of it. A join would shuffle all gaps.
+    """
     block = [*POOL, "lends", "gap", "lane"]
     riders, pool = F.col("riders"), Window.partitionBy(*POOL)
     in_line = Window.partitionBy(*POOL, "lends").orderBy(F.desc("gap"), "lane")
-    blocks = (
+    heads = (
         gaps.groupBy(block)
         .agg(F.sum("gap").alias("riders"))
         .withColumn("pool_idle", sum_if(F.col("lends"), riders).over(pool))
         .withColumn("ahead", F.sum(riders).over(in_line) - riders)
+        .repartition(tasks, *LANE_DAY)
+    )
+    so_far = Window.partitionBy(block).orderBy("warehouse").rowsBetween(Window.unboundedPreceding, 0)
+    places = {"end": F.sum(F.coalesce("ahead", "gap")).over(so_far), "pool_idle": F.first("pool_idle").over(so_far)}
+    return gaps.unionByName(heads, allowMissingColumns=True).withColumns(places).dropna(subset="warehouse")
+
+
+def _cut_into_sections(lines: DataFrame, piece: int) -> DataFrame:
+    """Each warehouse once for every ``section`` of its line in which it has riders."""
+    gap, end = F.col("gap"), F.col("end")
+    section = F.explode(F.sequence(whole_div(end - gap, piece), whole_div(end - 1, piece)))
+    return lines.select(*POOL, section.alias("section"), "pool_idle", "lends", gap, end, "warehouse")
+
+
+def _transfers(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Match lenders and borrowers. A transfer that spans several sections is listed by the one in which it ends."""
+    party = F.struct("end", (F.col("end") - F.col("gap")).alias("start"), "warehouse")
+    lends, position, lender, borrower = map(F.col, ["lends", "position", "lender", "borrower"])
+    ends = lines.select(
+        *keys, position, "pool_idle", F.when(lends, party).alias("lender"), F.when(~lends, party).alias("borrower")
+    )
+    matches = match_lines(ends, keys, "lender", "borrower").dropna(subset=["lender", "borrower"])
+    return matches.where((F.col("units") > 0) & (position == F.least(lender.end, borrower.end))).select(
+        *POOL,
+        lender.warehouse.alias("from_warehouse"),
+        borrower.warehouse.alias("to_warehouse"),
+        (position - F.greatest(lender.start, borrower.start)).alias("riders"),
+        excess(borrower.end, F.greatest(borrower.start, "pool_idle")).alias("still_short"),
     )
-    place = F.row_number().over(Window.partitionBy(block).orderBy("warehouse"))
-    return gaps.join(blocks, block).withColumn("end", F.col("ahead") + place * F.col("gap"))

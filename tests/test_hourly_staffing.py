@@ -1,7 +1,7 @@
 """Plans that leave no hour short, and the sharing of a limited fleet, against independent optima."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cache
 
 import numpy as np
@@ -9,13 +9,13 @@ import pytest
 
 from fleetwright.operators.forecast.riders import rider_load, warehouse_cities
 from fleetwright.operators.staffing.demand import hourly_needs
-from fleetwright.operators.staffing.transfers import lend_idle_riders
+from fleetwright.operators.staffing.transfers import PIECE_SIZE, lend_idle_riders
 from fleetwright.queries import coverage
 from fleetwright.queries.coverage_sql import HOURLY_NEEDS, LENT_RIDERS, WAREHOUSE_CITIES
 from fleetwright.queries.defaults import BACK_TO_BACK
 from fleetwright.shifts import InvalidSkeleton, Shift, Skeleton
-from fleetwright.sources.tables import planning_inputs
-from tests.support import assert_matches_sql, grouped, run_sql, sorted_rows
+from fleetwright.sources.tables import FORECAST, UTILIZATION, planning_inputs
+from tests.support import assert_matches_sql, frame, grouped, run_sql, sorted_rows
 from tests.test_allocation import accepted_shifts
 
 
@@ -158,3 +158,21 @@ def test_lending_in_many_lanes_and_sections_changes_no_transfer(spark, sample_di
     needs = hourly_needs(rider_load(forecast, utilization))
     transfers = lend_idle_riders(needs, warehouse_cities(utilization), BACK_TO_BACK, piece=3)
     assert_matches_sql(transfers, sample_dir, LENT_RIDERS)
+
+
+@pytest.mark.parametrize("piece", [1, 4, PIECE_SIZE], ids=["all crowded", "one crowded", "none crowded"])
+def test_lending_with_ties_nulls_and_repeats_lists_each_transfer_once(spark, piece):
+    day, skeleton = date(2024, 1, 8), Skeleton(["8,9"])
+    orders = [("A", 9, 20), ("B", 8, 7), ("B", 8, 7), ("C", 8, 14), ("", 8, 2), ("D", 9, 2), ("E", 9, 8), (None, 8, 4)]
+    rows = [(name, day, hour, amount) for name, hour, amount in orders] + [("A", None, 8, 4), ("A", day, 8, None)]
+    cities = [*((name, "Alba") for name in ["A", "B", "C", None]), ("", ""), ("D", ""), ("D", ""), ("E", None)]
+    utilization = frame(spark, UTILIZATION, [(name, city, 1.0) for name, city in cities])
+    needs = hourly_needs(rider_load(frame(spark, FORECAST, rows), utilization))
+    assert sorted_rows(lend_idle_riders(needs, warehouse_cities(utilization), skeleton, piece)) == [
+        ("", day, 8, "D", "", 1, 0),
+        ("", day, 9, "", "D", 1, 1),
+        ("Alba", day, 8, "A", "B", 7, 0),
+        ("Alba", day, 8, "A", "C", 3, 4),
+        ("Alba", day, 9, "B", "A", 7, 0),
+        ("Alba", day, 9, "C", "A", 3, 0),
+    ]

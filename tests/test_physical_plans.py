@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from fleetwright.operators.common.joins import stream_lookup_join
 from fleetwright.operators.common.sequences import with_next_event
-from fleetwright.operators.forecast.riders import rider_load
+from fleetwright.operators.forecast.riders import rider_load, warehouse_cities
 from fleetwright.operators.packages.extract import weekly_extract
 from fleetwright.operators.packages.journeys import status_transitions
 from fleetwright.operators.packages.trade import origin_conflicts
 from fleetwright.operators.staffing.allocation import allocate
+from fleetwright.operators.staffing.demand import hourly_needs
+from fleetwright.operators.staffing.transfers import lend_idle_riders
 from fleetwright.operators.staffing.waiting import queue_waits
 from fleetwright.plans.weekly import read_events
 from fleetwright.queries import allocation, audits, coverage, deliveries, forecasts
-from fleetwright.queries.defaults import RELAY, WEEK
+from fleetwright.queries.defaults import BACK_TO_BACK, RELAY, WEEK
 from fleetwright.queries.deliveries_sql import STATUS_TRANSITIONS, SUCCESS_RATE_ROLLUP
 from fleetwright.queries.inputs import week_history
 from fleetwright.sources.tables import HISTORY, LEGACY_HISTORY, SNAPSHOTS, planning_inputs
@@ -71,6 +73,20 @@ def test_more_queues_make_more_tasks_not_larger_ones(spark):
     assert sum(need for _, _, need in tasks) == 2000 * 20 * 24
 
 
+def test_an_ordinary_city_lends_riders_without_a_shuffle_of_its_hours(spark, sample_dir):
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(coverage.rider_transfers(spark, sample_dir)))
+    assert len(keys) == 1 and "forecast_hour" not in keys[0]
+
+
+def test_a_crowded_city_is_spread_over_lanes_and_sections_and_shuffles_its_hours_once(spark, sample_dir):
+    forecast, utilization = planning_inputs(spark, sample_dir)
+    one_city = warehouse_cities(utilization.withColumn("city", F.lit("Alba")))
+    plan = final_plan(lend_idle_riders(hourly_needs(rider_load(forecast, utilization)), one_city, BACK_TO_BACK, 64))
+    last_keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+)#\w+, \d+\)", plan)
+    # Whole days and the totals of blocks go to the lanes, and only those totals to the pool's hour.
+    assert sorted(last_keys) == ["forecast_date", "forecast_hour", "lane", "lane", "lane", "section"]
+
+
 def test_the_snapshot_audit_shuffles_no_whole_rows(spark, sample_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = audits.snapshot_quality_audit(spark, sample_dir)
